@@ -85,7 +85,7 @@ DEFAULTS = {
 }
 
 _S, _L, _I, _B = T.StringType(), T.LongType(), T.IntegerType(), T.BooleanType()
-_D, _TS = T.DateType(), T.TimestampType()
+_D, _TS = T.DateType(), T.TimestampNTZType()
 MONEY = T.DecimalType(10, 2)
 HOURS = T.DecimalType(4, 2)
 RATING = T.DecimalType(3, 2)
