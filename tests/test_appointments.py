@@ -183,3 +183,65 @@ def test_slot_conflicts_and_costs_on_made_up_rows(spark):
     assert [(r.caregiver_user_id, r.live_count, r.first_appointment_id) for r in report] == [(7, 2, 1)]
     costs = {r.appointment_id: r.total_cost for r in ap.fill_missing_cost(appts, carers).collect()}
     assert costs == {1: Decimal("20.10"), 2: Decimal("30.00"), 3: Decimal("5.00"), 4: Decimal("33.27")}
+
+
+def sequential_reschedule(appts, actions, as_of):
+    """Brute force: every request checks every other appointment of the caregiver at that moment."""
+    import re
+    state = {}
+    for a in appts:
+        state.setdefault(a["appointment_id"], dict(a, slot_time=_time_key(a["appointment_time"])))
+    out = {}
+    seen = set()
+    for r in sorted(actions, key=lambda r: r["request_seq"]):
+        if r["request_seq"] in seen or _norm(r["action"]) != "reschedule":
+            continue
+        seen.add(r["request_seq"])
+        a = state.get(r["appointment_id"])
+        bad_hours = r["new_hours"] is not None and (r["new_hours"] <= 0 or r["new_hours"] > 24)
+        bad_time = r["new_time"] is not None and not re.fullmatch(r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d", r["new_time"])
+        if bad_hours or bad_time:
+            out[r["request_seq"]] = "invalid_input"
+        elif a is None:
+            out[r["request_seq"]] = "not_found"
+        elif r["actor_user_id"] is None or r["actor_user_id"] != a["member_user_id"]:
+            out[r["request_seq"]] = "forbidden"
+        elif _norm(a["status"]) not in ("pending", "confirmed"):
+            out[r["request_seq"]] = "bad_status"
+        elif r["new_date"] is not None and r["new_date"] < as_of:
+            out[r["request_seq"]] = "past_date"
+        else:
+            moves = r["new_date"] is not None or r["new_time"] is not None
+            if moves:
+                target = (r["new_date"] or a["appointment_date"], r["new_time"] or a["slot_time"])
+                clash = any(o is not a and o["caregiver_user_id"] == a["caregiver_user_id"]
+                            and (o["appointment_date"], o["slot_time"]) == target
+                            and o["status"] is not None and _norm(o["status"]) not in CLOSED
+                            for o in state.values())
+                if clash:
+                    out[r["request_seq"]] = "slot_conflict"
+                    continue
+                a["appointment_date"], a["slot_time"], a["status"] = target[0], target[1], "pending"
+            if r["new_hours"] is not None:
+                a["work_hours"] = r["new_hours"]
+            out[r["request_seq"]] = "ok"
+    return out, state
+
+
+@pytest.mark.parametrize("where", ["sf_tiny", "odd_dir"])
+def test_reschedule_matches_brute_force(spark, request, where):
+    from carelake.plans.reschedule import reschedule_appointments
+
+    path = request.getfixturevalue(where)
+    t = load_tables(spark, path)
+    log = read_table(spark, path, "appointment_actions")
+    as_of = dt.date(2024, 1, 1)
+    outcomes, new = reschedule_appointments(t, log, as_of)
+    got = {r["request_seq"]: r["outcome"] for r in outcomes.collect()}
+    want, final = sequential_reschedule([r.asDict() for r in t.appointments.dropDuplicates(["appointment_id"])
+                                         .collect()], [r.asDict() for r in log.collect()], as_of)
+    assert got == want
+    rows = {r["appointment_id"]: r for r in new.collect()}
+    for k, a in final.items():
+        assert (rows[k]["appointment_date"], _time_key(rows[k]["appointment_time"]), rows[k]["work_hours"]) == \
+            (a["appointment_date"], a["slot_time"], a["work_hours"])
