@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import norm
 from carelake.operators.batch import exists_in, first_failure, first_per_key
+from carelake.operators.fold import DEFAULT_BLOCK, prefix_states, transition_table
 from carelake.operators.ids import assign_ids, high_water_mark
 from carelake.plans.accounts import rows_for
 from carelake.session import new_run_dir
@@ -82,3 +83,61 @@ def run_withdraw_applications(spark: SparkSession, path: str) -> DataFrame:
     saved = materialize(outcomes, run, "outcomes")
     write_table(apps, run, "applications")
     return saved
+
+
+# Submits and withdrawals interleaved ------------------------------------------------
+
+ABSENT, PRESENT = 0, 1
+# Event codes and their maps over (absent, present).
+IGNORED, SUBMIT, WITHDRAW = 0, 1, 2
+PAIR_TRANSITIONS = [[0, 1], [1, 1], [0, 0]]
+
+
+def apply_application_requests(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF,
+                               block: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply submits and withdrawals together, in request_seq order, per (caregiver, job) pair.
+
+    Each pair is a two-state machine (no application / some application), so
+    the order within a pair is an exact fold of transition maps; pairs are
+    independent. A submit needs an existing job and caregiver and an absent
+    pair; a withdraw needs a present pair and removes every application of it.
+    Every ok submit consumes a new id in request order, as sequential inserts
+    would; an application withdrawn later in the batch is not kept. Returns
+    (outcomes: request_seq, action, outcome, row_id; new applications).
+    """
+    reqs = requests.dropDuplicates(["request_seq"]).withColumn("_action", norm("action"))
+    reqs = exists_in(reqs, t.jobs, "job_id", "job_id", "_job")
+    reqs = exists_in(reqs, t.caregivers, "caregiver_user_id", "caregiver_user_id", "_carer")
+    pre = first_failure([
+        ("not_found", ~F.col("_action").isin("submit", "withdraw")),
+        ("job_not_found", (F.col("_action") == "submit") & ~F.col("_job")),
+        ("caregiver_not_found", (F.col("_action") == "submit") & ~F.col("_carer")),
+    ])
+    code = (F.when(pre != "ok", F.lit(IGNORED)).when(F.col("_action") == "submit", F.lit(SUBMIT))
+            .otherwise(F.lit(WITHDRAW)))
+    events = (reqs.withColumn("_pre", pre).withColumn("_code", code)
+              .withColumn("_pair", F.struct(*PAIR)))
+    table = transition_table(PAIR_TRANSITIONS)
+    items = events.select("_pair", F.col("request_seq").alias("pos"),
+                          F.element_at(table, F.col("_code") + 1).alias("fn"))
+    initial = t.applications.select(F.struct(*PAIR).alias("_pair")).distinct().withColumn("state", F.lit(PRESENT))
+    befores = prefix_states(items, initial, "_pair", ABSENT, 2, block or DEFAULT_BLOCK)
+    j = events.join(befores.select(F.col("pos").alias("request_seq"), "before"), "request_seq")
+    outcome = (F.when(F.col("_pre") != "ok", F.col("_pre"))
+               .when(F.col("_code") == SUBMIT, F.when(F.col("before") == ABSENT, "ok").otherwise("duplicate"))
+               .otherwise(F.when(F.col("before") == PRESENT, "ok").otherwise("not_found")))
+    judged = j.withColumn("outcome", outcome)
+    submits = assign_ids(judged.where((F.col("outcome") == "ok") & (F.col("_code") == SUBMIT)), "request_seq",
+                         "application_id", high_water_mark(t.applications, "application_id"))
+    last_withdraw = (judged.where((F.col("outcome") == "ok") & (F.col("_code") == WITHDRAW))
+                     .groupBy(*PAIR).agg(F.max("request_seq").alias("_w")))
+    kept_new = (submits.join(last_withdraw, PAIR, "left")
+                .where(F.col("_w").isNull() | (F.col("request_seq") > F.col("_w")))
+                .withColumn("application_status", F.lit("pending"))
+                .withColumn("date_applied", F.lit(str(as_of)).cast("date")))
+    kept_old = t.applications.join(last_withdraw.select(*PAIR), PAIR, "left_anti")
+    applications = rows_for("applications", kept_old).unionByName(rows_for("applications", kept_new))
+    outcomes = (judged.join(submits.select("request_seq", "application_id"), "request_seq", "left")
+                .select("request_seq", F.col("_action").alias("action"), "outcome",
+                        F.col("application_id").alias("row_id")))
+    return outcomes, applications
