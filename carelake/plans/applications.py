@@ -141,3 +141,13 @@ def apply_application_requests(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_
                 .select("request_seq", F.col("_action").alias("action"), "outcome",
                         F.col("application_id").alias("row_id")))
     return outcomes, applications
+
+
+def run_apply_application_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the whole application request log (submits and withdrawals interleaved)."""
+    t = load_tables(spark, path)
+    outcomes, apps = apply_application_requests(t, read_table(spark, path, "application_requests"))
+    run = new_run_dir(spark, "apply_application_requests")
+    saved = materialize(outcomes, run, "outcomes")
+    write_table(apps, run, "applications")
+    return saved
