@@ -15,12 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.schema import ENTITY_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
+from carelake.session import shared_root
 from carelake.tables import Tables
 
 
-def deleted_keys(t: Tables, table: str, ids: DataFrame, id_col: str | None = None) -> dict[str, DataFrame]:
-    """Primary keys removed from each table when the ``ids`` rows of ``table`` are deleted."""
+def deleted_keys(t: Tables, table: str, ids: DataFrame, id_col: str | None = None,
+                 cut_lineage: bool = True) -> dict[str, DataFrame]:
+    """Primary keys removed from each table when the ``ids`` rows of ``table`` are deleted.
+
+    Each table's key set feeds its children's sets and that table's own
+    delete and count, so by default each set is checkpointed once to the
+    shared checkpoint folder; later plans then read the keys instead of
+    re-deriving the whole chain from the root.
+    """
     gone: dict[str, DataFrame] = {}
+    if cut_lineage:
+        shared_root(ids.sparkSession)
     for name in ENTITY_TABLES:
         pk = PRIMARY_KEYS[name]
         sources = []
@@ -33,7 +43,8 @@ def deleted_keys(t: Tables, table: str, ids: DataFrame, id_col: str | None = Non
                 sources.append(hit.select(pk))
         if sources:
             keys = reduce(lambda a, b: a.unionByName(b), sources)
-            gone[name] = t.get(name).select(pk).join(keys.distinct(), pk, "left_semi").distinct()
+            found = t.get(name).select(pk).join(keys.distinct(), pk, "left_semi").distinct()
+            gone[name] = found.checkpoint(eager=True) if cut_lineage else found
     return gone
 
 

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.session import shared_root
+
 DEFAULT_BLOCK = 1024
 
 
@@ -73,6 +75,7 @@ def prefix_states(items: DataFrame, initial: DataFrame, key: str, default_state:
     if big.isEmpty():
         return result
 
+    shared_root(items.sparkSession)
     chunks = (items.join(big, key, "left_semi")
               .withColumn("_chunk", F.floor(F.col("pos") / block).cast("bigint"))
               .groupBy(key, "_chunk")

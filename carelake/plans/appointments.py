@@ -119,11 +119,19 @@ def import_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) ->
     return numbered.unionByName(rejected, allowMissingColumns=True)
 
 
-def live_slots(appointments: DataFrame) -> DataFrame:
-    """Distinct slots held by a live appointment (a NULL status blocks nothing)."""
-    return (appointments.where(live_status("status", null_is_live=False))
-            .select("caregiver_user_id", "appointment_date", time_key("appointment_time").alias("_time"))
-            .distinct())
+def live_slots(appointments: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Distinct slots held by a live appointment (a NULL status blocks nothing).
+
+    With ``wanted`` (slot columns of a request batch), only those slots are
+    looked up: the batch's slots are semi-joined into the appointment scan
+    before anything is deduplicated, so the stored table is filtered, not
+    shuffled whole.
+    """
+    live = (appointments.where(live_status("status", null_is_live=False))
+            .select("caregiver_user_id", "appointment_date", time_key("appointment_time").alias("_time")))
+    if wanted is not None:
+        live = live.join(wanted, SLOT, "left_semi")
+    return live.distinct()
 
 
 def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -139,7 +147,7 @@ def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Da
     reqs = distinct_requests(requests).withColumn("_time", F.col("appointment_time"))
     reqs = exists_in(reqs, t.members, "member_user_id", "member_user_id", "_member")
     reqs = exists_in(reqs, t.caregivers, "caregiver_user_id", "caregiver_user_id", "_carer")
-    taken = live_slots(t.appointments).withColumn("_taken", F.lit(True))
+    taken = live_slots(t.appointments, reqs.select(*SLOT).distinct()).withColumn("_taken", F.lit(True))
     reqs = reqs.join(taken, SLOT, "left")
     pre = first_failure([
         ("invalid_input", ~F.coalesce(hours_ok("work_hours"), F.lit(False)) | ~F.coalesce(time_ok("_time"),

@@ -8,6 +8,7 @@ stays inside the Spark plan.
 
 from __future__ import annotations
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from carelake.tables import Tables, load_tables
 
 DEFAULT_PHONE = "01234567890"
 
+log = logging.getLogger(__name__)
+
 
 def _name_match(given: Column, surname: Column) -> Column:
     return (rtrim_lower("given_name") == F.lower(F.rtrim(given))) & (rtrim_lower("surname") == F.lower(F.rtrim(surname)))
@@ -133,13 +136,14 @@ def maintenance_and_reports(spark: SparkSession, t: Tables, run_dir: str, phone_
     """
     results: list[tuple[str, str, int]] = []
 
-    def step(name, fn):
+    def step(name, fn, changed_tables):
         nonlocal t
         try:
             new, touched = fn(t)
-            t = write_snapshot(new, f"{run_dir}/{name}")
+            t = write_snapshot(new, f"{run_dir}/{name}", changed_tables)
             results.append((name, "change", touched))
         except Exception:
+            log.exception("maintenance step %s failed; its input is kept", name)
             results.append((name, "change", 0))
 
     def phone_step(cur: Tables):
@@ -165,10 +169,10 @@ def maintenance_and_reports(spark: SparkSession, t: Tables, run_dir: str, phone_
         counts = write_table(counts, f"{run_dir}/delete_users_by_street", "counts")
         return new, int(counts.agg(F.sum("rows_deleted")).first()[0] or 0)
 
-    step("set_phone_by_name", phone_step)
-    step("apply_commission", commission_step)
-    step("delete_jobs_by_poster", poster_step)
-    step("delete_users_by_street", street_step)
+    step("set_phone_by_name", phone_step, ("users",))
+    step("apply_commission", commission_step, ("caregivers",))
+    step("delete_jobs_by_poster", poster_step, ("jobs", "applications"))
+    step("delete_users_by_street", street_step, None)
     for name, report in REPORTS:
         kwargs = {"status": status} if "status" in report.__code__.co_varnames else {}
         rows = write_table(report(t, **kwargs), f"{run_dir}/reports", name)

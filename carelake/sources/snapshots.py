@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.schema import ENTITY_TABLES, SCHEMAS
 from carelake.session import new_run_dir
 from carelake.tables import Tables, table_path
 
@@ -37,3 +38,13 @@ def write_snapshot(tables: Tables, path: str, names: tuple[str, ...] | None = No
 
 def new_snapshot_dir(spark: SparkSession, job: str) -> str:
     return new_run_dir(spark, job)
+
+
+def create_tables(spark: SparkSession, path: str) -> Tables:
+    """Create the seven typed, empty tables under a new snapshot folder and return them.
+
+    Each table gets its declared schema (keys, NOT NULL columns, decimals,
+    dates and stamps), so later inserts are checked against real types.
+    """
+    written = {name: write_table(spark.createDataFrame([], SCHEMAS[name]), path, name) for name in ENTITY_TABLES}
+    return Tables(**written)

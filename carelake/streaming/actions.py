@@ -1,168 +1,83 @@
 """The appointment action log as a stream, keeping each appointment's state current.
 
-Actions are joined to the stored appointment (a stream-static join) so each
-carries the parties and the starting status, date, time and hours. A
-``applyInPandasWithState`` operator keyed by appointment id holds the
-current state in Spark's checkpointed state store and applies each micro-batch's
-actions in ``request_seq`` order with the same rules as the batch replay.
-The state also remembers the last sequence number seen, so a redelivered
-action (arrival order follows ``request_seq``) is skipped. Per-action
-outcomes and the per-batch state of touched appointments are written by batch
-id, so a restart from the checkpoint applies nothing twice.
+Each micro-batch is replayed with the batch status machine
+(:func:`carelake.operators.status_machine.replay`, an exact, skew-safe fold)
+against the current state of the appointments it touches: the stored row,
+overlaid with the latest state an earlier batch wrote for it. Sequence
+numbers decided by an earlier batch are skipped, so a redelivered action
+applies once. Arrival order follows ``request_seq``, so applying batches in
+order equals replaying the whole log. Outcomes and the new state of touched
+appointments are written per batch id (overwritten if a batch is replayed
+after a failure), so a restart from the checkpoint applies nothing twice.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from carelake.operators import status_machine as sm
+from carelake.operators.batch import distinct_requests
 from carelake.session import new_run_dir
-from carelake.streaming.common import all_batches, read_stream, write_batch
+from carelake.streaming.common import all_batches, earlier_batches, read_stream, write_batch
 from carelake.tables import load_tables, table_path
 
-# The state function runs in Python workers; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = ("known boolean, carer long, member long, status string, appointment_date date, "
-                "appointment_time string, work_hours decimal(4,2), last_seen long, last_ok long")
-OUTPUT_SCHEMA = ("kind string, request_seq long, appointment_id long, outcome string, status_after string, "
-                 "status string, appointment_date date, appointment_time string, work_hours decimal(4,2), "
-                 "last_request_seq long")
 OUTCOME_SCHEMA = "request_seq bigint, appointment_id bigint, outcome string, status_after string"
 STATUS_SCHEMA = ("appointment_id bigint, status string, appointment_date date, appointment_time string, "
                  "work_hours decimal(4,2), last_request_seq bigint")
+STATE_COLUMNS = ["status", "appointment_date", "appointment_time", "work_hours"]
 
-# Allowed source statuses and result of each action; a reschedule is handled apart.
-RULES = {
-    "confirm": (("pending",), "confirmed", ("caregiver",)),
-    "decline": (("pending",), "declined", ("caregiver",)),
-    "cancel": (("pending", "confirmed"), "cancelled", ("caregiver", "member")),
-    "complete": (("confirmed",), "completed", ("caregiver", "member")),
-    "reschedule": (("pending", "confirmed"), None, ("member",)),
-}
-STATUSES = ("pending", "confirmed", "declined", "completed", "cancelled")
-
-
-def _canon(status):
-    if status is None or (isinstance(status, float) and pd.isna(status)):
-        return None
-    s = str(status).strip().lower()
-    return s if s in STATUSES else None
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one appointment's actions of this micro-batch in order and emit outcomes and the new state."""
-    rows = pd.concat(list(batches)).drop_duplicates("request_seq").sort_values("request_seq")
-    appointment_id = key[0]
-    if state.exists:
-        known, carer, member, status, date, time, hours, last_seen, last_ok = state.get
-    else:
-        first = rows.iloc[0]
-        known = bool(first["_known"]) if not pd.isna(first["_known"]) else False
-        carer, member = _none(first["_carer"]), _none(first["_member"])
-        status, date = _none(first["_status"]), _none(first["_date"])
-        time, hours = _none(first["_time"]), _none(first["_hours"])
-        last_seen, last_ok = -1, None
-    out = []
-    touched = False
-    for r in rows.itertuples(index=False):
-        seq = int(r.request_seq)
-        if seq <= last_seen:
-            continue
-        last_seen = seq
-        action = None if _none(r.action) is None else str(r.action).strip().lower()
-        if not known or action not in RULES:
-            out.append(("outcome", seq, appointment_id, "not_found", None) + (None,) * 5)
-            continue
-        actor = _none(r.actor_user_id)
-        roles = set()
-        if actor is not None and actor == carer:
-            roles.add("caregiver")
-        if actor is not None and actor == member:
-            roles.add("member")
-        sources, target, allowed = RULES[action]
-        canon = _canon(status)
-        if not roles.intersection(allowed):
-            outcome = "forbidden"
-        elif canon not in sources:
-            outcome = "bad_status"
-        else:
-            outcome = "ok"
-            touched = True
-            last_ok = seq
-            if action == "reschedule":
-                new_date, new_time, new_hours = _none(r.new_date), _none(r.new_time), _none(r.new_hours)
-                if new_date is not None or new_time is not None:
-                    status = "pending"
-                else:
-                    status = canon
-                date = new_date if new_date is not None else date
-                time = new_time if new_time is not None else time
-                hours = new_hours if new_hours is not None else hours
-            else:
-                status = target
-        after = _canon(status) or status
-        out.append(("outcome", seq, appointment_id, outcome, after) + (None,) * 5)
-    if touched:
-        out.append(("state", None, appointment_id, None, None, status, date, time, hours, last_ok))
-    state.update((known, carer, member, status, date, time, hours, last_seen, last_ok))
-    yield pd.DataFrame(out, columns=["kind", "request_seq", "appointment_id", "outcome", "status_after", "status",
-                                     "appointment_date", "appointment_time", "work_hours", "last_request_seq"])
+
+def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored appointments with the latest written state of each changed one."""
+    latest = (changes.groupBy("appointment_id")
+              .agg(F.max(F.struct("batch", *STATE_COLUMNS, "last_request_seq")).alias("_l")))
+    j = stored.join(latest, "appointment_id", "left")
+    hit = F.col("_l").isNotNull()
+    return j.select(*[F.when(hit, F.col(f"_l.{c}")).otherwise(F.col(c)).alias(c) if c in STATE_COLUMNS
+                      else F.col(c) for c in stored.columns],
+                    F.col("_l.last_request_seq").alias("last_request_seq"))
 
 
 def start_action_stream(spark: SparkSession, source: str, tables_path: str, out_dir: str,
                         files_per_batch: int | None = None):
     """Start the stream; returns the running query (trigger: all available data, then stop)."""
-    appts = load_tables(spark, tables_path).appointments
-    stored = (appts.groupBy("appointment_id")
-              .agg(F.min(F.struct(F.col("caregiver_user_id").alias("_carer"), F.col("member_user_id").alias("_member"),
-                                  F.col("status").alias("_status"), F.col("appointment_date").alias("_date"),
-                                  F.col("appointment_time").alias("_time"),
-                                  F.col("work_hours").alias("_hours"))).alias("_s"))
-              .select("appointment_id", "_s.*", F.lit(True).alias("_known")))
-    actions = read_stream(spark, source, files_per_batch).join(stored, "appointment_id", "left")
-    applied = (actions.groupBy("appointment_id")
-               .applyInPandasWithState(_apply, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    stored = load_tables(spark, tables_path).appointments
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        decided = earlier_batches(spark, out_dir, "outcomes", batch_id, OUTCOME_SCHEMA).select("request_seq")
+        fresh = distinct_requests(batch).join(decided, "request_seq", "left_anti")
         work = f"{out_dir}/_work/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(work)
-        saved = spark.read.parquet(work)
-        write_batch(saved.where(F.col("kind") == "outcome").select("request_seq", "appointment_id", "outcome",
-                                                                   "status_after"), out_dir, "outcomes", batch_id)
-        write_batch(saved.where(F.col("kind") == "state").select("appointment_id", "status", "appointment_date",
-                                                                 "appointment_time", "work_hours",
-                                                                 "last_request_seq"), out_dir, "status", batch_id)
-
-    return (applied.writeStream.outputMode("append").foreachBatch(sink)
+        fresh.write.mode("overwrite").parquet(work)
+        actions = spark.read.parquet(work)
+        touched = actions.select("appointment_id").distinct()
+        changes = earlier_batches(spark, out_dir, "status", batch_id, STATUS_SCHEMA + ", batch int", keep_batch=True)
+        current = _overlay(stored.join(touched, "appointment_id", "left_semi"),
+                           changes.join(touched, "appointment_id", "left_semi"))
+        results = sm.replay(actions, current.drop("last_request_seq"))
+        stored_status = current.select("appointment_id", F.col("status").alias("_stored"))
+        outcomes = (results.join(stored_status, "appointment_id", "left")
+                    .select("request_seq", "appointment_id", "outcome",
+                            F.when(F.col("outcome") == "not_found", F.lit(None))
+                            .otherwise(sm.status_name(F.col("after"), "_stored")).alias("status_after")))
+        write_batch(outcomes, out_dir, "outcomes", batch_id)
+        updated = sm.apply_replay(current.drop("last_request_seq"), results)
+        new_state = (updated.where(F.col("last_request_seq").isNotNull())
+                     .select("appointment_id", *STATE_COLUMNS, "last_request_seq"))
+        write_batch(new_state, out_dir, "status", batch_id)
+
+    return (read_stream(spark, source, files_per_batch).writeStream
+            .foreachBatch(process)
             .option("checkpointLocation", f"{out_dir}/_checkpoint")
-            .trigger(availableNow=True).start())
+            .trigger(availableNow=True)
+            .start())
 
 
 def current_status(spark: SparkSession, tables_path: str, out_dir: str) -> DataFrame:
     """Every stored appointment with its latest streamed state (the stored values if never changed)."""
-    appts = load_tables(spark, tables_path).appointments
+    stored = load_tables(spark, tables_path).appointments
     changes = all_batches(spark, out_dir, "status", STATUS_SCHEMA + ", batch int")
-    latest = (changes.groupBy("appointment_id")
-              .agg(F.max(F.struct("batch", "status", "appointment_date", "appointment_time", "work_hours",
-                                  "last_request_seq")).alias("_l")))
-    j = appts.join(latest, "appointment_id", "left")
-    hit = F.col("_l").isNotNull()
-    return j.select(
-        "appointment_id",
-        *[F.when(hit, F.col(f"_l.{c}")).otherwise(F.col(c)).alias(c)
-          for c in ("status", "appointment_date", "appointment_time", "work_hours")],
-        F.col("_l.last_request_seq").alias("last_request_seq"))
+    return _overlay(stored, changes).select("appointment_id", *STATE_COLUMNS, "last_request_seq")
 
 
 def action_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:

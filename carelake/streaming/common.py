@@ -42,12 +42,18 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, name, batch_id))
 
 
-def earlier_batches(spark: SparkSession, root: str, name: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty before the first batch)."""
+def earlier_batches(spark: SparkSession, root: str, name: str, batch_id: int, schema,
+                    keep_batch: bool = False) -> DataFrame:
+    """Rows written by batches before ``batch_id`` (empty before the first batch).
+
+    ``schema`` describes the rows when nothing was written yet; with
+    ``keep_batch`` it must include the ``batch`` column.
+    """
     base = f"{root}/{name}"
     if not _exists(spark, base):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(base).where(F.col("batch") < batch_id).drop("batch")
+    rows = spark.read.parquet(base).where(F.col("batch") < batch_id)
+    return rows if keep_batch else rows.drop("batch")
 
 
 def all_batches(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
