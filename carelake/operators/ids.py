@@ -1,12 +1,16 @@
 """Dense, ordered id assignment without a single-partition window.
 
 A global ``row_number()`` over an unpartitioned window pulls every row into
-one task. Instead rows are range-partitioned on the order column and sorted
-within each partition; each row's position inside its partition comes from
-``monotonically_increasing_id`` (which encodes partition index and row
-position), and a prefix sum over the per-partition counts — one row per
-partition, so its size is bounded by the partition count — turns positions
-into global ranks.
+one task. Instead the order column's range is cut into ``buckets``
+equal-width buckets (its minimum and maximum are scalar subqueries), each
+row is ranked inside its bucket with a window partitioned by bucket, and a
+prefix sum over the per-bucket counts — one row per bucket, so its size is
+bounded by the bucket count and safe to broadcast — turns bucket ranks into
+global ranks. Every step is a deterministic function of the data, so a
+recomputed partition after a lost executor yields the same ids.
+
+Sequence numbers are close to dense, so equal-width buckets hold similar
+numbers of rows; a gap in the numbers only makes some buckets smaller.
 """
 
 from __future__ import annotations
@@ -14,22 +18,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33
-
-
-def dense_rank_by(df: DataFrame, order_col: str, rank_col: str = "_rank", partitions: int | None = None) -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... following ``order_col`` (which must be unique)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(max(1, n), order_col).sortWithinPartitions(order_col)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-              .withColumn("_pos", F.col("_mid") - F.shiftleft("_part", _POSITION_BITS)))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
-            .drop("_mid", "_part", "_pos", "_offset"))
+
+def dense_rank_by(df: DataFrame, order_col: str, rank_col: str = "_rank", buckets: int | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1, 2, ... following ``order_col`` (which must be unique and not NULL)."""
+    n = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    bounds = df.select(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    width = (hi - lo + F.lit(1)).cast("double") / F.lit(n)
+    bucket = F.least(F.floor((F.col(order_col) - lo).cast("double") / width), F.lit(n - 1)).cast("int")
+    tagged = df.withColumn("_bucket", bucket)
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
+    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_bucket")
+            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_bucket", "_local", "_offset"))
 
 
 def high_water_mark(table: DataFrame, key: str) -> Column:

@@ -245,3 +245,13 @@ def test_reschedule_matches_brute_force(spark, request, where):
     for k, a in final.items():
         assert (rows[k]["appointment_date"], _time_key(rows[k]["appointment_time"]), rows[k]["work_hours"]) == \
             (a["appointment_date"], a["slot_time"], a["work_hours"])
+
+
+def test_assign_ids_after_joins_with_gaps(spark):
+    # Sequence numbers with gaps, shuffled through a join, ranked with few buckets.
+    left = spark.range(0, 3000).selectExpr("id * 3 + (id % 7) AS request_seq", "id % 50 AS k")
+    right = spark.range(0, 50).selectExpr("id AS k", "id * 2 AS v")
+    joined = left.join(right, "k").where("v % 4 = 0")
+    out = assign_ids(joined, "request_seq", "new_id", F.lit(0)).collect()
+    pairs = sorted((r.request_seq, r.new_id) for r in out)
+    assert [p[1] for p in pairs] == list(range(1, len(pairs) + 1))
