@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.session import shared_root
+
 OK = "ok"
 
 
@@ -57,5 +59,15 @@ def last_row(df: DataFrame, key: str, order: str = "request_seq") -> DataFrame:
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+def settle(judged: DataFrame) -> DataFrame:
+    """Checkpoint judged requests once, so every branch (winners, losers, rejects) reads the same rows.
+
+    The guards join the request batch with several tables; without this each
+    branch of the outcome would re-run those joins.
+    """
+    shared_root(judged.sparkSession)
+    return judged.checkpoint(eager=True)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -9,6 +9,10 @@ bounded by the bucket count and safe to broadcast — turns bucket ranks into
 global ranks. Every step is a deterministic function of the data, so a
 recomputed partition after a lost executor yields the same ids.
 
+The input is checkpointed first: the bounds, the bucket ranks and the
+bucket counts then read the same written rows instead of re-running the
+plan that produced them three times.
+
 Sequence numbers are close to dense, so equal-width buckets hold similar
 numbers of rows; a gap in the numbers only makes some buckets smaller.
 """
@@ -18,10 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.session import shared_root
+
 
 def dense_rank_by(df: DataFrame, order_col: str, rank_col: str = "_rank", buckets: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... following ``order_col`` (which must be unique and not NULL)."""
     n = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    shared_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     bounds = df.select(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
     width = (hi - lo + F.lit(1)).cast("double") / F.lit(n)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import canonical_enum, in_domain_ci
 from carelake.functions.values import has_at_most_decimals, phone_ok
-from carelake.operators.batch import exists_in, first_failure, first_per_key, last_non_null, last_row
+from carelake.operators.batch import exists_in, first_failure, first_per_key, last_non_null, last_row, settle
 from carelake.operators.cascade import cascade_delete
 from carelake.operators.ids import assign_ids, high_water_mark
 from carelake.schema import CARE_TYPES, DEFAULTS, GENDERS, SCHEMAS
@@ -68,10 +68,10 @@ def _register(t: Tables, requests: DataFrame, required: list[str], role_checks:
     broken = missing | F.col("_taken")
     for check in role_checks:
         broken = broken | ~F.coalesce(check, F.lit(False))
-    judged = reqs.withColumn("_pre", first_failure([
+    judged = settle(reqs.withColumn("_pre", first_failure([
         ("invalid_phone", ~F.coalesce(phone_ok("phone_number"), F.lit(False))),
         ("constraint_violation", broken),
-    ]))
+    ])))
     contenders = first_per_key(judged.where(F.col("_pre") == "ok"), ["_email"], flag="_first")
     accepted = assign_ids(contenders.where("_first"), "request_seq", "user_id", high_water_mark(t.users, "user_id"))
     accepted = (accepted.withColumn("outcome", F.lit("ok"))

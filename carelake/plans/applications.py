@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import norm
-from carelake.operators.batch import exists_in, first_failure, first_per_key
+from carelake.operators.batch import exists_in, first_failure, first_per_key, settle
 from carelake.operators.fold import DEFAULT_BLOCK, prefix_states, transition_table
 from carelake.operators.ids import assign_ids, high_water_mark
 from carelake.plans.accounts import rows_for
@@ -32,11 +32,11 @@ def submit_applications(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) ->
     reqs = exists_in(reqs, t.caregivers, "caregiver_user_id", "caregiver_user_id", "_carer")
     existing = t.applications.select(*PAIR).distinct().withColumn("_applied", F.lit(True))
     reqs = reqs.join(existing, PAIR, "left")
-    judged = reqs.withColumn("_pre", first_failure([
+    judged = settle(reqs.withColumn("_pre", first_failure([
         ("job_not_found", ~F.col("_job")),
         ("caregiver_not_found", ~F.col("_carer")),
         ("duplicate", F.coalesce(F.col("_applied"), F.lit(False))),
-    ]))
+    ])))
     contenders = first_per_key(judged.where(F.col("_pre") == "ok"), PAIR, flag="_first")
     accepted = (assign_ids(contenders.where("_first"), "request_seq", "application_id",
                            high_water_mark(t.applications, "application_id"))
@@ -126,7 +126,7 @@ def apply_application_requests(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_
     outcome = (F.when(F.col("_pre") != "ok", F.col("_pre"))
                .when(F.col("_code") == SUBMIT, F.when(F.col("before") == ABSENT, "ok").otherwise("duplicate"))
                .otherwise(F.when(F.col("before") == PRESENT, "ok").otherwise("not_found")))
-    judged = j.withColumn("outcome", outcome)
+    judged = settle(j.withColumn("outcome", outcome))
     submits = assign_ids(judged.where((F.col("outcome") == "ok") & (F.col("_code") == SUBMIT)), "request_seq",
                          "application_id", high_water_mark(t.applications, "application_id"))
     last_withdraw = (judged.where((F.col("outcome") == "ok") & (F.col("_code") == WITHDRAW))

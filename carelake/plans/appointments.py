@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import norm
 from carelake.functions.values import hours_ok, price, time_key, time_ok
-from carelake.operators.batch import distinct_requests, exists_in, first_failure, first_per_key, last_row
+from carelake.operators.batch import distinct_requests, exists_in, first_failure, first_per_key, last_row, settle
 from carelake.operators.ids import assign_ids, high_water_mark
 from carelake.operators import status_machine as sm
 from carelake.schema import CLOSED_APPOINTMENT_STATUSES, DEFAULTS, SCHEMAS
@@ -157,7 +157,7 @@ def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Da
         ("past_date", F.col("appointment_date") < F.lit(as_of).cast("date")),
         ("slot_conflict", F.coalesce(F.col("_taken"), F.lit(False))),
     ])
-    judged = reqs.withColumn("_pre", pre)
+    judged = settle(reqs.withColumn("_pre", pre))
     contenders = first_per_key(judged.where(F.col("_pre") == "ok"), SLOT, flag="_first")
     winners = contenders.where("_first")
     losers = (contenders.where(~F.col("_first")).withColumn("outcome", F.lit("slot_conflict"))

@@ -229,20 +229,12 @@ def validate_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key; among rows repeating a key the smallest row wins, deterministically.
-
-    Only keys that repeat are found with a count of keys; rows with a unique
-    key pass through without being shuffled whole.
-    """
+    """One row per key; among rows repeating a key the smallest row wins, deterministically."""
     others = [c for c in df.columns if c != key]
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
-    single = df.join(repeated, key, "left_anti")
-    doubled = df.join(repeated, key, "left_semi")
     if not others:
-        return single.unionByName(doubled.select(key).distinct())
-    smallest = (doubled.groupBy(key).agg(F.min(F.struct(*others)).alias("_row"))
-                .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
-    return single.unionByName(smallest)
+        return df.select(key).distinct()
+    return (df.groupBy(key).agg(F.min(F.struct(*others)).alias("_row"))
+            .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
 
 
 def _lost(table: str, before: DataFrame, after: DataFrame, rule: str) -> DataFrame:
@@ -252,12 +244,14 @@ def _lost(table: str, before: DataFrame, after: DataFrame, rule: str) -> DataFra
             .select(F.lit(table).alias("table_name"), "row_key", F.lit(rule).alias("rule")))
 
 
-def clean_tables(raw: Tables) -> tuple[Tables, DataFrame]:
+def clean_tables(raw: Tables, persist=None) -> tuple[Tables, DataFrame]:
     """Validated tables and the quarantine of rejected rows.
 
     Single-row rules go first; then, among passing rows, the lowest id wins per
     repeated key, email (any case) or application pair; then rows whose parent
-    is missing or rejected are rejected, parents before children.
+    is missing or rejected are rejected, parents before children. ``persist``
+    (name, DataFrame) -> DataFrame may write each clean table as soon as it is
+    known, so children join against written parents instead of re-deriving them.
     """
     clean: dict[str, DataFrame] = {}
     rejected: list[DataFrame] = []
@@ -278,7 +272,8 @@ def clean_tables(raw: Tables) -> tuple[Tables, DataFrame]:
                 linked = kept.join(parents, column, "left_semi")
                 rejected.append(_lost(table, kept, linked, f"orphan:{column}"))
                 kept = linked
-        clean[table] = _canonical(_with_defaults(kept, table), table)
+        loaded = _canonical(_with_defaults(kept, table), table)
+        clean[table] = persist(table, loaded) if persist else loaded
     return Tables(**clean), _union(rejected).distinct()
 
 
@@ -290,12 +285,15 @@ def load_tables_validated(spark: SparkSession, raw_path: str, target: str) -> Da
     ``quarantine`` table with table, key and rule. Returns per-table counts.
     """
     raw = load_tables(spark, raw_path)
-    clean, rejected = clean_tables(raw)
-    if not _complete(spark, target, "quarantine"):
-        rejected.write.mode("overwrite").parquet(table_path(target, "quarantine"))
-    for name, df in clean.items():
+
+    def persist(name: str, df: DataFrame) -> DataFrame:
         if not _complete(spark, target, name):
             df.write.mode("overwrite").parquet(table_path(target, name))
+        return read_table(spark, target, name)
+
+    _, rejected = clean_tables(raw, persist)
+    if not _complete(spark, target, "quarantine"):
+        rejected.write.mode("overwrite").parquet(table_path(target, "quarantine"))
     loaded = load_tables(spark, target)
     read = _union([raw.get(n).agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"),
                                                                                 "rows_read")
