@@ -48,12 +48,8 @@ def deleted_keys(t: Tables, table: str, ids: DataFrame, id_col: str | None = Non
     return gone
 
 
-def cascade_delete(t: Tables, table: str, ids: DataFrame, id_col: str | None = None) -> tuple[Tables, DataFrame]:
-    """Delete ``ids`` from ``table`` with every descendant row.
-
-    Returns the new snapshot and ``(table_name, rows_deleted)`` for all seven tables.
-    """
-    gone = deleted_keys(t, table, ids, id_col)
+def apply_deletions(t: Tables, gone: dict[str, DataFrame]) -> tuple[Tables, DataFrame]:
+    """Remove the given keys from each table; also return rows deleted per table (all seven)."""
     changed = {name: t.get(name).join(keys, PRIMARY_KEYS[name], "left_anti") for name, keys in gone.items()}
     counts = []
     for name in ENTITY_TABLES:
@@ -63,3 +59,27 @@ def cascade_delete(t: Tables, table: str, ids: DataFrame, id_col: str | None = N
             n = t.get(name).limit(0).agg(F.count(F.lit(1)).alias("n"))
         counts.append(n.select(F.lit(name).alias("table_name"), F.col("n").cast("bigint").alias("rows_deleted")))
     return t.with_tables(**changed), reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def cascade_delete(t: Tables, table: str, ids: DataFrame, id_col: str | None = None) -> tuple[Tables, DataFrame]:
+    """Delete ``ids`` from ``table`` with every descendant row.
+
+    Returns the new snapshot and ``(table_name, rows_deleted)`` for all seven tables.
+    """
+    return apply_deletions(t, deleted_keys(t, table, ids, id_col))
+
+
+def delete_users_everywhere(t: Tables, ids: DataFrame, id_col: str = "user_id") -> tuple[Tables, DataFrame]:
+    """Delete users with every descendant, plus every appointment naming them on either side.
+
+    An appointment can name a user whose caregiver or member row is missing;
+    deleting the user removes it as well.
+    """
+    gone = deleted_keys(t, "users", ids, id_col)
+    users = gone["users"].select("user_id")
+    naming = (t.appointments.join(users.select(F.col("user_id").alias("caregiver_user_id")), "caregiver_user_id",
+                                  "left_semi").select("appointment_id")
+              .unionByName(t.appointments.join(users.select(F.col("user_id").alias("member_user_id")),
+                                               "member_user_id", "left_semi").select("appointment_id")))
+    gone["appointments"] = gone["appointments"].unionByName(naming).distinct().checkpoint(eager=True)
+    return apply_deletions(t, gone)

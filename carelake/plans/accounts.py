@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carelake.functions.text import canonical_enum, in_domain_ci
 from carelake.functions.values import has_at_most_decimals, phone_ok
 from carelake.operators.batch import exists_in, first_failure, first_per_key, last_non_null, last_row, settle
-from carelake.operators.cascade import cascade_delete
+from carelake.operators.cascade import delete_users_everywhere
 from carelake.operators.ids import assign_ids, high_water_mark
 from carelake.schema import CARE_TYPES, DEFAULTS, GENDERS, SCHEMAS
 from carelake.session import new_run_dir
@@ -251,8 +251,8 @@ def upsert_members(t: Tables, updates: DataFrame) -> tuple[Tables, DataFrame, Da
 
 
 def delete_users(t: Tables, ids: DataFrame) -> tuple[Tables, DataFrame]:
-    """Delete users with both roles and every dependent row; unknown ids are ignored."""
-    return cascade_delete(t, "users", ids, "user_id")
+    """Delete users with both roles, every dependent row and every appointment naming them; unknown ids are ignored."""
+    return delete_users_everywhere(t, ids, "user_id")
 
 
 # Runners ---------------------------------------------------------------------------

@@ -397,12 +397,22 @@ def run_caregiver_details(spark: SparkSession, path: str) -> DataFrame:
     return caregiver_details(load_tables(spark, path))
 
 
+def _caregiver_ids(t: Tables) -> DataFrame:
+    return t.caregivers.select("caregiver_user_id")
+
+
+def _member_ids(t: Tables) -> DataFrame:
+    return t.members.select("member_user_id")
+
+
 def run_caregiver_applications(spark: SparkSession, path: str) -> DataFrame:
-    return caregiver_applications(load_tables(spark, path))
+    t = load_tables(spark, path)
+    return caregiver_applications(t, _caregiver_ids(t))
 
 
 def run_caregiver_appointments(spark: SparkSession, path: str) -> DataFrame:
-    return caregiver_appointments(load_tables(spark, path))
+    t = load_tables(spark, path)
+    return caregiver_appointments(t, _caregiver_ids(t))
 
 
 def run_caregiver_roster(spark: SparkSession, path: str) -> DataFrame:
@@ -442,11 +452,13 @@ def run_appointment_details(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_member_appointments(spark: SparkSession, path: str) -> DataFrame:
-    return member_appointments(load_tables(spark, path), status="pending")
+    t = load_tables(spark, path)
+    return member_appointments(t, _member_ids(t), status="pending")
 
 
 def run_member_schedule(spark: SparkSession, path: str) -> DataFrame:
-    return member_schedule(load_tables(spark, path))
+    t = load_tables(spark, path)
+    return member_schedule(t, _member_ids(t))
 
 
 def run_list_appointments(spark: SparkSession, path: str) -> DataFrame:
@@ -470,7 +482,8 @@ def run_member_profile_nested(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_primary_addresses(spark: SparkSession, path: str) -> DataFrame:
-    return primary_addresses(load_tables(spark, path))
+    t = load_tables(spark, path)
+    return primary_addresses(t, _member_ids(t))
 
 
 def run_list_addresses(spark: SparkSession, path: str) -> DataFrame:
@@ -515,6 +528,7 @@ FROM applications ap
 JOIN jobs j ON j.job_id = ap.job_id
 JOIN members m ON m.member_user_id = j.member_user_id
 JOIN users u ON u.user_id = j.member_user_id
+WHERE ap.caregiver_user_id IN (SELECT caregiver_user_id FROM caregivers)
 """
 
 CAREGIVER_APPOINTMENTS_SQL = """
@@ -522,6 +536,7 @@ SELECT a.appointment_id, a.caregiver_user_id, a.appointment_date, a.appointment_
        u.given_name || ' ' || u.surname AS member_name, u.email AS member_email, u.phone_number AS member_phone,
        u.city AS member_city
 FROM appointments a JOIN users u ON u.user_id = a.member_user_id
+WHERE a.caregiver_user_id IN (SELECT caregiver_user_id FROM caregivers)
 """
 
 CAREGIVER_ROSTER_SQL = """
@@ -617,13 +632,16 @@ JOIN users cu ON cu.user_id = a.caregiver_user_id
 JOIN users mu ON mu.user_id = a.member_user_id
 """
 
-MEMBER_APPOINTMENTS_SQL = APPOINTMENT_DETAILS_SQL + "WHERE a.status = 'pending'\n"
+MEMBER_APPOINTMENTS_SQL = APPOINTMENT_DETAILS_SQL + """WHERE a.status = 'pending'
+  AND a.member_user_id IN (SELECT member_user_id FROM members)
+"""
 
 MEMBER_SCHEDULE_SQL = """
 SELECT a.appointment_id, a.member_user_id, a.appointment_date, a.appointment_time,
        coalesce(a.work_hours, 0) AS work_hours, a.status, a.total_cost, a.caregiver_user_id,
        u.given_name AS caregiver_given_name, u.surname AS caregiver_surname
 FROM appointments a JOIN users u ON u.user_id = a.caregiver_user_id
+WHERE a.member_user_id IN (SELECT member_user_id FROM members)
 """
 
 LIST_APPOINTMENTS_SQL = """
@@ -653,7 +671,7 @@ FROM members m JOIN users u ON u.user_id = m.member_user_id
 PRIMARY_ADDRESSES_SQL = """
 SELECT member_user_id, address_id, house_number, street, town, true AS is_primary
 FROM (SELECT *, row_number() OVER (PARTITION BY member_user_id ORDER BY address_id) AS rn
-      FROM addresses WHERE is_primary)
+      FROM addresses WHERE is_primary AND member_user_id IN (SELECT member_user_id FROM members))
 WHERE rn = 1
 """
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import norm, rtrim_lower
 from carelake.operators.batch import union_all
-from carelake.operators.cascade import cascade_delete
+from carelake.operators.cascade import cascade_delete, delete_users_everywhere
 from carelake.plans.common import most_common
 from carelake.plans.reports import REPORTS
 from carelake.session import new_run_dir
@@ -116,7 +116,7 @@ def delete_users_by_street(t: Tables, street: str | None = None) -> tuple[Tables
     owners = (t.addresses.where(rtrim_lower("street") == key).select(F.col("member_user_id").alias("user_id"))
               .join(t.members.select(F.col("member_user_id").alias("user_id")), "user_id", "left_semi")
               .distinct())
-    return cascade_delete(t, "users", owners)
+    return delete_users_everywhere(t, owners)
 
 
 def _count(df: DataFrame) -> int:

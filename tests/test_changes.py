@@ -114,3 +114,32 @@ def test_patches_take_last_non_null_value(spark):
     rows = {r.member_user_id: (r.city, r.house_rules, r.dependent_description, r.created) for r in result.collect()}
     assert rows == {1: ("Oslo", "quiet", None, True), 2: ("Pisa", "no pets", "twins", False)}
     assert new.members.count() == 2
+
+
+@pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
+def test_delete_users_matches_brute_force(spark, request, where):
+    from carelake.plans.accounts import delete_users
+
+    path = request.getfixturevalue(where)
+    t = load_tables(spark, path)
+    ids = t.users.where("user_id % 37 = 0").select("user_id")
+    new, counts = delete_users(t, ids)
+    got = {r.table_name: r.rows_deleted for r in counts.collect()}
+    users = {r.user_id for r in t.users.collect()}
+    gone_users = {r.user_id for r in ids.collect()} & users
+    carers = {r.caregiver_user_id for r in t.caregivers.collect() if r.caregiver_user_id in gone_users}
+    members = {r.member_user_id for r in t.members.collect() if r.member_user_id in gone_users}
+    jobs = {r.job_id for r in t.jobs.collect() if r.member_user_id in members}
+    want = {
+        "users": sum(1 for r in t.users.collect() if r.user_id in gone_users),
+        "caregivers": sum(1 for r in t.caregivers.collect() if r.caregiver_user_id in carers),
+        "members": sum(1 for r in t.members.collect() if r.member_user_id in members),
+        "addresses": sum(1 for r in t.addresses.collect() if r.member_user_id in members),
+        "jobs": sum(1 for r in t.jobs.collect() if r.job_id in jobs),
+        "applications": sum(1 for r in t.applications.collect()
+                            if r.job_id in jobs or r.caregiver_user_id in carers),
+        "appointments": sum(1 for r in t.appointments.collect()
+                            if r.caregiver_user_id in gone_users or r.member_user_id in gone_users),
+    }
+    assert got == want
+    assert new.appointments.count() == t.appointments.count() - want["appointments"]
