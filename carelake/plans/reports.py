@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import contains_ci, enum_eq, norm
 from carelake.plans.common import most_common_normalized, name_block
+from carelake.session import shared_root
 from carelake.tables import Tables, load_tables
 
 
@@ -122,11 +123,13 @@ def above_average_earners(t: Tables, status: str = "confirmed") -> DataFrame:
     """Name groups whose confirmed earnings are strictly above the mean earnings per caregiver id.
 
     The mean is taken over caregiver ids with at least one priced confirmed
-    appointment. It is a scalar subquery over the same per-id aggregate, so the
+    appointment. The per-id aggregate (one row per caregiver) is checkpointed
+    once; the threshold subquery and the name regrouping both read it, so the
     appointments are scanned and aggregated once.
     """
     keys = ["given_name", "surname", "caregiving_type"]
-    per_id = _per_caregiver(t, status)
+    shared_root(t.appointments.sparkSession)
+    per_id = _per_caregiver(t, status).checkpoint(eager=True)
     threshold = per_id.where(F.col("cost").isNotNull()).select(F.avg("cost")).scalar()
     return (_named(t, per_id)
             .groupBy(*keys)
