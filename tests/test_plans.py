@@ -38,11 +38,12 @@ def test_read_queries_use_equi_joins_and_no_python(spark, sf_tiny, module, name)
 
 
 def test_report_scans_read_only_needed_columns(spark, sf_tiny):
-    plan = _plan(reports.above_average_earners(load_tables(spark, sf_tiny)))
+    plan = _plan(reports.caregiver_total_cost(load_tables(spark, sf_tiny)))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "appointments" in line]
     assert scans
     for scan in scans:
         assert "notes" not in scan and "created_at" not in scan and "appointment_time" not in scan
+        assert "member_user_id" not in scan
 
 
 def test_search_filters_reach_the_scan(spark, sf_tiny):
