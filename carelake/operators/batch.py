@@ -33,8 +33,16 @@ def distinct_requests(df: DataFrame) -> DataFrame:
 
 
 def exists_in(df: DataFrame, other: DataFrame, left: str, right: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``df[left]`` occurs in ``other[right]`` (a left join on distinct keys)."""
-    keys = other.select(F.col(right).alias(left)).distinct().withColumn(flag, F.lit(True))
+    """Add boolean ``flag``: whether ``df[left]`` occurs in ``other[right]``.
+
+    ``other`` is usually a whole table and ``df`` a request batch, so the
+    table's keys are first cut down to the batch's keys (a semi-join, which
+    adaptive execution can run by broadcasting the batch's distinct keys into
+    the table scan) before they are deduplicated and joined back.
+    """
+    wanted = df.select(left).distinct()
+    keys = (other.select(F.col(right).alias(left)).join(wanted, left, "left_semi").distinct()
+            .withColumn(flag, F.lit(True)))
     return df.join(keys, left, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

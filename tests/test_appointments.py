@@ -255,3 +255,23 @@ def test_assign_ids_after_joins_with_gaps(spark):
     out = assign_ids(joined, "request_seq", "new_id", F.lit(0)).collect()
     pairs = sorted((r.request_seq, r.new_id) for r in out)
     assert [p[1] for p in pairs] == list(range(1, len(pairs) + 1))
+
+
+@pytest.mark.parametrize("partitions", ["3", "29"])
+def test_results_do_not_depend_on_partitioning(spark, sf_tiny, partitions):
+    t = load_tables(spark, sf_tiny)
+    reqs = read_table(spark, sf_tiny, "booking_requests")
+    log = read_table(spark, sf_tiny, "appointment_actions")
+    base_book = sorted(tuple(r) for r in ap.book_appointments(t, reqs).select("request_seq", "outcome",
+                                                                                "appointment_id").collect())
+    base_replay = sorted(tuple(r) for r in ap.replay_status_log(t, log)[0].collect())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        book = sorted(tuple(r) for r in ap.book_appointments(t, reqs.repartition(int(partitions)))
+                      .select("request_seq", "outcome", "appointment_id").collect())
+        replay = sorted(tuple(r) for r in ap.replay_status_log(t, log.repartition(int(partitions)))[0].collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert book == base_book
+    assert replay == base_replay
