@@ -20,6 +20,7 @@ from carelake.functions.values import has_at_most_decimals, phone_ok
 from carelake.schema import (CARE_TYPES, DEFAULTS, ENTITY_TABLES, ENUMS, FOREIGN_KEYS, GENDERS, MAX_LENGTHS,
                              NOT_NULL, PRIMARY_KEYS, SCHEMAS)
 from carelake.session import new_run_dir
+from carelake.sources.snapshots import complete_attempts, write_once
 from carelake.tables import Tables, load_tables, read_table, table_path
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule")
@@ -280,36 +281,36 @@ def clean_tables(raw: Tables, persist=None) -> tuple[Tables, DataFrame]:
 def load_tables_validated(spark: SparkSession, raw_path: str, target: str) -> DataFrame:
     """Validate the raw tables under ``raw_path`` and load the clean rows under ``target``.
 
-    Each table is written once; a rerun after a stop skips tables whose output
-    is already complete, so nothing loads twice. Rejected rows go to a
-    ``quarantine`` table with table, key and rule. Returns per-table counts.
+    Each table and the ``quarantine`` of rejected rows (table, key, rule) are
+    written once under ``target/<name>`` (see :func:`write_once`); a rerun
+    after a stop reuses every table already complete and writes only the
+    rest, so nothing loads twice and nothing is deleted. Returns per-table
+    counts; :func:`loaded_tables` reads the loaded snapshot.
     """
     raw = load_tables(spark, raw_path)
+    written: dict[str, DataFrame] = {}
 
     def persist(name: str, df: DataFrame) -> DataFrame:
-        if not _complete(spark, target, name):
-            df.write.mode("overwrite").parquet(table_path(target, name))
-        return read_table(spark, target, name)
+        written[name] = write_once(df, f"{target.rstrip('/')}/{name}")
+        return written[name]
 
     _, rejected = clean_tables(raw, persist)
-    if not _complete(spark, target, "quarantine"):
-        rejected.write.mode("overwrite").parquet(table_path(target, "quarantine"))
-    loaded = load_tables(spark, target)
+    write_once(rejected, f"{target.rstrip('/')}/quarantine")
     read = _union([raw.get(n).agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"),
                                                                                 "rows_read")
                    for n in ENTITY_TABLES])
-    kept = _union([loaded.get(n).agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(n).alias("table_name"),
-                                                                                    "rows_loaded")
+    kept = _union([written[n].agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(n).alias("table_name"),
+                                                                                 "rows_loaded")
                    for n in ENTITY_TABLES])
     return (read.join(kept, "table_name")
             .select("table_name", "rows_read", "rows_loaded",
                     (F.col("rows_read") - F.col("rows_loaded")).alias("rows_rejected")))
 
 
-def _complete(spark: SparkSession, path: str, name: str) -> bool:
-    jvm = spark._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(table_path(path, name) + "/_SUCCESS")
-    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+def loaded_tables(spark: SparkSession, target: str) -> Tables:
+    """The snapshot written by :func:`load_tables_validated` under ``target``."""
+    return Tables(**{n: spark.read.parquet(complete_attempts(spark, f"{target.rstrip('/')}/{n}")[0])
+                     for n in ENTITY_TABLES})
 
 
 def run_check_violations(spark: SparkSession, path: str) -> DataFrame:

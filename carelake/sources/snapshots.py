@@ -7,6 +7,9 @@ recomputes from the written files instead of from the start of the chain.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schema import ENTITY_TABLES, SCHEMAS
@@ -48,3 +51,49 @@ def create_tables(spark: SparkSession, path: str) -> Tables:
     """
     written = {name: write_table(spark.createDataFrame([], SCHEMAS[name]), path, name) for name in ENTITY_TABLES}
     return Tables(**written)
+
+
+# Write-once outputs --------------------------------------------------------------
+#
+# Jobs that may be stopped and rerun (validated loading, stream batches) write
+# each output into a fresh ``attempt=...`` folder below a fixed location and
+# never delete or overwrite anything. An attempt is complete once Spark's
+# committer has written its ``_SUCCESS`` marker; every complete attempt of the
+# same output holds the same rows (the jobs are deterministic), and readers use
+# the first complete one in name order.
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Complete attempt folders under ``folder``, in name order."""
+    jpath, fs = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("attempt="):
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(f"{folder.rstrip('/')}/{name}")
+    return sorted(found)
+
+
+def write_once(df: DataFrame, folder: str) -> DataFrame:
+    """Rows of the first complete attempt under ``folder``, writing a new attempt only if there is none."""
+    spark = df.sparkSession
+    done = complete_attempts(spark, folder)
+    if not done:
+        attempt = f"{folder.rstrip('/')}/attempt={time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(attempt)
+        done = complete_attempts(spark, folder)
+    return spark.read.parquet(done[0])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from carelake.operators import status_machine as sm
 from carelake.operators.batch import distinct_requests
 from carelake.session import new_run_dir
+from carelake.sources.snapshots import write_once
 from carelake.streaming.common import all_batches, earlier_batches, read_stream, write_batch
 from carelake.tables import load_tables, table_path
 
@@ -47,9 +48,7 @@ def start_action_stream(spark: SparkSession, source: str, tables_path: str, out_
     def process(batch: DataFrame, batch_id: int) -> None:
         decided = earlier_batches(spark, out_dir, "outcomes", batch_id, OUTCOME_SCHEMA).select("request_seq")
         fresh = distinct_requests(batch).join(decided, "request_seq", "left_anti")
-        work = f"{out_dir}/_work/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(work)
-        actions = spark.read.parquet(work)
+        actions = write_once(fresh, f"{out_dir}/_work/batch={batch_id}")
         touched = actions.select("appointment_id").distinct()
         changes = earlier_batches(spark, out_dir, "status", batch_id, STATUS_SCHEMA + ", batch int", keep_batch=True)
         current = _overlay(stored.join(touched, "appointment_id", "left_semi"),

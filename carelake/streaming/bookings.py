@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carelake.plans.appointments import DEFAULT_AS_OF, appointment_rows, book_appointments
 from carelake.schema import SCHEMAS
 from carelake.session import new_run_dir
+from carelake.sources.snapshots import write_once
 from carelake.streaming.common import all_batches, earlier_batches, read_stream, write_batch
 from carelake.tables import load_tables, table_path
 
@@ -34,9 +35,7 @@ def start_booking_stream(spark: SparkSession, source: str, tables_path: str, out
             appointment_rows(added)))
         fresh = batch.join(decided, "request_seq", "left_anti")
         decisions = book_appointments(current, fresh, as_of)
-        run = f"{out_dir}/_work/batch={batch_id}"
-        decisions.write.mode("overwrite").parquet(run)
-        saved = spark.read.parquet(run)
+        saved = write_once(decisions, f"{out_dir}/_work/batch={batch_id}")
         write_batch(appointment_rows(saved.where(F.col("outcome") == "ok")), out_dir, "appointments_added", batch_id)
         write_batch(saved.select("request_seq", "outcome", F.col("appointment_id").alias("row_id")), out_dir,
                     "outcomes", batch_id)
