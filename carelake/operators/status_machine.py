@@ -78,7 +78,8 @@ def classify_actions(actions: DataFrame, appointments: DataFrame) -> DataFrame:
 
     ``actions`` must already hold one row per ``request_seq``.
     """
-    parties = (appointments.groupBy("appointment_id")
+    touched = actions.select("appointment_id").distinct()
+    parties = (appointments.join(touched, "appointment_id", "left_semi").groupBy("appointment_id")
                .agg(F.min(F.struct(F.col("caregiver_user_id").alias("c"), F.col("member_user_id").alias("m")))
                     .alias("_p"))
                .select("appointment_id", F.col("_p.c").alias("_carer"), F.col("_p.m").alias("_member"),
@@ -117,7 +118,8 @@ def replay(actions: DataFrame, appointments: DataFrame, block: int = DEFAULT_BLO
     table = transition_table(TRANSITIONS)
     items = events.where(F.col("_known").isNotNull()).select(
         "appointment_id", F.col("request_seq").alias("pos"), F.element_at(table, F.col("_code") + 1).alias("fn"))
-    initial = appointments.groupBy("appointment_id").agg(F.min(status_index("status")).alias("state"))
+    initial = (appointments.join(items.select("appointment_id").distinct(), "appointment_id", "left_semi")
+               .groupBy("appointment_id").agg(F.min(status_index("status")).alias("state")))
     befores = prefix_states(items, initial, "appointment_id", OTHER, N_STATES, block)
     joined = events.join(befores.select(F.col("pos").alias("request_seq"), "before"), "request_seq", "left")
     allowed = F.lit(False)

@@ -43,7 +43,8 @@ FOLD_SCHEMA = ("request_seq long, appointment_id long, outcome string, date_afte
 
 def _judge(t: Tables, actions: DataFrame, as_of) -> DataFrame:
     reqs = distinct_requests(actions).where(norm("action") == "reschedule")
-    stored = (t.appointments.groupBy("appointment_id")
+    stored = (t.appointments.join(reqs.select("appointment_id").distinct(), "appointment_id", "left_semi")
+              .groupBy("appointment_id")
               .agg(F.min(F.struct("caregiver_user_id", "member_user_id", "status", "appointment_date",
                                   "appointment_time", "work_hours")).alias("_a"))
               .select("appointment_id", "_a.*", F.lit(True).alias("_known")))
