@@ -53,7 +53,7 @@ def _rate_ok(c: str = "hourly_rate") -> Column:
 
 def _register(t: Tables, requests: DataFrame, required: list[str], role_checks: list[Column],
               as_of) -> DataFrame:
-    """Judge registration requests and number the accepted ones.
+    """Decide registration requests and number the accepted ones.
 
     Guards: invalid_phone, then constraint_violation (a missing required
     field, a role rule, or an email taken, ignoring case, by an existing user
@@ -82,7 +82,7 @@ def _register(t: Tables, requests: DataFrame, required: list[str], role_checks:
 
 
 def register_caregivers(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Judge caregiver registrations (user fields, password, gender, type, rate)."""
+    """Decide caregiver registrations (user fields, password, gender, type, rate)."""
     checks = [in_domain_ci("gender", GENDERS), in_domain_ci("caregiving_type", CARE_TYPES), _rate_ok()]
     required = ["email", "given_name", "surname", "city", "phone_number", "password", "gender", "caregiving_type",
                 "hourly_rate"]
@@ -90,7 +90,7 @@ def register_caregivers(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) ->
 
 
 def register_members(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Judge member registrations (user fields, password, optional house rules and dependant)."""
+    """Decide member registrations (user fields, password, optional house rules and dependant)."""
     required = ["email", "given_name", "surname", "city", "phone_number", "password"]
     return _register(t, requests, required, [], as_of)
 
@@ -110,7 +110,7 @@ def new_member_rows(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def commit_registrations(spark: SparkSession, path: str, requests: DataFrame, role: str) -> DataFrame:
-    """Judge registrations, then write the users and role snapshots from the same accepted rows."""
+    """Decide registrations, then write the users and role snapshots from the same accepted rows."""
     t = load_tables(spark, path)
     judged = (register_caregivers if role == "caregiver" else register_members)(t, requests)
     run = new_run_dir(spark, f"register_{role}s")
@@ -125,7 +125,7 @@ def commit_registrations(spark: SparkSession, path: str, requests: DataFrame, ro
 # Patches and overwrites --------------------------------------------------------
 
 def caregiver_patch_outcomes(t: Tables, updates: DataFrame) -> DataFrame:
-    """Judge caregiver profile patches: invalid_input, not_found, else ok."""
+    """Decide caregiver profile patches: invalid_input, not_found, else ok."""
     reqs = exists_in(updates.dropDuplicates(["request_seq"]), t.caregivers, "user_id", "caregiver_user_id", "_carer")
     bad = (~F.coalesce(in_domain_ci("gender", GENDERS), F.lit(True))
            | ~F.coalesce(in_domain_ci("caregiving_type", CARE_TYPES), F.lit(True))

@@ -115,7 +115,7 @@ def delete_jobs(t: Tables, requests: DataFrame) -> tuple[Tables, DataFrame]:
 
 def commit_job_inserts(spark: SparkSession, path: str, requests: DataFrame, kind: str,
                        as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Judge posted or imported jobs, then write the jobs snapshot with the accepted ones."""
+    """Decide posted or imported jobs, then write the jobs snapshot with the accepted ones."""
     t = load_tables(spark, path)
     judged = (post_jobs if kind == "post" else import_jobs)(t, requests, as_of)
     run = new_run_dir(spark, f"{kind}_jobs")
