@@ -63,7 +63,10 @@ def import_jobs(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
 
 
 def _owner_checks(t: Tables, requests: DataFrame) -> DataFrame:
-    owners = t.jobs.groupBy("job_id").agg(F.min("member_user_id").alias("_owner"))
+    """Attach each requested job's poster (``_owner``; NULL for an unknown job)."""
+    wanted = requests.select("job_id").distinct()
+    owners = (t.jobs.join(wanted, "job_id", "left_semi")
+              .groupBy("job_id").agg(F.min("member_user_id").alias("_owner")))
     return requests.join(owners, "job_id", "left")
 
 
