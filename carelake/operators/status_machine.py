@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import canonical_enum, norm
-from carelake.operators.batch import first_failure
+from carelake.operators.batch import first_failure, settle
 from carelake.operators.fold import DEFAULT_BLOCK, prefix_states, transition_table
 from carelake.schema import APPOINTMENT_STATUSES
 
@@ -114,7 +114,7 @@ def replay(actions: DataFrame, appointments: DataFrame, block: int = DEFAULT_BLO
     action, new_date, new_time, new_hours. Returns the actions with
     ``outcome``, ``before`` and ``after`` (state indices; NULL when not found).
     """
-    events = classify_actions(actions, appointments)
+    events = settle(classify_actions(actions, appointments))
     table = transition_table(TRANSITIONS)
     items = events.where(F.col("_known").isNotNull()).select(
         "appointment_id", F.col("request_seq").alias("pos"), F.element_at(table, F.col("_code") + 1).alias("fn"))
