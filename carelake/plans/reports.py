@@ -159,6 +159,24 @@ def application_feed(t: Tables) -> DataFrame:
             .orderBy(F.desc("date_applied"), "application_id"))
 
 
+def caregiver_monthly_earnings(t: Tables, status: str = "confirmed") -> DataFrame:
+    """Confirmed work per caregiver id and calendar month, for payout statements.
+
+    Unlike the name-grouped reports, namesakes stay apart. One row per
+    (caregiver id with a caregiver row, month of the appointment date):
+    appointments, total hours, priced appointments and total stored cost
+    (NULL costs skipped; NULL when none is priced).
+    """
+    monthly = (_with_status(t.appointments, status)
+               .groupBy("caregiver_user_id", F.trunc("appointment_date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("appointments"),
+                    F.sum("work_hours").cast("decimal(14,2)").alias("total_work_hours"),
+                    F.count("total_cost").alias("priced_appointments"),
+                    F.sum("total_cost").cast("decimal(20,2)").alias("total_cost")))
+    return (monthly.join(t.caregivers.select("caregiver_user_id").distinct(), "caregiver_user_id", "left_semi")
+            .orderBy("caregiver_user_id", "month"))
+
+
 REPORTS = (
     ("confirmed_appointment_parties", confirmed_appointment_parties),
     ("jobs_mentioning", jobs_mentioning),
@@ -209,6 +227,10 @@ def run_caregiver_total_cost(spark: SparkSession, path: str) -> DataFrame:
     return caregiver_total_cost(load_tables(spark, path))
 
 
+def run_caregiver_monthly_earnings(spark: SparkSession, path: str) -> DataFrame:
+    return caregiver_monthly_earnings(load_tables(spark, path))
+
+
 def run_application_feed(spark: SparkSession, path: str) -> DataFrame:
     return application_feed(load_tables(spark, path))
 
@@ -308,3 +330,13 @@ JOIN caregivers c ON c.caregiver_user_id = ap.caregiver_user_id
 JOIN users cu ON cu.user_id = ap.caregiver_user_id
 JOIN users mu ON mu.user_id = j.member_user_id
 """
+
+CAREGIVER_MONTHLY_EARNINGS_SQL = """
+SELECT a.caregiver_user_id, date_trunc('month', a.appointment_date)::DATE AS month, count(*) AS appointments,
+       CAST(sum(a.work_hours) AS DECIMAL(14,2)) AS total_work_hours, count(a.total_cost) AS priced_appointments,
+       CAST(sum(a.total_cost) AS DECIMAL(20,2)) AS total_cost
+FROM appointments a
+WHERE lower(trim(a.status)) = 'confirmed'
+  AND a.caregiver_user_id IN (SELECT caregiver_user_id FROM caregivers)
+GROUP BY 1, 2
+"""
