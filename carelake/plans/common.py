@@ -50,7 +50,8 @@ def most_common(df: DataFrame, *exprs: Column) -> list[Column]:
                .where(present)
                .groupBy(*names).count())
     top = counted.orderBy(F.desc("count"), *[F.asc(n) for n in names]).limit(1)
-    return [top.select(n).scalar() for n in names]
+    winner = top.select(F.struct(*names).alias("w")).scalar()
+    return [winner.getField(n) for n in names]
 
 
 def most_common_normalized(df: DataFrame, column: str) -> Column:

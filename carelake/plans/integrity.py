@@ -230,12 +230,21 @@ def validate_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key; among rows repeating a key the smallest row wins, deterministically."""
+    """One row per key; among rows repeating a key the smallest row wins, deterministically.
+
+    Repeated keys are found from the key column alone (partial aggregation);
+    rows with a unique key pass through an anti-join against that usually tiny
+    set, so whole rows are regrouped only for keys that actually repeat.
+    """
     others = [c for c in df.columns if c != key]
+    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
+    single = df.join(repeated, key, "left_anti")
+    doubled = df.join(repeated, key, "left_semi")
     if not others:
-        return df.select(key).distinct()
-    return (df.groupBy(key).agg(F.min(F.struct(*others)).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+        return single.unionByName(doubled.select(key).distinct())
+    smallest = (doubled.groupBy(key).agg(F.min(F.struct(*others)).alias("_row"))
+                .select(key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+    return single.unionByName(smallest)
 
 
 def _lost(table: str, before: DataFrame, after: DataFrame, rule: str) -> DataFrame:
