@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import norm, rtrim_lower
-from carelake.operators.batch import union_all
 from carelake.operators.cascade import cascade_delete, delete_users_everywhere
 from carelake.plans.common import most_common
 from carelake.plans.reports import REPORTS

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans.lookups import member_profile_nested
 from carelake.plans.reports import REPORTS
 from carelake.plans.views import VIEWS
 from carelake.session import new_run_dir
@@ -75,4 +74,3 @@ def run_export_json(spark: SparkSession, path: str) -> DataFrame:
     return export_member_profiles(spark, load_tables(spark, path), f"{run}/member_profiles.json")
 
 
-__all__ = ["register_views", "publish_views", "export_member_profiles", "member_profile_nested"]
