@@ -81,9 +81,13 @@ def apply_defaults(table: str, rows: DataFrame) -> DataFrame:
     return out
 
 
-def number_new_appointments(t: Tables, requests: DataFrame) -> DataFrame:
-    """Give requests new appointment ids above every existing id, increasing with request_seq."""
-    return assign_ids(requests, "request_seq", "appointment_id", high_water_mark(t.appointments, "appointment_id"))
+def number_new_appointments(t: Tables, requests: DataFrame, start_after: Column | None = None) -> DataFrame:
+    """Give requests new appointment ids above every existing id, increasing with request_seq.
+
+    ``start_after`` overrides the high-water mark (for callers that track it).
+    """
+    hwm = start_after if start_after is not None else high_water_mark(t.appointments, "appointment_id")
+    return assign_ids(requests, "request_seq", "appointment_id", hwm)
 
 
 def create_priced_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -134,7 +138,8 @@ def live_slots(appointments: DataFrame, wanted: DataFrame | None = None) -> Data
     return live.distinct()
 
 
-def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF,
+                      start_after: Column | None = None) -> DataFrame:
     """Guarded booking: validate, check parties and slot, then price and number accepted requests.
 
     Guards, first failure wins: invalid_input, member_not_found,
@@ -143,6 +148,7 @@ def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Da
     request for it that passes every other guard. Returns one row per
     distinct request with ``outcome`` and the new ``appointment_id`` (NULL
     unless ok), plus the appointment columns of accepted requests.
+    ``start_after`` replaces the computed high-water mark of appointment ids.
     """
     reqs = distinct_requests(requests).withColumn("_time", F.col("appointment_time"))
     reqs = exists_in(reqs, t.members, "member_user_id", "member_user_id", "_member")
@@ -164,7 +170,7 @@ def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Da
               .withColumn("appointment_id", F.lit(None).cast("bigint")))
     priced = (winners.join(_rates(t.caregivers), "caregiver_user_id")
               .withColumn("total_cost", price("_rate", "work_hours")).drop("_rate"))
-    accepted = (number_new_appointments(t, priced)
+    accepted = (number_new_appointments(t, priced, start_after)
                 .withColumn("outcome", F.lit("ok")).withColumn("status", F.lit("pending"))
                 .withColumn("created_at", _stamp(as_of)).withColumn("updated_at", _stamp(as_of)))
     rejected = (judged.where(F.col("_pre") != "ok").withColumn("outcome", F.col("_pre"))

@@ -2,7 +2,9 @@
 
 Each micro-batch is booked against the stored appointments plus every
 appointment accepted by earlier batches, so a slot taken earlier blocks later
-requests and new ids keep increasing. Request sequence numbers already decided
+requests and new ids keep increasing. The stored table's largest id is read
+once when the stream starts; each batch only adds the largest id accepted
+so far. Request sequence numbers already decided
 are skipped, so a redelivered request counts once. Outcomes and accepted
 appointments are written per batch id (see :mod:`carelake.streaming.common`).
 """
@@ -27,6 +29,7 @@ def start_booking_stream(spark: SparkSession, source: str, tables_path: str, out
     """Start the stream; returns the running query (trigger: all available data, then stop)."""
     base = load_tables(spark, tables_path)
     appt_schema = SCHEMAS["appointments"]
+    base_top = base.appointments.agg(F.max("appointment_id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int) -> None:
         decided = earlier_batches(spark, out_dir, "outcomes", batch_id, OUTCOME_SCHEMA).select("request_seq")
@@ -34,7 +37,8 @@ def start_booking_stream(spark: SparkSession, source: str, tables_path: str, out
         current = base.with_tables(appointments=appointment_rows(base.appointments).unionByName(
             appointment_rows(added)))
         fresh = batch.join(decided, "request_seq", "left_anti")
-        decisions = book_appointments(current, fresh, as_of)
+        top = added.agg(F.max("appointment_id")).first()[0] or 0
+        decisions = book_appointments(current, fresh, as_of, start_after=F.lit(max(base_top, top)).cast("bigint"))
         saved = write_once(decisions, f"{out_dir}/_work/batch={batch_id}")
         write_batch(appointment_rows(saved.where(F.col("outcome") == "ok")), out_dir, "appointments_added", batch_id)
         write_batch(saved.select("request_seq", "outcome", F.col("appointment_id").alias("row_id")), out_dir,
