@@ -23,7 +23,9 @@ def spark():
     session = build_session("local[*]", app_name="carelake-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="carelake-tests-"))
+        folder = tempfile.mkdtemp(prefix="carelake-tests-")
+        session.conf.set("carelake.output.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
