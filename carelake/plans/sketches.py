@@ -1,8 +1,8 @@
 """Approximate market statistics built on mergeable sketches.
 
 Both aggregates are computed per partition and merged (quantile summaries and
-HyperLogLog++ registers), so their cost grows with the rows scanned, not with
-the size of any group.
+HyperLogLog sketches), so their cost grows with the rows scanned, not with the
+size of any group.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from carelake.tables import Tables, load_tables
 
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch (about 2% at 95% confidence).
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog sketch's register count: 2^14 registers give a relative
+# standard error of about 0.8%, so 95% of estimates fall within 2% of the truth;
+# small groups stay in the sketch's exact list mode.
+DISTINCT_LG_K = 14
 
 
 def approx_rate_quantiles_by_type(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -29,7 +31,7 @@ def approx_rate_quantiles_by_type(t: Tables, accuracy: int = QUANTILE_ACCURACY)
                                                 for i, name in enumerate(("p25", "p50", "p75"))]))
 
 
-def approx_distinct_applicants_by_city(t: Tables, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_applicants_by_city(t: Tables, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Per poster city and month applied: exact applications and approximate distinct caregivers."""
     poster_city = t.users.select(F.col("user_id").alias("member_user_id"), norm("city").alias("city_key"))
     jobs = t.jobs.select("job_id", "member_user_id").join(poster_city, "member_user_id")
@@ -37,7 +39,7 @@ def approx_distinct_applicants_by_city(t: Tables, rsd: float = DISTINCT_RSD) ->
             .join(jobs, "job_id")
             .groupBy("city_key", F.trunc("date_applied", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("applications"),
-                 F.approx_count_distinct("caregiver_user_id", rsd).alias("approx_caregivers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("caregiver_user_id", lg_k)).alias("approx_caregivers")))
 
 
 def run_approx_rate_quantiles_by_type(spark: SparkSession, path: str) -> DataFrame:
