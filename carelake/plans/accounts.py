@@ -60,7 +60,9 @@ def _register(t: Tables, requests: DataFrame, required: list[str], role_checks:
     or an earlier accepted request). Returns requests with ``outcome`` and
     ``user_id`` (NULL unless ok).
     """
-    reqs = requests.dropDuplicates(["request_seq"]).withColumn("_email", F.lower("email"))
+    # A registration creates the id; any id the request carries is not the new user's.
+    reqs = (requests.drop("user_id").dropDuplicates(["request_seq"])
+            .withColumn("_email", F.lower("email")))
     reqs = exists_in(reqs, t.users.select(F.lower("email").alias("_email")), "_email", "_email", "_taken")
     missing = F.lit(False)
     for c in required:
