@@ -6,8 +6,6 @@ SQL CHECK, where a NULL result lets the row pass.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from carelake.functions.text import col
 # A phone number is exactly eleven ASCII digits.
 PHONE_PATTERN = "^[0-9]{11}$"
 # An email has an @, then later a dot, with characters between and after.
-EMAIL_LIKE = "%@%.%"
+EMAIL_LIKE = "%@_%._%"
 # A time of day written as zero-padded HH:mm:ss.
 TIME_PATTERN = "^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
@@ -59,11 +57,6 @@ def price(rate: str | Column, hours: str | Column) -> Column:
     return money(col(rate) * col(hours), 2)
 
 
-def dec(value: str | float | int) -> Column:
-    """An exact decimal literal."""
-    return F.lit(Decimal(str(value)))
-
-
 def has_at_most_decimals(c: str | Column, places: int) -> Column:
     return col(c) == F.round(col(c), places)
 

@@ -9,8 +9,6 @@ requests that passed every other guard.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +74,3 @@ def settle(judged: DataFrame) -> DataFrame:
     shared_root(judged.sparkSession)
     return judged.checkpoint(eager=True)
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -20,6 +20,7 @@ from carelake.plans.applications import apply_application_requests
 from carelake.plans.appointments import appointment_rows, book_appointments, replay_status_log
 from carelake.plans.integrity import integrity_audit
 from carelake.plans.publish import publish_views
+from carelake.schema import LOG_TABLES
 from carelake.session import new_run_dir
 from carelake.sources.snapshots import materialize, write_snapshot, write_table
 from carelake.tables import Tables, load_tables, read_table
@@ -78,6 +79,5 @@ def daily_change_batch(spark: SparkSession, t: Tables, logs: dict[str, DataFrame
 
 
 def run_daily_change_batch(spark: SparkSession, path: str) -> DataFrame:
-    logs = {name: read_table(spark, path, name) for name in
-            ("profile_updates", "application_requests", "booking_requests", "appointment_actions")}
+    logs = {name: read_table(spark, path, name) for name in LOG_TABLES}
     return daily_change_batch(spark, load_tables(spark, path), logs, new_run_dir(spark, "daily_change_batch"))

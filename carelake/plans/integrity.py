@@ -16,19 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import canonical_enum, col, in_domain_ci, in_domain_exact
-from carelake.functions.values import has_at_most_decimals, phone_ok
+from carelake.functions.values import email_ok, has_at_most_decimals, phone_ok
 from carelake.schema import (CARE_TYPES, DEFAULTS, ENTITY_TABLES, ENUMS, FOREIGN_KEYS, GENDERS, MAX_LENGTHS,
                              NOT_NULL, PRIMARY_KEYS, SCHEMAS)
 from carelake.session import new_run_dir
 from carelake.sources.snapshots import complete_attempts, write_once
 from carelake.tables import Tables, load_tables, read_table, table_path
 
-VIOLATION_COLUMNS = ("table_name", "row_key", "rule")
-
-# An email needs an @, then later a dot, with characters between and after.
-EMAIL_PATTERN_LIKE = "%@_%._%"
-
-
 def _violations(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
     """One row per (row, broken rule) from a map of rule name to 'is broken' Column.
 
@@ -52,7 +46,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def check_rules(table: str) -> dict[str, Column]:
     """The eight schema CHECK rules, as 'is broken' expressions per table."""
     if table == "users":
-        return {"email_format": ~col("email").like(EMAIL_PATTERN_LIKE),
+        return {"email_format": ~email_ok("email"),
                 "phone_length": ~phone_ok("phone_number")}
     if table == "caregivers":
         return {"rate_nonnegative": col("hourly_rate") < 0,

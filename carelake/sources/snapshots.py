@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.schema import ENTITY_TABLES, SCHEMAS
-from carelake.session import new_run_dir
 from carelake.tables import Tables, table_path
 
 
@@ -39,10 +38,6 @@ def write_snapshot(tables: Tables, path: str, names: tuple[str, ...] | None = No
     return tables.with_tables(**written)
 
 
-def new_snapshot_dir(spark: SparkSession, job: str) -> str:
-    return new_run_dir(spark, job)
-
-
 def create_tables(spark: SparkSession, path: str) -> Tables:
     """Create the seven typed, empty tables under a new snapshot folder and return them.
 
