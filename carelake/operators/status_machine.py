@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import canonical_enum, norm
+from carelake.functions.values import hours_ok, time_ok
 from carelake.operators.batch import first_failure, settle
 from carelake.operators.fold import DEFAULT_BLOCK, prefix_states, transition_table
 from carelake.schema import APPOINTMENT_STATUSES
@@ -32,8 +33,10 @@ N_STATES = 6
 
 ACTIONS = ("confirm", "decline", "cancel", "complete", "reschedule")
 
-# Event codes: which transition map an event applies.
-NOOP, CONFIRM, DECLINE, CANCEL, COMPLETE, MOVE, KEEP = range(7)
+# Event codes: which transition map an event applies. PAST is a reschedule to a
+# date before ``as_of``: it changes nothing and fails as past_date (or as
+# bad_status when the status would not allow a reschedule anyway).
+NOOP, CONFIRM, DECLINE, CANCEL, COMPLETE, MOVE, KEEP, PAST = range(8)
 
 # Next state by [code][state]; states outside an action's allowed set are unchanged.
 TRANSITIONS = [
@@ -44,6 +47,7 @@ TRANSITIONS = [
     [0, 3, 2, 3, 4, 5],  # complete
     [0, 0, 2, 3, 4, 5],  # reschedule with a new date or time
     [0, 1, 2, 3, 4, 5],  # reschedule of hours only
+    [0, 1, 2, 3, 4, 5],  # reschedule to a past date
 ]
 
 # States from which each code succeeds.
@@ -73,10 +77,13 @@ def status_name(index_col, stored_col):
     return expr
 
 
-def classify_actions(actions: DataFrame, appointments: DataFrame) -> DataFrame:
+def classify_actions(actions: DataFrame, appointments: DataFrame, as_of=None) -> DataFrame:
     """Attach parties and decide ``not_found`` / ``forbidden`` and the event code of each action.
 
-    ``actions`` must already hold one row per ``request_seq``.
+    ``actions`` must already hold one row per ``request_seq``. With ``as_of``
+    a reschedule is also checked like a guarded reschedule: impossible hours
+    or a malformed time fail first as invalid_input, and a new date before
+    ``as_of`` fails as past_date.
     """
     touched = actions.select("appointment_id").distinct()
     parties = (appointments.join(touched, "appointment_id", "left_semi").groupBy("appointment_id")
@@ -92,12 +99,21 @@ def classify_actions(actions: DataFrame, appointments: DataFrame) -> DataFrame:
                .when(F.col("_action").isin("cancel", "complete"), is_carer | is_member)
                .when(F.col("_action") == "reschedule", is_member)
                .otherwise(F.lit(False)))
-    pre = first_failure([
+    checks = [
         ("not_found", F.col("_known").isNull() | ~F.col("_action").isin(*ACTIONS)),
         ("forbidden", ~allowed),
-    ])
+    ]
+    past = F.lit(False)
+    if as_of is not None:
+        bad_input = (F.col("_action") == "reschedule") & (
+            F.coalesce(~hours_ok("new_hours"), F.lit(False)) | F.coalesce(~time_ok("new_time"), F.lit(False)))
+        checks.insert(0, ("invalid_input", bad_input))
+        past = (F.col("_action") == "reschedule") & F.coalesce(
+            F.col("new_date") < F.lit(str(as_of)).cast("date"), F.lit(False))
+    pre = first_failure(checks)
     moves = F.col("new_date").isNotNull() | F.col("new_time").isNotNull()
     code = (F.when(pre != "ok", F.lit(NOOP))
+            .when(past, F.lit(PAST))
             .when(F.col("_action") == "confirm", F.lit(CONFIRM))
             .when(F.col("_action") == "decline", F.lit(DECLINE))
             .when(F.col("_action") == "cancel", F.lit(CANCEL))
@@ -107,14 +123,16 @@ def classify_actions(actions: DataFrame, appointments: DataFrame) -> DataFrame:
     return a.withColumn("_pre", pre).withColumn("_code", code)
 
 
-def replay(actions: DataFrame, appointments: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def replay(actions: DataFrame, appointments: DataFrame, block: int = DEFAULT_BLOCK, as_of=None) -> DataFrame:
     """Outcome and status before/after of every action, applied in ``request_seq`` order.
 
     ``actions``: one row per request_seq with appointment_id, actor_user_id,
     action, new_date, new_time, new_hours. Returns the actions with
     ``outcome``, ``before`` and ``after`` (state indices; NULL when not found).
+    ``as_of`` adds the guarded-reschedule input and date checks (see
+    :func:`classify_actions`); slot conflicts are never checked here.
     """
-    events = settle(classify_actions(actions, appointments))
+    events = settle(classify_actions(actions, appointments, as_of))
     table = transition_table(TRANSITIONS)
     items = events.where(F.col("_known").isNotNull()).select(
         "appointment_id", F.col("request_seq").alias("pos"), F.element_at(table, F.col("_code") + 1).alias("fn"))
@@ -125,7 +143,10 @@ def replay(actions: DataFrame, appointments: DataFrame, block: int = DEFAULT_BLO
     allowed = F.lit(False)
     for code, states in ALLOWED_FROM.items():
         allowed = F.when(F.col("_code") == code, F.col("before").isin(*states)).otherwise(allowed)
-    outcome = F.when(F.col("_pre") != "ok", F.col("_pre")).when(allowed, F.lit("ok")).otherwise(F.lit("bad_status"))
+    movable = F.col("before").isin(PENDING, CONFIRMED)
+    outcome = (F.when(F.col("_pre") != "ok", F.col("_pre"))
+               .when(F.col("_code") == PAST, F.when(movable, F.lit("past_date")).otherwise(F.lit("bad_status")))
+               .when(allowed, F.lit("ok")).otherwise(F.lit("bad_status")))
     after = F.when(F.col("before").isNull(), F.lit(None)).otherwise(
         F.element_at(F.element_at(table, F.col("_code") + 1), F.col("before") + 1))
     return joined.withColumn("outcome", outcome).withColumn("after", after)

@@ -1,7 +1,8 @@
 """One day's change batch: every request log applied in a fixed order, then an audit.
 
 Order: profile patches (caregiver patches, then member upserts), application
-submits and withdrawals, bookings, then the appointment action log. Each step
+submits and withdrawals, bookings, then the appointment action log (status
+changes and slot-checked reschedules together). Each step
 reads the snapshot the previous step wrote, so the day equals applying the
 logs one after another; within a log, requests apply in request_seq order.
 After the last step the new snapshot is audited and the views and reports are
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from carelake.plans.accounts import patch_caregivers, upsert_members
 from carelake.plans.applications import apply_application_requests
-from carelake.plans.appointments import appointment_rows, book_appointments, replay_status_log
+from carelake.plans.action_log import apply_action_log
+from carelake.plans.appointments import appointment_rows, book_appointments
 from carelake.plans.integrity import integrity_audit
 from carelake.plans.publish import publish_views
 from carelake.schema import LOG_TABLES
@@ -63,11 +65,10 @@ def daily_change_batch(spark: SparkSession, t: Tables, logs: dict[str, DataFrame
         t = t.with_tables(appointments=write_table(appts, f"{run_dir}/4_bookings", "appointments"))
         summaries.append(_summary("book_appointments", decisions))
     if "appointment_actions" in logs:
-        per_action, updated = replay_status_log(t, logs["appointment_actions"])
+        per_action, updated = apply_action_log(t, logs["appointment_actions"], as_of)
         saved = materialize(per_action, run_dir, "5_outcomes")
-        t = t.with_tables(appointments=write_table(updated.drop("last_request_seq"), f"{run_dir}/5_actions",
-                                                   "appointments"))
-        summaries.append(_summary("replay_status_log", saved))
+        t = t.with_tables(appointments=write_table(updated, f"{run_dir}/5_actions", "appointments"))
+        summaries.append(_summary("apply_action_log", saved))
     violations = materialize(integrity_audit(t), run_dir, "6_violations")
     publish_views(spark, t, f"{run_dir}/7_published")
     audit = violations.groupBy("rule").agg(F.count(F.lit(1)).alias("requests")).select(

@@ -275,3 +275,88 @@ def test_results_do_not_depend_on_partitioning(spark, sf_tiny, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert book == base_book
     assert replay == base_replay
+
+
+def sequential_action_log(appts, actions, as_of):
+    """Brute force: every action in order; a move checks every other appointment of the caregiver."""
+    import re
+    state = {}
+    for a in appts:
+        state.setdefault(a["appointment_id"], dict(a, slot_time=_time_key(a["appointment_time"])))
+    targets = {"confirm": ({"pending"}, "confirmed", "c"), "decline": ({"pending"}, "declined", "c"),
+               "cancel": ({"pending", "confirmed"}, "cancelled", "cm"),
+               "complete": ({"confirmed"}, "completed", "cm")}
+    out, seen = {}, set()
+    for r in sorted(actions, key=lambda r: r["request_seq"]):
+        if r["request_seq"] in seen:
+            continue
+        seen.add(r["request_seq"])
+        act = _norm(r["action"])
+        a = state.get(r["appointment_id"])
+        if act == "reschedule":
+            bad = ((r["new_hours"] is not None and (r["new_hours"] <= 0 or r["new_hours"] > 24))
+                   or (r["new_time"] is not None
+                       and not re.fullmatch(r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d", r["new_time"])))
+            if bad:
+                out[r["request_seq"]] = "invalid_input"
+                continue
+        if a is None or act not in sm.ACTIONS:
+            out[r["request_seq"]] = "not_found"
+            continue
+        actor = r["actor_user_id"]
+        roles = ("c" if actor is not None and actor == a["caregiver_user_id"] else "") + \
+                ("m" if actor is not None and actor == a["member_user_id"] else "")
+        canon = _norm(a["status"]) if _norm(a["status"]) in sm.APPOINTMENT_STATUSES else None
+        if act in targets:
+            sources, target, who = targets[act]
+            if not set(roles) & set(who):
+                out[r["request_seq"]] = "forbidden"
+            elif canon in sources:
+                a["status"] = target
+                out[r["request_seq"]] = "ok"
+            else:
+                out[r["request_seq"]] = "bad_status"
+            continue
+        if "m" not in roles:
+            out[r["request_seq"]] = "forbidden"
+        elif canon not in ("pending", "confirmed"):
+            out[r["request_seq"]] = "bad_status"
+        elif r["new_date"] is not None and r["new_date"] < as_of:
+            out[r["request_seq"]] = "past_date"
+        elif r["new_date"] is not None or r["new_time"] is not None:
+            goal = (r["new_date"] or a["appointment_date"], r["new_time"] or a["slot_time"])
+            clash = any(o is not a and o["caregiver_user_id"] == a["caregiver_user_id"]
+                        and (o["appointment_date"], o["slot_time"]) == goal
+                        and o["status"] is not None and _norm(o["status"]) not in CLOSED
+                        for o in state.values())
+            if clash:
+                out[r["request_seq"]] = "slot_conflict"
+                continue
+            a["appointment_date"], a["slot_time"], a["status"] = goal[0], goal[1], "pending"
+            if r["new_hours"] is not None:
+                a["work_hours"] = r["new_hours"]
+            out[r["request_seq"]] = "ok"
+        else:
+            if r["new_hours"] is not None:
+                a["work_hours"] = r["new_hours"]
+            out[r["request_seq"]] = "ok"
+    return out, state
+
+
+@pytest.mark.parametrize("where", ["sf_tiny", "sf_small", "odd_dir"])
+def test_action_log_matches_brute_force(spark, request, where):
+    from carelake.plans.action_log import apply_action_log
+
+    path = request.getfixturevalue(where)
+    t = load_tables(spark, path)
+    log = read_table(spark, path, "appointment_actions")
+    as_of = dt.date(2024, 1, 1)
+    per_action, new = apply_action_log(t, log, as_of)
+    got = {r["request_seq"]: r["outcome"] for r in per_action.collect()}
+    want, final = sequential_action_log([r.asDict() for r in t.appointments.dropDuplicates(["appointment_id"])
+                                         .collect()], [r.asDict() for r in log.collect()], as_of)
+    assert got == want
+    rows = {r["appointment_id"]: r for r in new.collect()}
+    for k, a in final.items():
+        assert (_norm(rows[k]["status"]), rows[k]["appointment_date"], _time_key(rows[k]["appointment_time"]),
+                rows[k]["work_hours"]) == (_norm(a["status"]), a["appointment_date"], a["slot_time"], a["work_hours"])
