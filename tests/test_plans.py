@@ -58,3 +58,24 @@ def test_per_caregiver_preaggregation_before_name_join(spark, sf_tiny):
     df = reports.caregiver_total_hours(load_tables(spark, sf_tiny))
     text = _plan(df)
     assert text.count("HashAggregate") >= 4, "partial and final aggregates per id, then per name"
+
+
+def test_order_dependent_jobs_use_equi_joins_and_only_the_grouped_fold(spark, sf_tiny):
+    import datetime as dt
+
+    from carelake.plans import action_log, appointments, reschedule
+    from carelake.tables import read_table
+
+    t = load_tables(spark, sf_tiny)
+    log = read_table(spark, sf_tiny, "appointment_actions")
+    plans = {
+        "book": _plan(appointments.book_appointments(t, read_table(spark, sf_tiny, "booking_requests"))),
+        "replay": _plan(appointments.replay_status_log(t, log)[0]),
+        "reschedule": _plan(reschedule.reschedule_appointments(t, log, dt.date(2024, 1, 1))[0]),
+        "action_log": _plan(action_log.apply_action_log(t, log, dt.date(2024, 1, 1))[0]),
+    }
+    for name, plan in plans.items():
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
+            assert node not in plan, (name, node)
+    assert "FlatMapCoGroupsInPandas" not in plans["book"] + plans["replay"]
