@@ -62,3 +62,18 @@ def test_registered_views_answer_sql(spark, sf_tiny):
     assert "open_jobs_with_counts" in names
     n = spark.sql("SELECT count(*) AS n FROM open_jobs_with_counts WHERE application_count >= 0").first().n
     assert n == spark.table("open_jobs_with_counts").count()
+
+
+def test_published_tables_equal_their_views_and_reports(spark, sf_tiny, tmp_path):
+    from carelake.plans.publish import publish_views
+    from carelake.plans.reports import REPORTS
+    from carelake.plans.views import VIEWS
+
+    t = load_tables(spark, sf_tiny)
+    listing = {r.name: (r.kind, r.row_count) for r in publish_views(spark, t, str(tmp_path / "pub")).collect()}
+    assert set(listing) == {n for n, _ in VIEWS} | {n for n, _ in REPORTS}
+    for name, fn in list(VIEWS) + list(REPORTS):
+        direct = fn(t)
+        published = spark.table(name)
+        assert listing[name][1] == direct.count()
+        assert published.exceptAll(direct).count() == 0 and direct.exceptAll(published).count() == 0
