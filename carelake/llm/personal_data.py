@@ -27,7 +27,7 @@ from carelake.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 300  # whose labelled spans train the network
-WINDOW, STRIDE, HIDDEN, EPOCHS, BATCH = 64, 32, 16, 8, 32
+WINDOW, STRIDE, HIDDEN, BATCH, UPDATES = 64, 32, 16, 32, 450
 ADDED_PHONE_DIGITS = 9  # fewer may be a date
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -163,12 +163,12 @@ class SpanTagger:
             g[f"in{side}"], g[f"re{side}"] = d_in, d_re
         return float(loss), g
 
-    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = EPOCHS, rate: float = 0.02, seed: int = 7) -> "SpanTagger":
+    def fit(self, x: np.ndarray, y: np.ndarray, updates: int = UPDATES, rate: float = 0.02, seed: int = 7) -> "SpanTagger":
         """Adam over shuffled batches of windows."""
         rng, moments, k = np.random.default_rng(seed), {n: (np.zeros_like(v), np.zeros_like(v)) for n, v in self.w.items()}, 0
-        for _ in range(epochs if len(x) else 0):
+        while k < updates and len(x):
             order = rng.permutation(len(x))
-            for at in range(0, len(x), BATCH):
+            for at in range(0, len(x), BATCH)[:updates - k]:
                 k += 1
                 _, g = self.gradients(x[order[at:at + BATCH]], y[order[at:at + BATCH]])
                 for name, value in self.w.items():
