@@ -66,5 +66,10 @@ def in_domain_ci(c: str | Column, domain: tuple[str, ...]) -> Column:
     return norm(c).isin([v.lower() for v in domain])
 
 
+def in_domain_any_case(c: str | Column, domain: tuple[str, ...]) -> Column:
+    """True when the value, spaces and all, is one of ``domain`` apart from case."""
+    return F.lower(col(c)).isin([v.lower() for v in domain])
+
+
 def in_domain_exact(c: str | Column, domain: tuple[str, ...]) -> Column:
     return col(c).isin(list(domain))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.text import canonical_enum, in_domain_ci
+from carelake.functions.text import canonical_enum, in_domain_any_case, in_domain_ci
 from carelake.functions.values import has_at_most_decimals, phone_ok
 from carelake.operators.batch import exists_in, first_failure, first_per_key, last_non_null, last_row, settle
 from carelake.operators.cascade import delete_users_everywhere
@@ -85,7 +85,7 @@ def _register(t: Tables, requests: DataFrame, required: list[str], role_checks:
 
 def register_caregivers(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Decide caregiver registrations (user fields, password, gender, type, rate)."""
-    checks = [in_domain_ci("gender", GENDERS), in_domain_ci("caregiving_type", CARE_TYPES), _rate_ok()]
+    checks = [in_domain_any_case("gender", GENDERS), in_domain_any_case("caregiving_type", CARE_TYPES), _rate_ok()]
     required = ["email", "given_name", "surname", "city", "phone_number", "password", "gender", "caregiving_type",
                 "hourly_rate"]
     return _register(t, requests, required, checks, as_of)
@@ -142,10 +142,7 @@ def patch_caregivers(t: Tables, updates: DataFrame) -> tuple[Tables, DataFrame,
     Returns (new snapshot, per-request outcomes, per-caregiver result rows).
     """
     judged = caregiver_patch_outcomes(t, updates)
-    ok = (judged.where(F.col("outcome") == "ok")
-          .withColumn("gender", canonical_enum("gender", GENDERS))
-          .withColumn("caregiving_type", canonical_enum("caregiving_type", CARE_TYPES))
-          .withColumn("hourly_rate", F.col("hourly_rate").cast("decimal(10,2)")))
+    ok = judged.where(F.col("outcome") == "ok").withColumn("hourly_rate", F.col("hourly_rate").cast("decimal(10,2)"))
     latest = last_non_null(ok, "user_id", USER_FIELDS + CAREGIVER_FIELDS)
     new_users = _patch(t.users, "user_id", latest, USER_FIELDS)
     new_carers = _patch(t.caregivers, "caregiver_user_id", latest.withColumnRenamed("user_id", "caregiver_user_id"),

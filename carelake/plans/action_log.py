@@ -102,7 +102,8 @@ def _fold_component(key, events: pd.DataFrame, holders: pd.DataFrame) -> pd.Data
             elif _given(e.new_hours):
                 hours = e.new_hours
         state[a] = [status, date, time, hours, moved]
-        out.append((e.request_seq, a, outcome, _canon(status) or status, date, time, hours, moved))
+        after = None if outcome == "not_found" else _canon(status) or status
+        out.append((e.request_seq, a, outcome, after, date, time, hours, moved))
     return pd.DataFrame(out, columns=["request_seq", "appointment_id", "outcome", "status_after", "date_after",
                                       "time_after", "hours_after", "moved"])
 

@@ -145,10 +145,12 @@ def request_violations(profile_updates: DataFrame) -> DataFrame:
 # Presence and size audits --------------------------------------------------
 
 def _readable(spark: SparkSession, path: str, name: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path(path, name))
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether rows of the table can be read; a missing and a damaged table both count as absent."""
+    try:
+        read_table(spark, path, name).limit(1).collect()
+    except PySparkException:
+        return False
+    return True
 
 
 def table_presence(spark: SparkSession, path: str, required: tuple[str, ...] = ENTITY_TABLES) -> DataFrame:

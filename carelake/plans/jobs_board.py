@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.text import canonical_enum, in_domain_ci, in_domain_exact
+from carelake.functions.text import canonical_enum, in_domain_any_case, in_domain_exact
 from carelake.operators.batch import exists_in, first_failure, first_per_key, last_non_null
 from carelake.operators.cascade import cascade_delete
 from carelake.operators.ids import assign_ids, high_water_mark
@@ -50,8 +50,8 @@ def import_jobs(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
     """
     reqs = exists_in(requests.dropDuplicates(["request_seq"]), t.members, "member_user_id", "member_user_id", "_m")
     broken = (~F.col("_m")
-              | ~F.coalesce(in_domain_ci("required_caregiving_type", CARE_TYPES), F.lit(False))
-              | ~F.coalesce(in_domain_ci("frequency", FREQUENCIES), F.lit(True))
+              | ~F.coalesce(in_domain_any_case("required_caregiving_type", CARE_TYPES), F.lit(False))
+              | ~F.coalesce(in_domain_any_case("frequency", FREQUENCIES), F.lit(True))
               | F.coalesce((F.col("dependent_age") < 0) | (F.col("dependent_age") > 200), F.lit(False))
               | F.coalesce(F.col("preferred_time_start") >= F.col("preferred_time_end"), F.lit(False)))
     judged = reqs.withColumn("outcome", first_failure([("constraint_violation", broken)]))

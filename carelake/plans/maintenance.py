@@ -131,9 +131,9 @@ def maintenance_and_reports(spark: SparkSession, t: Tables, run_dir: str, phone_
     Every changed snapshot is written under ``run_dir`` before the next step
     reads it, and every report's rows are kept under ``run_dir/reports``. A
     step that fails leaves its input unchanged and the rest still run.
-    Returns one row per step or report: step, kind, row_count.
+    Returns one row per step or report: step, kind, row_count (NULL if it failed).
     """
-    results: list[tuple[str, str, int]] = []
+    results: list[tuple[str, str, int | None]] = []
 
     def step(name, fn, changed_tables):
         nonlocal t
@@ -143,7 +143,7 @@ def maintenance_and_reports(spark: SparkSession, t: Tables, run_dir: str, phone_
             results.append((name, "change", touched))
         except Exception:
             log.exception("maintenance step %s failed; its input is kept", name)
-            results.append((name, "change", 0))
+            results.append((name, "change", None))
 
     def phone_step(cur: Tables):
         g, s = phone_name or (None, None)
@@ -174,8 +174,11 @@ def maintenance_and_reports(spark: SparkSession, t: Tables, run_dir: str, phone_
     step("delete_users_by_street", street_step, None)
     for name, report in REPORTS:
         kwargs = {"status": status} if "status" in report.__code__.co_varnames else {}
-        rows = write_table(report(t, **kwargs), f"{run_dir}/reports", name)
-        results.append((name, "report", _count(rows)))
+        try:
+            results.append((name, "report", _count(write_table(report(t, **kwargs), f"{run_dir}/reports", name))))
+        except Exception:
+            log.exception("report %s failed; the others still run", name)
+            results.append((name, "report", None))
     return spark.createDataFrame(results, "step string, kind string, row_count bigint")
 
 

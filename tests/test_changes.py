@@ -103,7 +103,7 @@ def test_patches_take_last_non_null_value(spark):
                                                                       4: "not_found"}
     row = result.collect()[0]
     assert (row.city, row.gender, row.hourly_rate, row.phone_number, row.updated) == \
-        ("Molde", "Male", Decimal("12.50"), "12345678901", 2)
+        ("Molde", " male ", Decimal("12.50"), "12345678901", 2)
     member_ups = spark.createDataFrame([
         (5, 1, "member", None, None, None, None, None, None, None, None, "quiet", None),
         (6, 2, "member", None, None, "Pisa", None, None, None, None, None, None, "twins"),
