@@ -87,7 +87,7 @@ def _written(df: DataFrame, job: str) -> DataFrame:
 
 
 def small(plan: DataFrame) -> DataFrame:
-    """A table with one row per source: broadcast after counting its rows, joined by key if there are many."""
+    """A table with one row per source or language: broadcast after counting its rows, joined by key if there are many."""
     return F.broadcast(plan) if plan.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES else plan
 
 
