@@ -15,6 +15,7 @@ written as the smallest 64-bit number; rows with equal ids are ordered by text h
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,15 +33,16 @@ from carelake.tables import read_table
 
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 NO_ID = -(1 << 63)
-CACHE_PIECES = 1_000_000  # of each Python worker; more pieces only cost time
+CACHE_PIECES = 1_000_000  # known to a Python worker at a time, some 400 bytes each; fewer only cost time
+IDLE_SECONDS = 3          # after which a worker forgets them, as later jobs may need its memory
 
 
 class PieceEncoder:
-    """Encodes texts with the tokenizers library, each piece between single spaces once.
+    """Encodes texts with the tokenizers library, each different word once.
 
-    A byte-level pre-tokenizer always cuts before a single space between two other characters, so the
-    ids of a text are those of its pieces, put together. Texts with other white space beside a space go
-    to the library whole.
+    A byte-level pre-tokenizer always cuts before a single space or line end between two other
+    characters, and between a letter and a comma or full stop. So the ids of a text are those of the
+    parts between such cuts, put together. Texts with more white space in one place go to the library whole.
     """
 
     def __init__(self, path: str):
@@ -48,27 +50,55 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.pieces: dict[str, bytes | None] = {}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes | None] = {}  # between spaces, with the space before; None: not to be cut
+        self.uses = 0
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.pieces) > CACHE_PIECES:
+    @staticmethod
+    def _cut(piece: str) -> list[str] | None:
+        """Words, marks and line ends of a piece; None if it has white space at an end or twice in a row."""
+        words = []
+        for k, line in enumerate(piece.split("\n")):
+            if not line or line[0].isspace() or line[-1].isspace():
+                return None
+            words += ["\n"] * (k > 0)
+            start = line if k else f" {line}"
+            words += [start[:-1], line[-1]] if line[-1] in ".," and line[-2:-1].isalpha() else [start]
+        return words
+
+    def _learn(self, new: set[str]) -> None:
+        cut = {p: self._cut(p) for p in new}
+        words = list({w for c in cut.values() if c for w in c} - self.words.keys())
+        self.words.update(zip(words, self._whole(words)))
+        for p, c in cut.items():
+            self.pieces[p] = b"".join([self.words[w] for w in c]) if c else None
+
+    def forget(self, uses: int | None = None) -> None:
+        """Empty the cache, unless a task began since ``uses`` was read."""
+        if uses in (None, self.uses):
             self.pieces.clear()
+            self.words.clear()
+
+    def forget_when_idle(self) -> None:
+        timer = threading.Timer(IDLE_SECONDS, self.forget, [self.uses])
+        timer.daemon = True
+        timer.start()
+
+    def encode(self, texts: list[str], cache_pieces: int = CACHE_PIECES) -> Iterator[bytes]:
+        if len(self.pieces) > cache_pieces:
+            self.forget()
         cut = [t.split(" ") for t in texts]
-        new = list(set().union(*cut) - self.pieces.keys())
-        self.pieces.update(zip(new, self._whole([f" {p}" for p in new])))
-        for p in new:
-            if not p or p[0].isspace() or p[-1].isspace():
-                self.pieces[p] = None
+        self._learn(set().union(*cut) - self.pieces.keys())
         starts = self._whole([c[0] for c in cut])
         for text, parts, start in zip(texts, cut, starts):
-            rest = [self.pieces[p] for p in parts[1:]]
-            if None in rest or (rest and self.pieces[parts[0]] is None):
+            ids = [self.pieces[p] for p in parts]
+            if len(parts) > 1 and None in ids:
                 yield self._whole([text])[0]
             else:
-                yield start + b"".join(rest)
+                yield start + b"".join(ids[1:])
 
 
 @lru_cache(maxsize=1)
@@ -76,7 +106,8 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID,
+                      cache_pieces: int = CACHE_PIECES) -> DataFrame:
     """Write (doc_id, text) as token files below ``folder``; returns and stores the part list with global starts.
 
     ``folder`` must be one that all executors share. ``tokenizer``: a tokenizer file that every executor has.
@@ -85,6 +116,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     def write(batches):
         encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
+        encoder.uses += 1
         end = np.array([end_id], encoder.dtype).tobytes()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
@@ -94,10 +126,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             for batch in batches:
                 for at in range(0, batch.num_rows, 256):
                     texts = [t or "" for t in batch.column(1).slice(at, 256).to_pylist()]
-                    encoded = [e + end for e in encoder.encode(texts)]
+                    encoded = [e + end for e in encoder.encode(texts, cache_pieces)]
                     out.write(b"".join(encoded))
                     sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)) // encoder.dtype.itemsize)
                 ids.append(batch.column(0).fill_null(NO_ID).to_numpy())
+        encoder.forget_when_idle()
         offsets = np.cumsum(np.concatenate(sizes))
         for suffix, values in (("offsets", offsets), ("docs", np.concatenate(ids) if ids else offsets[:0])):
             with store.open_output_stream(f"{root}/{name}.{suffix}") as out:
@@ -138,13 +171,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return parts.repartition(max(1, parts.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def tokenize_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def tokenize_documents(docs: DataFrame, tokenizer: str | None = None, cache_pieces: int = CACHE_PIECES) -> DataFrame:
     """Write the documents as token files in a new shared folder and list what the files hold.
 
     ``tokenizer`` defaults to the byte-level file in the folder that TOKENIZER_DIR names.
     """
     folder = new_run_dir(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), cache_pieces=cache_pieces)
     return read_token_files(docs.sparkSession, folder)
 
 

@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Position, length and checksum of each document in the token files."""
-    return token_files.tokenize_documents(docs)
+    return token_files.tokenize_documents(docs, cache_pieces=400_000)  # the workers still hold memory from earlier stages
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
