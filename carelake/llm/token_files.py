@@ -33,16 +33,16 @@ from carelake.tables import read_table
 
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 NO_ID = -(1 << 63)
-CACHE_PIECES = 1_000_000  # known to a Python worker at a time, some 400 bytes each; fewer only cost time
+CACHE_PIECES = 1_000_000  # known to a Python worker at a time, some 250 bytes each; fewer only cost time
 IDLE_SECONDS = 3          # after which a worker forgets them, as later jobs may need its memory
 
 
 class PieceEncoder:
-    """Encodes texts with the tokenizers library, each different word once.
+    """Encodes texts with the tokenizers library, each different piece between single spaces once.
 
-    A byte-level pre-tokenizer always cuts before a single space or line end between two other
-    characters, and between a letter and a comma or full stop. So the ids of a text are those of the
-    parts between such cuts, put together. Texts with more white space in one place go to the library whole.
+    A byte-level pre-tokenizer always cuts before a single space between two other characters, so the
+    ids of a text are those of its pieces, put together. Texts with other white space beside a space go
+    to the library whole.
     """
 
     def __init__(self, path: str):
@@ -50,37 +50,22 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes | None] = {}  # between spaces, with the space before; None: not to be cut
         self.uses = 0
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @staticmethod
-    def _cut(piece: str) -> list[str] | None:
-        """Words, marks and line ends of a piece; None if it has white space at an end or twice in a row."""
-        words = []
-        for k, line in enumerate(piece.split("\n")):
-            if not line or line[0].isspace() or line[-1].isspace():
-                return None
-            words += ["\n"] * (k > 0)
-            start = line if k else f" {line}"
-            words += [start[:-1], line[-1]] if line[-1] in ".," and line[-2:-1].isalpha() else [start]
-        return words
-
-    def _learn(self, new: set[str]) -> None:
-        cut = {p: self._cut(p) for p in new}
-        words = list({w for c in cut.values() if c for w in c} - self.words.keys())
-        self.words.update(zip(words, self._whole(words)))
-        for p, c in cut.items():
-            self.pieces[p] = b"".join([self.words[w] for w in c]) if c else None
+    def _learn(self, new: list[str]) -> None:
+        self.pieces.update(zip(new, self._whole([f" {p}" for p in new])))
+        for p in new:
+            if not p or p[0].isspace() or p[-1].isspace():
+                self.pieces[p] = None
 
     def forget(self, uses: int | None = None) -> None:
         """Empty the cache, unless a task began since ``uses`` was read."""
         if uses in (None, self.uses):
             self.pieces.clear()
-            self.words.clear()
 
     def forget_when_idle(self) -> None:
         timer = threading.Timer(IDLE_SECONDS, self.forget, [self.uses])
@@ -91,7 +76,7 @@ class PieceEncoder:
         if len(self.pieces) > cache_pieces:
             self.forget()
         cut = [t.split(" ") for t in texts]
-        self._learn(set().union(*cut) - self.pieces.keys())
+        self._learn(list(set().union(*cut) - self.pieces.keys()))
         starts = self._whole([c[0] for c in cut])
         for text, parts, start in zip(texts, cut, starts):
             ids = [self.pieces[p] for p in parts]
