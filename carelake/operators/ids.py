@@ -1,20 +1,13 @@
 """Dense, ordered id assignment without a single-partition window.
 
 A global ``row_number()`` over an unpartitioned window pulls every row into
-one task. Instead the order column's range is cut into ``buckets``
-equal-width buckets (its minimum and maximum are scalar subqueries), each
-row is ranked inside its bucket with a window partitioned by bucket, and a
-prefix sum over the per-bucket counts — one row per bucket, so its size is
-bounded by the bucket count and safe to broadcast — turns bucket ranks into
-global ranks. Every step is a deterministic function of the data, so a
-recomputed partition after a lost executor yields the same ids.
-
-The input is checkpointed first: the bounds, the bucket ranks and the
-bucket counts then read the same written rows instead of re-running the
-plan that produced them three times.
-
-Sequence numbers are close to dense, so equal-width buckets hold similar
-numbers of rows; a gap in the numbers only makes some buckets smaller.
+one task. Instead the rows are range-partitioned on the order columns, which
+samples them, so partitions hold similar numbers of rows whatever the gaps
+between values. Each row's position in its partition plus the number of rows
+in the partitions before it is its global rank. The numbered rows are
+checkpointed before they are counted, so a partition recomputed after a lost
+executor cannot change ids. Only the counts are broadcast: one row per
+partition.
 """
 
 from __future__ import annotations
@@ -22,26 +15,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.session import shared_root
+from carelake.operators.batch import settle
 
+# monotonically_increasing_id() keeps the position in a partition in its lower 33 bits.
+POSITION_BITS = (1 << 33) - 1
 
-def dense_rank_by(df: DataFrame, order_col: str, rank_col: str = "_rank", buckets: int | None = None) -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... following ``order_col`` (which must be unique and not NULL)."""
-    n = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    shared_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    bounds = df.select(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    width = (hi - lo + F.lit(1)).cast("double") / F.lit(n)
-    bucket = F.least(F.floor((F.col(order_col) - lo).cast("double") / width), F.lit(n - 1)).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_local", "_offset"))
+
+def dense_rank_by(df: DataFrame, *order: str | Column, rank_col: str = "_rank") -> DataFrame:
+    """Add ``rank_col`` = 1, 2, ... following ``order`` (together unique)."""
+    placed = settle(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_part", F.spark_partition_id())
+                    .withColumn("_position", F.monotonically_increasing_id().bitwiseAND(F.lit(POSITION_BITS))))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(rank_col, (F.col("_offset") + F.col("_position") + 1).cast("bigint"))
+            .drop("_part", "_position", "_offset"))
 
 
 def high_water_mark(table: DataFrame, key: str) -> Column:
@@ -51,5 +41,5 @@ def high_water_mark(table: DataFrame, key: str) -> Column:
 
 def assign_ids(df: DataFrame, order_col: str, id_col: str, start_after: Column) -> DataFrame:
     """Give rows ids ``start_after + 1, + 2, ...`` increasing with ``order_col``."""
-    ranked = dense_rank_by(df, order_col, "_rank")
+    ranked = dense_rank_by(df, order_col)
     return ranked.withColumn(id_col, (start_after + F.col("_rank")).cast("bigint")).drop("_rank")

@@ -56,7 +56,7 @@ def _register(t: Tables, requests: DataFrame, required: list[str], role_checks:
     """Decide registration requests and number the accepted ones.
 
     Guards: invalid_phone, then constraint_violation (a missing required
-    field, a role rule, or an email taken, ignoring case, by an existing user
+    field, an email without an @ and a later dot, a role rule, or an email taken, ignoring case, by an existing user
     or an earlier accepted request). Returns requests with ``outcome`` and
     ``user_id`` (NULL unless ok).
     """
@@ -68,7 +68,7 @@ def _register(t: Tables, requests: DataFrame, required: list[str], role_checks:
     for c in required:
         missing = missing | F.col(c).isNull()
     broken = missing | F.col("_taken")
-    for check in role_checks:
+    for check in [F.col("email").like("%@%.%"), *role_checks]:
         broken = broken | ~F.coalesce(check, F.lit(False))
     judged = settle(reqs.withColumn("_pre", first_failure([
         ("invalid_phone", ~F.coalesce(phone_ok("phone_number"), F.lit(False))),
@@ -124,6 +124,11 @@ def commit_registrations(spark: SparkSession, path: str, requests: DataFrame, ro
     return saved.select("request_seq", "outcome", F.col("user_id").alias("row_id"))
 
 
+def run_register_caregivers(spark: SparkSession, path: str) -> DataFrame:
+    requests = read_table(spark, path, "sign_up_requests").where(F.col("role") == "caregiver")
+    return commit_registrations(spark, path, requests, "caregiver")
+
+
 # Patches and overwrites --------------------------------------------------------
 
 def caregiver_patch_outcomes(t: Tables, updates: DataFrame) -> DataFrame:
@@ -172,17 +177,24 @@ def _overwrite(table: DataFrame, key: str, forms: DataFrame, fields: list[str])
                       .alias(c) if c in fields else F.col(c) for c in table.columns])
 
 
+def _complete_forms(forms: DataFrame) -> DataFrame:
+    """Distinct forms with both names, a city and a valid phone."""
+    return (forms.dropDuplicates(["request_seq"]).dropna(subset=["given_name", "surname", "city"])
+            .where(phone_ok("phone_number")))
+
+
 def overwrite_caregivers(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
     """Replace whole caregiver records; NULL clears the description; no existence check.
 
-    Per user the last valid form wins (invalid: enum outside its domain, rate
-    below 0, phone not 11 digits). The user row is replaced if it exists, the
+    Per user the last valid form wins (invalid: a missing name, city, phone,
+    gender, type or rate, an enum outside its domain, rate below 0, phone not
+    11 digits). The user row is replaced if it exists, the
     caregiver row's gender, type and rate if that exists. A blank or missing
     password keeps the old one; a form without email keeps the old email.
     """
-    valid = forms.dropDuplicates(["request_seq"]).where(
-        F.coalesce(in_domain_ci("gender", GENDERS) & in_domain_ci("caregiving_type", CARE_TYPES)
-                   & (F.col("hourly_rate") >= 0) & phone_ok("phone_number"), F.lit(False)))
+    valid = _complete_forms(forms).where(
+        in_domain_any_case("gender", GENDERS) & in_domain_any_case("caregiving_type", CARE_TYPES)
+        & (F.col("hourly_rate") >= 0))
     valid = (valid.withColumn("gender", canonical_enum("gender", GENDERS))
              .withColumn("caregiving_type", canonical_enum("caregiving_type", CARE_TYPES))
              .withColumn("hourly_rate", F.col("hourly_rate").cast("decimal(10,2)")))
@@ -205,9 +217,11 @@ def overwrite_caregivers(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame
 def overwrite_members(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
     """Replace whole member records; NULL clears house rules and dependent description.
 
-    Per user the last form wins. Member fields are set only where a member row exists.
+    Per user the last valid form wins (invalid: a missing name, city or phone,
+    or a phone that is not 11 digits). Member fields are set only where a
+    member row exists.
     """
-    winners = last_row(forms.dropDuplicates(["request_seq"])
+    winners = last_row(_complete_forms(forms)
                        .select("user_id", "request_seq", *USER_FIELDS, *MEMBER_FIELDS), "user_id")
     users = _overwrite(t.users, "user_id", winners, USER_FIELDS)
     members = _overwrite(t.members, "member_user_id", winners.withColumnRenamed("user_id", "member_user_id"),
@@ -278,7 +292,8 @@ def run_upsert_members(spark: SparkSession, path: str) -> DataFrame:
     return saved
 
 
-def commit_overwrite_caregivers(spark: SparkSession, path: str, forms: DataFrame) -> DataFrame:
+def run_overwrite_caregivers(spark: SparkSession, path: str) -> DataFrame:
+    forms = read_table(spark, path, "profile_forms").where(F.col("role") == "caregiver")
     new, result = overwrite_caregivers(load_tables(spark, path), forms)
     run = new_run_dir(spark, "overwrite_caregivers")
     saved = materialize(result, run, "result")
@@ -286,7 +301,8 @@ def commit_overwrite_caregivers(spark: SparkSession, path: str, forms: DataFrame
     return saved
 
 
-def commit_overwrite_members(spark: SparkSession, path: str, forms: DataFrame) -> DataFrame:
+def run_overwrite_members(spark: SparkSession, path: str) -> DataFrame:
+    forms = read_table(spark, path, "profile_forms").where(F.col("role") == "member")
     new, result = overwrite_members(load_tables(spark, path), forms)
     run = new_run_dir(spark, "overwrite_members")
     saved = materialize(result, run, "result")

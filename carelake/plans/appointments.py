@@ -138,44 +138,51 @@ def live_slots(appointments: DataFrame, wanted: DataFrame | None = None) -> Data
     return live.distinct()
 
 
-def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF,
-                      start_after: Column | None = None) -> DataFrame:
-    """Guarded booking: validate, check parties and slot, then price and number accepted requests.
+def judge_bookings(t: Tables, requests: DataFrame, earliest: Column) -> DataFrame:
+    """Decide booking requests: one row per distinct request with its ``outcome``.
 
     Guards, first failure wins: invalid_input, member_not_found,
-    caregiver_not_found, past_date, slot_conflict. A slot is taken by a live
-    stored appointment (same caregiver, date and time of day) or by the first
-    request for it that passes every other guard. Returns one row per
-    distinct request with ``outcome`` and the new ``appointment_id`` (NULL
-    unless ok), plus the appointment columns of accepted requests.
-    ``start_after`` replaces the computed high-water mark of appointment ids.
+    caregiver_not_found, past_date (a date before ``earliest``),
+    slot_conflict. A slot is taken by a live stored appointment (same
+    caregiver, date and time of day) or by the first request for it that
+    passes every other guard.
     """
     reqs = distinct_requests(requests).withColumn("_time", F.col("appointment_time"))
     reqs = exists_in(reqs, t.members, "member_user_id", "member_user_id", "_member")
     reqs = exists_in(reqs, t.caregivers, "caregiver_user_id", "caregiver_user_id", "_carer")
     taken = live_slots(t.appointments, reqs.select(*SLOT).distinct()).withColumn("_taken", F.lit(True))
     reqs = reqs.join(taken, SLOT, "left")
-    pre = first_failure([
+    judged = settle(reqs.withColumn("outcome", first_failure([
         ("invalid_input", ~F.coalesce(hours_ok("work_hours"), F.lit(False)) | ~F.coalesce(time_ok("_time"),
                                                                                           F.lit(False))),
         ("member_not_found", ~F.col("_member")),
         ("caregiver_not_found", ~F.col("_carer")),
-        ("past_date", F.col("appointment_date") < F.lit(as_of).cast("date")),
+        ("past_date", F.col("appointment_date") < earliest),
         ("slot_conflict", F.coalesce(F.col("_taken"), F.lit(False))),
-    ])
-    judged = settle(reqs.withColumn("_pre", pre))
-    contenders = first_per_key(judged.where(F.col("_pre") == "ok"), SLOT, flag="_first")
-    winners = contenders.where("_first")
-    losers = (contenders.where(~F.col("_first")).withColumn("outcome", F.lit("slot_conflict"))
-              .withColumn("appointment_id", F.lit(None).cast("bigint")))
-    priced = (winners.join(_rates(t.caregivers), "caregiver_user_id")
+    ])))
+    contenders = first_per_key(judged.where(F.col("outcome") == "ok"), SLOT, flag="_first")
+    decided = contenders.withColumn("outcome", F.when(F.col("_first"), "ok").otherwise("slot_conflict"))
+    return (decided.unionByName(judged.where(F.col("outcome") != "ok"), allowMissingColumns=True)
+            .drop("_member", "_carer", "_taken", "_first"))
+
+
+def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF,
+                      start_after: Column | None = None) -> DataFrame:
+    """Guarded booking: validate, check parties and slot, then price and number accepted requests.
+
+    The guards are those of :func:`judge_bookings`, with ``as_of`` as the
+    earliest date. Returns one row per distinct request with ``outcome`` and
+    the new ``appointment_id`` (NULL unless ok), plus the appointment columns
+    of accepted requests. ``start_after`` replaces the computed high-water
+    mark of appointment ids.
+    """
+    judged = judge_bookings(t, requests, F.lit(as_of).cast("date"))
+    priced = (judged.where(F.col("outcome") == "ok").join(_rates(t.caregivers), "caregiver_user_id")
               .withColumn("total_cost", price("_rate", "work_hours")).drop("_rate"))
-    accepted = (number_new_appointments(t, priced, start_after)
-                .withColumn("outcome", F.lit("ok")).withColumn("status", F.lit("pending"))
+    accepted = (number_new_appointments(t, priced, start_after).withColumn("status", F.lit("pending"))
                 .withColumn("created_at", _stamp(as_of)).withColumn("updated_at", _stamp(as_of)))
-    rejected = (judged.where(F.col("_pre") != "ok").withColumn("outcome", F.col("_pre"))
-                .withColumn("appointment_id", F.lit(None).cast("bigint")))
-    return accepted.unionByName(losers, allowMissingColumns=True).unionByName(rejected, allowMissingColumns=True)
+    rejected = judged.where(F.col("outcome") != "ok").withColumn("appointment_id", F.lit(None).cast("bigint"))
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 # Whole-row changes and deletes -------------------------------------------------

@@ -11,7 +11,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("users", "caregivers", "members", "addresses", "jobs", "applications", "appointments",
-          "booking_requests", "appointment_actions", "profile_updates", "application_requests")
+          "booking_requests", "appointment_actions", "profile_updates", "application_requests",
+          "sign_up_requests", "profile_forms")
 
 
 def duck(path: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same, duck
 
 MODULES = ("reports", "views", "lookups", "integrity", "maintenance", "sketches", "accounts", "jobs_board",
-           "applications", "addresses", "appointments")
+           "applications", "addresses", "appointments", "insights", "request_logs")
 
 
 def _pairs():

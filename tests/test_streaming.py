@@ -9,9 +9,12 @@ import time
 import pyarrow.parquet as pq
 
 from carelake.plans import appointments as ap
+from carelake.session import new_run_dir
 from carelake.streaming.actions import action_outcomes, current_status, stream_appointment_actions
-from carelake.streaming.bookings import stream_booking_requests
+from carelake.streaming.bookings import (appointments_after_bookings, run_appointments_after_bookings,
+                                         start_booking_stream, stream_booking_requests)
 from carelake.tables import load_tables, read_table, table_path
+from tests.compare import spark_rows
 
 
 def _stage(src: str, landing, cuts: list[int], repeat_into_last: int) -> list:
@@ -81,3 +84,18 @@ def test_action_stream_restarts_and_equals_replay(spark, sf_tiny, tmp_path):
     outcomes = {r.request_seq: (r.outcome, r.status_after) for r in action_outcomes(spark, out).collect()}
     assert outcomes == {r.request_seq: (r.outcome, r.status_after) for r in per_action.collect()}
     assert current_status(spark, sf_tiny, out).count() == t.appointments.count()
+
+
+def test_table_after_bookings_does_not_depend_on_batches(spark, sf_tiny, tmp_path):
+    """Cut into several files, read one per batch, the requests give the same table as in one batch."""
+    requests = pq.read_table(table_path(sf_tiny, "booking_requests")).sort_by("request_seq")
+    step = len(requests) // 3 + 1
+    for i in range(3):
+        pq.write_table(requests.slice(i * step, step), tmp_path / f"{i}.parquet")
+        os.utime(tmp_path / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    out_dir = new_run_dir(spark, "cut_bookings")
+    start_booking_stream(spark, str(tmp_path), sf_tiny, out_dir, files_per_batch=1).awaitTermination()
+    cut = appointments_after_bookings(spark, sf_tiny, out_dir)
+    whole = run_appointments_after_bookings(spark, sf_tiny)
+    assert spark_rows(cut) == spark_rows(whole)
+    assert whole.count() > read_table(spark, sf_tiny, "appointments").count()
