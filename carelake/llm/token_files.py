@@ -50,6 +50,9 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)  # which ids begin with a space, written \u0120
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.pieces: dict[str, bytes | None] = {}  # between spaces, with the space before; None: not to be cut
         self.uses = 0
 
@@ -57,10 +60,18 @@ class PieceEncoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
-        self.pieces.update(zip(new, self._whole([f" {p}" for p in new])))
-        for p in new:
-            if not p or p[0].isspace() or p[-1].isspace():
-                self.pieces[p] = None
+        """Encode new pieces as one text, and cut its ids where tokens begin with a space."""
+        whole = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
+        self.pieces.update(dict.fromkeys(set(new).difference(whole)))
+        for at in range(0, len(whole), 1000):
+            some = whole[at:at + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids)
+            starts = np.flatnonzero(self.after_space[ids])
+            if len(starts) == len(some):
+                data, edges = ids.astype(self.dtype).tobytes(), [*(starts * self.dtype.itemsize).tolist(), None]
+                self.pieces.update((p, data[i:j]) for p, i, j in zip(some, edges, edges[1:]))
+            else:  # a token of its own, such as an end mark, took a space with it
+                self.pieces.update(zip(some, self._whole([f" {p}" for p in some])))
 
     def forget(self, uses: int | None = None) -> None:
         """Empty the cache, unless a task began since ``uses`` was read."""
