@@ -63,6 +63,22 @@ def test_ngram_model_is_a_distribution_and_rejects_strange_text(spark):
     assert not kept.pop(900) and all(kept.values())
 
 
+def test_copies_do_not_push_other_texts_out(spark):
+    """Made-up texts in two languages; nearly all rows of one are exact and near copies of a single text."""
+    rng = random.Random(6)
+    words = {lang: ["".join(rng.choice(letters) for _ in range(rng.randrange(2, 9))) for _ in range(400)]
+             for lang, letters in (("xa", "aeioulnrst"), ("xb", "aeoubdgkmpvz"))}
+    plain = [(lang, " ".join(rng.choices(words[lang], k=rng.randrange(60, 200)))) for lang in words for _ in range(150)]
+    copied = " ".join(["zebu kudu gnu", *rng.choices(words["xb"][:30], k=120)]).split()
+    near = [("xb", " ".join(copied[:k % 100] + [f"edit{k}"] + copied[k % 100 + 1:])) for k in range(600)]
+    data = [(k, text, lang) for k, (lang, text) in enumerate(plain + near + [("xb", " ".join(copied))] * 1500)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, lang string").repartition(8)
+    assert sorted(r[0] for r in perplexity.distinct_texts(docs).collect()) == sorted({text for _, text, _ in data})
+    judged = {r["doc_id"]: r for r in perplexity.judge_documents(docs).collect()}
+    assert all(judged[k]["kept"] or judged[k]["base_failed"] for k in range(len(plain)))
+    assert sum(judged[k]["kept"] for k in range(len(plain))) > 0.9 * len(plain)
+
+
 def test_simhash_components_equal_brute_force(docs, rows):
     got = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in simhash.cluster_documents(docs).collect()}
     prints = {k: int(f, 16) for k, (f, _) in got.items()}
