@@ -5,8 +5,8 @@ every URL it matches must hold. Spark counts how many URLs hold each of these
 tokens, and a rule is filed under its rarest one. A URL then fetches rules by
 its own tokens, and only those run their regular expression.
 
-Rules match ``host/path`` without scheme, query or fragment. Site rules come
-first, the longest winning; where none matches, pattern rules may block, and
+Rules match ``host/path`` without scheme, query or fragment; pattern rules
+ignore the case of ASCII letters, site rules only that of the host. Site rules come first, the longest winning; where none matches, pattern rules may block, and
 all else is allowed. A null URL and one without ``://`` have an empty host and path.
 """
 
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from carelake.tables import read_table
 
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LOWER = str.maketrans(CAPITALS, SMALL)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -51,12 +54,12 @@ def host_and_path(url: str = "url") -> tuple:
     """Columns: lower-case host and path, both empty if there is no ``://``."""
     rest = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?://([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?://([^/?#]*)([^?#]*)", 2)
-    return F.translate(rest, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
+    return F.translate(rest, CAPITALS, SMALL), path
 
 
 def token_counts(places: DataFrame, tokens: list[str]) -> dict[str, int]:
     """How many rows of (host, path) hold each of the rules' tokens."""
-    own = F.array_distinct(F.split(F.lower(F.concat("host", "path")), "[^a-z0-9]+"))
+    own = F.array_distinct(F.split(F.translate(F.concat("host", "path"), CAPITALS, SMALL), "[^a-z0-9]+"))
     found = places.select(F.explode(own).alias("token")).where(F.col("token").isin(tokens)).groupBy("token").count()
     return dict(map(tuple, found.collect())) if tokens else {}
 
@@ -74,8 +77,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     def decide(host: str, path: str) -> dict:
         place = host + path
-        fetched = [r for t in {*re.split("[^a-z0-9]+", place.lower()), ""} for r in shared.value.get(t, ())]
-        fits = [r for r in fetched if (compiled.get(r.pattern) or compiled.setdefault(r.pattern, re.compile(r.pattern, re.S))).match(place)]
+        lower = place.translate(LOWER)
+        fetched = [r for t in {*re.split("[^a-z0-9]+", lower), ""} for r in shared.value.get(t, ())]
+        fits = [r for r in fetched if (compiled.get(r.pattern) or compiled.setdefault(r.pattern, re.compile(r.pattern, re.S))).match(place if r.site else lower)]
         if sites := [r for r in fits if r.site]:
             best = max(sites, key=lambda r: (len(r.name), r.name))
             return {"rule": best.name, "verdict": best.verdict, "pattern": None}

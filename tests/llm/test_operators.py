@@ -165,6 +165,13 @@ def test_licences_by_phrase_and_by_template(spark):
     assert (got[1]["first_word"], got[1]["n_base"], got[1]["score"], got[4]["n_words"]) == (4, 1, 1.0, 0)
 
 
+def test_pattern_rules_ignore_case_and_site_rules_keep_paths(spark):
+    urls = ["http://x.example.org/Casino/", "http://x.org/a/WP-Login.php", "http://a.example.com/EN/1", "http://x.org/CGI-bin/a"]
+    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_rules.SITE_RULES + url_rules.PATTERN_RULES)
+    assert [(r["rule"], r["pattern"], r["path"]) for r in got.orderBy("page_id").collect()] == [
+        (None, "gambling", "/Casino/"), (None, "login page", "/a/WP-Login.php"), ("com/", None, "/EN/1"), (None, "script folder", "/CGI-bin/a")]
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1", "https://a.example.com/en/", "http://x.com/", "http://x.com", "http://x.net/es/2?q", None, "no url",
             "http://casino.example.org/", "http://notexample.com/en/", "http://x.org/cgi-bin/a"]
