@@ -1,11 +1,11 @@
 """Licence scans with a positional index of rare words.
 
 The words of all licence templates form a small vocabulary, and Spark counts
-how many files hold each of them. A file is looked up by the licence words in
-it that are rarest in the corpus: each of their places votes for the template
-and the position at which the template would have to begin. Where enough of a
-template's rare words agree on one position, its mandatory phrases must stand
-there too. Fixed phrases name a licence wherever they stand.
+how many files hold each of them. Each template whose mandatory phrases stand in a
+file is looked up by those of its own words in the file that are rarest in the
+corpus: each of their places votes for the position at which the template would
+have to begin. Where enough of them agree on one position, the mandatory phrases
+must stand there too. Fixed phrases name a licence wherever they stand.
 
 Null texts count as empty. Words are ASCII letters and digits in lower case and all other
 characters beyond ASCII.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from carelake.llm import texts
 from carelake.tables import read_table
 
-RAREST_WORDS = 12      # of a file, looked up in the index
+RAREST_WORDS = 12      # of each template, looked up in a file
 AGREEING_SHARE = 0.6   # of the weight of a template's words looked up
 DRIFT = 3              # words that a copy may have more or fewer before a place
 
@@ -79,7 +79,7 @@ def _file_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 class LicenseIndex:
-    """Template words with their weights, and for each word the templates and positions it stands at."""
+    """Template words with their weights, and for each template the positions its words stand at."""
 
     def __init__(self, templates: list[Template], phrases: dict[str, str]):
         self.templates, self.labels = templates, sorted(set(phrases.values()))
@@ -90,12 +90,11 @@ class LicenseIndex:
         ids = {by_hash[int(h)]: k for k, h in enumerate(self.hashes)}
         self.phrases = [([ids[w] for w in p.split()], label) for p, label in phrases.items()]
         self.required = [[[ids[w] for w in p.split()] for p in t.phrases] for t in templates]
-        self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for t, words in enumerate(self.words):
+        self.postings: list[dict[int, list[int]]] = [defaultdict(list) for _ in templates]
+        for postings, words in zip(self.postings, self.words):
             for at, w in enumerate(words):
-                self.postings[ids[w]].append((t, at))
+                postings[ids[w]].append(at)
         self.weight = np.ones(len(self.hashes))
-        self.vocabulary = [{ids[w] for w in words} for words in self.words]
 
     def weigh(self, n_files: int, holding: dict[int, int]) -> None:
         self.weight = np.array([np.log((1 + n_files) / (1 + holding.get(k, 0))) + 0.01 for k in range(len(self.hashes))])
@@ -113,25 +112,31 @@ class LicenseIndex:
 
     def match(self, places: np.ndarray, words: np.ndarray) -> dict[str, float]:
         """Labels of the templates that a file's template words agree on, with the agreeing share of their weight."""
-        here = dict(zip(places.tolist(), words.tolist()))
-        present = np.unique(words)
-        rarest = set(present[np.argsort(-self.weight[present], kind="stable")[:RAREST_WORDS]].tolist())
-        votes: dict[int, dict[int, set[tuple[int, int]]]] = defaultdict(lambda: defaultdict(set))
-        for place, word in here.items():
-            if word in rarest:
-                for template, at in self.postings[word]:
-                    votes[template][place - at].add((word, at))
+        here: dict[int, list[int]] = defaultdict(list)
+        for place, word in zip(places.tolist(), words.tolist()):
+            here[word].append(place)
+        at_place = dict(zip(places.tolist(), words.tolist()))
         found: dict[str, float] = {}
-        for template, starts in votes.items():
-            looked_up = self.vocabulary[template] & rarest
-            whole = sum(self.weight[w] for w in sorted(self.vocabulary[template], key=lambda w: -self.weight[w])[:max(len(looked_up), 3)])
+        for template, postings in enumerate(self.postings):
+            phrases = [[p for p in here.get(phrase[0], ()) if all(at_place.get(p + k) == w for k, w in enumerate(phrase))]
+                       for phrase in self.required[template]]
+            if not all(phrases):
+                continue
+            own = sorted(postings, key=lambda w: -self.weight[w])
+            looked_up = [w for w in own if w in here][:RAREST_WORDS]
+            whole = sum(self.weight[w] for w in own[:max(len(looked_up), 3)])
+            starts: dict[int, set[int]] = defaultdict(set)
+            for word in looked_up:
+                for place in here[word]:
+                    for at in postings[word]:
+                        starts[place - at].add(word)
+            label = self.templates[template].label
             for start in starts:
-                near = {w for d in range(-DRIFT, DRIFT + 1) for w, _ in starts.get(start + d, ())}
+                near = {w for d in range(-DRIFT, DRIFT + 1) for w in starts.get(start + d, ())}
                 share = sum(self.weight[w] for w in near) / whole
-                if share >= AGREEING_SHARE and share > found.get(self.templates[template].label, 0) and all(
-                        any(all(here.get(p + k) == w for k, w in enumerate(phrase)) for p in range(start - DRIFT, start + len(self.words[template]) + DRIFT))
-                        for phrase in self.required[template]):
-                    found[self.templates[template].label] = min(1.0, float(share))
+                if share >= AGREEING_SHARE and share > found.get(label, 0) and all(
+                        any(start - DRIFT <= p < start + len(self.words[template]) + DRIFT for p in phrase) for phrase in phrases):
+                    found[label] = min(1.0, float(share))
         return found
 
 

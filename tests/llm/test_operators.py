@@ -165,6 +165,17 @@ def test_licences_by_phrase_and_by_template(spark):
     assert (got[1]["first_word"], got[1]["n_base"], got[1]["score"], got[4]["n_words"]) == (4, 1, 1.0, 0)
 
 
+def test_a_file_with_every_licence_gets_every_label(spark):
+    """Made-up files: one holds all notices, others make the words of some licences common."""
+    notices = "\n\n".join(t.text for t in licenses.TEMPLATES)
+    mit = next(t.text for t in licenses.TEMPLATES if t.text.startswith("Permission is hereby granted"))
+    third_party = "\n\n".join([mit, *(t.text for t in licenses.TEMPLATES if t.label in ("bsd", "mpl", "agpl"))])
+    data = [(1, notices), (2, third_party)] + [(k, mit) for k in range(10, 40)]
+    got = {r["doc_id"]: r["labels"].split(",") for r in licenses.scan_licenses(spark.createDataFrame(data, "doc_id long, text string")).collect()}
+    assert set(got[1]) == {t.label for t in licenses.TEMPLATES} | set(licenses.BASE_PHRASES.values())
+    assert set(got[2]) == {"mit", "bsd", "mpl", "agpl"} and got[10] == ["mit"]
+
+
 def test_pattern_rules_ignore_case_and_site_rules_keep_paths(spark):
     urls = ["http://x.example.org/Casino/", "http://x.org/a/WP-Login.php", "http://a.example.com/EN/1", "http://x.org/CGI-bin/a"]
     got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_rules.SITE_RULES + url_rules.PATTERN_RULES)
