@@ -243,6 +243,14 @@ def _one_per_key(df: DataFrame, key: str) -> DataFrame:
     return single.unionByName(smallest)
 
 
+def _repeats(table: str, df: DataFrame) -> DataFrame:
+    """One 'duplicate' entry for every row beyond the one that survives of its key."""
+    key = F.col(PRIMARY_KEYS[table]).cast("bigint").alias("row_key")
+    return (df.groupBy(key).count().where(F.col("count") > 1)
+            .select(F.lit(table).alias("table_name"), "row_key",
+                    F.explode(F.array_repeat(F.lit("duplicate"), (F.col("count") - 1).cast("int"))).alias("rule")))
+
+
 def _lost(table: str, before: DataFrame, after: DataFrame, rule: str) -> DataFrame:
     key = PRIMARY_KEYS[table]
     return (before.select(F.col(key).cast("bigint").alias("row_key"))
@@ -253,7 +261,8 @@ def _lost(table: str, before: DataFrame, after: DataFrame, rule: str) -> DataFra
 def clean_tables(raw: Tables, persist=None) -> tuple[Tables, DataFrame]:
     """Validated tables and the quarantine of rejected rows.
 
-    Single-row rules go first; then, among passing rows, the lowest id wins per
+    The quarantine has an entry for every rejected row and rule it breaks, also
+    where several rows share a key. Single-row rules go first; then, among passing rows, the lowest id wins per
     repeated key, email (any case) or application pair; then rows whose parent
     is missing or rejected are rejected, parents before children. ``persist``
     (name, DataFrame) -> DataFrame may write each clean table as soon as it is
@@ -265,12 +274,14 @@ def clean_tables(raw: Tables, persist=None) -> tuple[Tables, DataFrame]:
         key = PRIMARY_KEYS[table]
         good, bad = validate_table(raw.get(table), table)
         rejected.append(bad)
-        unique = _one_per_key(good, key)
+        unique = by_key = _one_per_key(good, key)
+        rejected.append(_repeats(table, good))
         if table == "users":
             unique = _first_per(unique, [F.lower("email")], key)
         if table == "applications":
             unique = _first_per(unique, [F.col("caregiver_user_id"), F.col("job_id")], key)
-        rejected.append(_lost(table, good, unique, "duplicate"))
+        if unique is not by_key:
+            rejected.append(_lost(table, by_key, unique, "duplicate"))
         kept = unique
         for child, column, parent, parent_key in FOREIGN_KEYS:
             if child == table:
@@ -280,7 +291,7 @@ def clean_tables(raw: Tables, persist=None) -> tuple[Tables, DataFrame]:
                 kept = linked
         loaded = _canonical(_with_defaults(kept, table), table)
         clean[table] = persist(table, loaded) if persist else loaded
-    return Tables(**clean), _union(rejected).distinct()
+    return Tables(**clean), _union(rejected)
 
 
 def load_tables_validated(spark: SparkSession, raw_path: str, target: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from carelake.plans.integrity import integrity_audit, load_tables_validated, loaded_tables
+from carelake.plans.integrity import clean_tables, integrity_audit, load_tables_validated, loaded_tables
+from carelake.schema import ENTITY_TABLES, SCHEMAS
 from carelake.sources.snapshots import complete_attempts
+from carelake.tables import Tables
 
 
 def test_loaded_tables_pass_every_audit_and_rerun_reuses_them(spark, odd_dir, tmp_path):
@@ -22,3 +24,17 @@ def test_loaded_tables_pass_every_audit_and_rerun_reuses_them(spark, odd_dir, tm
     assert {n: complete_attempts(spark, f"{target}/{n}") for n in first} == attempts
     quarantine = spark.read.parquet(complete_attempts(spark, f"{target}/quarantine")[0])
     assert set(quarantine.columns) == {"table_name", "row_key", "rule"}
+
+
+def test_every_row_of_a_repeated_key_but_one_is_quarantined(spark):
+    # Made-up users: id 1 three times (two rows alike), and id 3 with the email of id 2 in other case.
+    def user(k, email, city="Oslo"):
+        return (k, email, "Ann", "Lee", city, "12345678901", None, "t", None, None)
+
+    rows = [user(1, "a@x.io"), user(1, "a@x.io"), user(1, "a@x.io", "Rome"), user(2, "b@x.io"), user(3, "B@x.io")]
+    tables = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ENTITY_TABLES}
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["users"].fields)
+    clean, rejected = clean_tables(Tables(**tables | {"users": spark.createDataFrame(rows, columns)}))
+    assert sorted(r.user_id for r in clean.users.collect()) == [1, 2]
+    assert sorted(map(tuple, rejected.collect())) == [("users", 1, "duplicate"), ("users", 1, "duplicate"),
+                                                      ("users", 3, "duplicate")]
