@@ -97,6 +97,25 @@ def register_members(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> Dat
     return _register(t, requests, required, [], as_of)
 
 
+def register_users(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Decide caregiver and member registrations of one log together, so an email goes to the first of either role."""
+    carer = F.col("role") == "caregiver"
+    checks = [F.col("role").isin("caregiver", "member")]
+    checks += [~carer | check for check in (in_domain_any_case("gender", GENDERS),
+                                            in_domain_any_case("caregiving_type", CARE_TYPES), _rate_ok())]
+    required = ["email", "given_name", "surname", "city", "phone_number", "password"]
+    return _register(t, requests, required, checks, as_of)
+
+
+def add_registered(t: Tables, decisions: DataFrame) -> Tables:
+    """The snapshot with the user and role rows of the accepted requests of :func:`register_users`."""
+    carers, caregivers = new_caregiver_rows(decisions.where(F.col("role") == "caregiver"))
+    seekers, members = new_member_rows(decisions.where(F.col("role") == "member"))
+    return t.with_tables(users=rows_for("users", t.users).unionByName(carers).unionByName(seekers),
+                         caregivers=rows_for("caregivers", t.caregivers).unionByName(caregivers),
+                         members=rows_for("members", t.members).unionByName(members))
+
+
 def new_caregiver_rows(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = accepted.where(F.col("outcome") == "ok")
     users = rows_for("users", ok)

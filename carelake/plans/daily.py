@@ -1,6 +1,6 @@
 """One day's change batch: every request log applied in a fixed order, then an audit.
 
-Order: profile patches (caregiver patches, then member upserts), application
+Order: registrations, profile patches (caregiver patches, then member upserts), application
 submits and withdrawals, bookings, then the appointment action log (status
 changes and slot-checked reschedules together). Each step
 reads the snapshot the previous step wrote, so the day equals applying the
@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans.accounts import patch_caregivers, upsert_members
+from carelake.plans.accounts import add_registered, patch_caregivers, register_users, upsert_members
 from carelake.plans.applications import apply_application_requests
 from carelake.plans.action_log import apply_action_log
 from carelake.plans.appointments import appointment_rows, book_appointments
@@ -39,12 +39,16 @@ def daily_change_batch(spark: SparkSession, t: Tables, logs: dict[str, DataFrame
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     """Apply the day's logs in order, write every intermediate snapshot, audit and publish the result.
 
-    ``logs`` maps ``profile_updates``, ``application_requests``,
+    ``logs`` maps ``sign_up_requests``, ``profile_updates``, ``application_requests``,
     ``booking_requests`` and ``appointment_actions`` to DataFrames (missing
     logs are skipped). Returns per step and outcome the number of requests,
     plus one ``audit`` row per broken rule with its count.
     """
     summaries = []
+    if "sign_up_requests" in logs:
+        decisions = materialize(register_users(t, logs["sign_up_requests"], as_of), run_dir, "0_decisions")
+        t = write_snapshot(add_registered(t, decisions), f"{run_dir}/0_registrations", ("users", "caregivers", "members"))
+        summaries.append(_summary("register_users", decisions))
     if "profile_updates" in logs:
         updates = logs["profile_updates"]
         t, outcomes, _ = patch_caregivers(t, updates.where(F.col("role") == "caregiver"))
@@ -80,5 +84,5 @@ def daily_change_batch(spark: SparkSession, t: Tables, logs: dict[str, DataFrame
 
 
 def run_daily_change_batch(spark: SparkSession, path: str) -> DataFrame:
-    logs = {name: read_table(spark, path, name) for name in LOG_TABLES}
+    logs = {name: read_table(spark, path, name) for name in ("sign_up_requests", *LOG_TABLES)}
     return daily_change_batch(spark, load_tables(spark, path), logs, new_run_dir(spark, "daily_change_batch"))
