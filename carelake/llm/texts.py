@@ -37,7 +37,7 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts and the n + 1 offsets that cut them; null is an empty text."""
     if texts.null_count:
         texts = pc.fill_null(texts, "")
-    wide = pa.types.is_large_string(texts.type)
+    wide = texts.type in (pa.large_string(), pa.large_binary())
     _, cuts, data = texts.buffers()
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
