@@ -54,24 +54,29 @@ def _explode_befores(grouped: DataFrame, key: str, start: Column) -> DataFrame:
 
 
 def prefix_states(items: DataFrame, initial: DataFrame, key: str, default_state: int, n_states: int,
-                  block: int = DEFAULT_BLOCK) -> DataFrame:
+                  block: int | None = DEFAULT_BLOCK) -> DataFrame:
     """State before each item when a key's items are applied in ``pos`` order.
 
     ``items`` has ``key``, ``pos`` (unique within a key) and ``fn``
     (``array<int>`` of length ``n_states``); ``initial`` has ``key`` and
     ``state``; keys absent from it start at ``default_state``. Returns
-    ``key``, ``pos`` and ``before``.
+    ``key``, ``pos`` and ``before``. Without a ``block`` no key is split; for
+    callers that know that all keys are short.
     """
     items = items.select(key, "pos", "fn")
+    start = F.coalesce(F.col("state"), F.lit(default_state))
+
+    def fold_whole(short: DataFrame) -> DataFrame:
+        grouped = (short.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "fn"))).alias("seq"))
+                   .join(initial.select(key, "state"), key, "left"))
+        return _explode_befores(grouped, key, start)
+
+    if block is None:
+        return fold_whole(items)
     sizes = items.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     small = sizes.where(F.col("_n") <= block).select(key)
     big = sizes.where(F.col("_n") > block).select(key)
-    start = F.coalesce(F.col("state"), F.lit(default_state))
-
-    grouped = (items.join(small, key, "left_semi").groupBy(key)
-               .agg(F.array_sort(F.collect_list(F.struct("pos", "fn"))).alias("seq"))
-               .join(initial.select(key, "state"), key, "left"))
-    result = _explode_befores(grouped, key, start)
+    result = fold_whole(items.join(small, key, "left_semi"))
     if big.isEmpty():
         return result
 

@@ -34,9 +34,10 @@ N_STATES = 6
 ACTIONS = ("confirm", "decline", "cancel", "complete", "reschedule")
 
 # Event codes: which transition map an event applies. PAST is a reschedule to a
-# date before ``as_of``: it changes nothing and fails as past_date (or as
-# bad_status when the status would not allow a reschedule anyway).
-NOOP, CONFIRM, DECLINE, CANCEL, COMPLETE, MOVE, KEEP, PAST = range(8)
+# date before ``as_of`` and TAKEN one to a slot that another appointment holds:
+# both change nothing and fail for that reason (or as bad_status when the
+# status would not allow a reschedule anyway).
+NOOP, CONFIRM, DECLINE, CANCEL, COMPLETE, MOVE, KEEP, PAST, TAKEN = range(9)
 
 # Next state by [code][state]; states outside an action's allowed set are unchanged.
 TRANSITIONS = [
@@ -48,6 +49,7 @@ TRANSITIONS = [
     [0, 0, 2, 3, 4, 5],  # reschedule with a new date or time
     [0, 1, 2, 3, 4, 5],  # reschedule of hours only
     [0, 1, 2, 3, 4, 5],  # reschedule to a past date
+    [0, 1, 2, 3, 4, 5],  # reschedule to a taken slot
 ]
 
 # States from which each code succeeds.
@@ -132,7 +134,11 @@ def replay(actions: DataFrame, appointments: DataFrame, block: int = DEFAULT_BLO
     ``as_of`` adds the guarded-reschedule input and date checks (see
     :func:`classify_actions`); slot conflicts are never checked here.
     """
-    events = settle(classify_actions(actions, appointments, as_of))
+    return replay_classified(settle(classify_actions(actions, appointments, as_of)), appointments, block)
+
+
+def replay_classified(events: DataFrame, appointments: DataFrame, block: int | None = DEFAULT_BLOCK) -> DataFrame:
+    """:func:`replay` for actions that :func:`classify_actions` has judged, moves to taken slots marked by their code."""
     table = transition_table(TRANSITIONS)
     items = events.where(F.col("_known").isNotNull()).select(
         "appointment_id", F.col("request_seq").alias("pos"), F.element_at(table, F.col("_code") + 1).alias("fn"))
@@ -146,6 +152,7 @@ def replay(actions: DataFrame, appointments: DataFrame, block: int = DEFAULT_BLO
     movable = F.col("before").isin(PENDING, CONFIRMED)
     outcome = (F.when(F.col("_pre") != "ok", F.col("_pre"))
                .when(F.col("_code") == PAST, F.when(movable, F.lit("past_date")).otherwise(F.lit("bad_status")))
+               .when(F.col("_code") == TAKEN, F.when(movable, F.lit("slot_conflict")).otherwise(F.lit("bad_status")))
                .when(allowed, F.lit("ok")).otherwise(F.lit("bad_status")))
     after = F.when(F.col("before").isNull(), F.lit(None)).otherwise(
         F.element_at(F.element_at(table, F.col("_code") + 1), F.col("before") + 1))

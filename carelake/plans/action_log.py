@@ -2,191 +2,132 @@
 
 Every action applies in ``request_seq`` order with the rules of the status
 machine; a reschedule also fails as invalid_input, past_date or
-slot_conflict as a guarded reschedule does, where a slot is blocked by
-another live appointment of the same caregiver at that moment (so an earlier
-cancellation can free it).
-
-Only moves that can meet another live appointment need order across
-appointments. The log is therefore replayed with the status machine (an
-exact, skew-safe fold per appointment that cannot see slots), and the
-appointments whose moves can reach a slot held by another appointment, or
-reachable by another moving appointment, are grouped into connected
-components and replayed again, sequentially per component, with slot checks.
-Other appointments keep the status machine's result, which is already exact
-for them.
+slot_conflict, where a slot is blocked by another live appointment of the same
+caregiver at that moment (so an earlier cancellation or move can free it).
+
+Whether a slot is taken depends on earlier moves of other appointments. The log
+is therefore settled in waves. Each wave assumes which moves find their slot
+taken, replays every appointment under that assumption, and works out from the
+appointments' whereabouts which moves really do. A caregiver whose moves come
+out as assumed is settled. As a move depends on earlier ones only, each wave
+gets at least one more move right for good, whatever was assumed, so the waves
+end by themselves, usually after a few. All work is joins and running sums over
+single slots and single appointments; no task replays a whole caregiver.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.values import time_key
 from carelake.operators import status_machine as sm
 from carelake.operators.batch import distinct_requests, settle
 from carelake.plans.appointments import DEFAULT_AS_OF, live_status
-from carelake.plans.reschedule import slot_components
 from carelake.session import new_run_dir
 from carelake.sources.snapshots import materialize, write_table
 from carelake.tables import Tables, load_tables, read_table
 
-# The fold below runs in Python workers; ship this module's code with it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-EVENT_SCHEMA = ("request_seq long, appointment_id long, outcome string, status_after string, "
-                "date_after date, time_after string, hours_after decimal(4,2), moved boolean")
-CLOSED = ("cancelled", "declined", "completed")
-TARGETS = {"confirm": (("pending",), "confirmed"), "decline": (("pending",), "declined"),
-           "cancel": (("pending", "confirmed"), "cancelled"), "complete": (("confirmed",), "completed")}
-
-
-def _canon(status):
-    if status is None or (not isinstance(status, str) and pd.isna(status)):
-        return None
-    s = status.strip().lower()
-    return s if s in ("pending", "confirmed", "declined", "completed", "cancelled") else None
-
-
-def _live(status) -> bool:
-    if status is None or (not isinstance(status, str) and pd.isna(status)):
-        return False
-    return status.strip().lower() not in CLOSED
-
-
-def _given(v) -> bool:
-    return v is not None and not (not isinstance(v, str) and pd.isna(v))
-
-
-def _fold_component(key, events: pd.DataFrame, holders: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component's actions in order, checking slots against its holders' liveness at that moment."""
-    timeline: dict[tuple, list] = {}
-    for h in holders.sort_values("seq").itertuples():
-        timeline.setdefault((h.appointment_date, h.slot_time), {}).setdefault(h.holder, []).append((h.seq, h.live))
-    state = {}
-    for e in events.itertuples():
-        if e.appointment_id not in state:
-            state[e.appointment_id] = [e.status, e.appointment_date, e.slot_time, e.work_hours, False]
-    out = []
-    for e in events.sort_values("request_seq").itertuples():
-        a = e.appointment_id
-        status, date, time, hours, moved = state[a]
-        outcome = e.pre
-        canon = _canon(status)
-        if outcome == "ok":
-            if e.action in TARGETS:
-                sources, target = TARGETS[e.action]
-                if canon in sources:
-                    status = target
-                else:
-                    outcome = "bad_status"
-            elif canon not in ("pending", "confirmed"):
-                outcome = "bad_status"
-            elif e.past:
-                outcome = "past_date"
-            elif _given(e.new_date) or _given(e.new_time):
-                goal = (e.new_date if _given(e.new_date) else date, e.new_time if _given(e.new_time) else time)
-                held = any(
-                    live for changes in timeline.get(goal, {}).values()
-                    for live in [max((c for c in changes if c[0] < e.request_seq), default=(None, False))[1]])
-                held = held or any(o != a and (s[1], s[2]) == goal and _live(s[0]) for o, s in state.items())
-                if held:
-                    outcome = "slot_conflict"
-                else:
-                    date, time, status, moved = goal[0], goal[1], "pending", True
-                    if _given(e.new_hours):
-                        hours = e.new_hours
-            elif _given(e.new_hours):
-                hours = e.new_hours
-        state[a] = [status, date, time, hours, moved]
-        after = None if outcome == "not_found" else _canon(status) or status
-        out.append((e.request_seq, a, outcome, after, date, time, hours, moved))
-    return pd.DataFrame(out, columns=["request_seq", "appointment_id", "outcome", "status_after", "date_after",
-                                      "time_after", "hours_after", "moved"])
+SLOT = ["caregiver_user_id", "day", "time"]
+START = -1  # the place of the stored state before all request numbers
+
+
+def _assuming(events: DataFrame, taken: DataFrame) -> DataFrame:
+    """The events, with the moves listed in ``taken`` marked as failing on their slot."""
+    marked = events.join(taken.select("request_seq", F.lit(True).alias("_taken")), "request_seq", "left")
+    return marked.withColumn("_code", F.when(F.col("_taken"), F.lit(sm.TAKEN)).otherwise(F.col("_code"))).drop("_taken")
+
+
+def _stays(state: Column, live: Column) -> Column:
+    """Whether an appointment holds its slot in a state; text that is no known status stays as it was stored."""
+    return state.isin(sm.PENDING, sm.CONFIRMED) | ((state == sm.OTHER) & live)
+
+
+def _whereabouts(results: DataFrame, stored: DataFrame) -> DataFrame:
+    """Replayed actions with the day and time of their appointment before and after each."""
+    moved = (F.col("outcome") == "ok") & (F.col("_code") == sm.MOVE)
+    before = Window.partitionBy("appointment_id").orderBy("request_seq").rowsBetween(Window.unboundedPreceding, -1)
+    placed = results.join(stored, "appointment_id").select(
+        "*", *[F.coalesce(F.last(F.when(moved, F.col(new)), ignorenulls=True).over(before), F.col(old)).alias(f"{old}_before")
+               for new, old in (("new_date", "day"), ("new_time", "time"))])
+    return placed.withColumn("_moved", moved)
+
+
+def _comings_and_goings(placed: DataFrame) -> DataFrame:
+    """(slot, request_seq, change): +1 where an appointment takes a slot, -1 where it leaves one."""
+    goal = [F.coalesce(F.col(new), F.col(f"{old}_before")) for new, old in (("new_date", "day"), ("new_time", "time"))]
+    was, stays = _stays(F.col("before"), F.col("live")), _stays(F.col("after"), F.col("live"))
+    left = F.when(was & (F.col("_moved") | ~stays), F.struct(F.col("day_before").alias("day"), F.col("time_before").alias("time"), F.lit(-1).alias("change")))
+    came = F.when(F.col("_moved"), F.struct(goal[0].alias("day"), goal[1].alias("time"), F.lit(1).alias("change")))
+    return (placed.where(F.col("outcome") == "ok").select("caregiver_user_id", "request_seq", F.explode(F.array(left, came)).alias("x"))
+            .where("x IS NOT NULL").select("caregiver_user_id", "x.day", "x.time", "request_seq", "x.change"))
+
+
+def _at_start(stored: DataFrame) -> DataFrame:
+    return stored.where("live").select(*SLOT, F.lit(START).cast("long").alias("request_seq"), F.lit(1).alias("change"))
+
+
+def _taken(placed: DataFrame, changes: DataFrame) -> DataFrame:
+    """(request_seq, caregiver_user_id) of the moves whose slot another appointment holds at that moment."""
+    asks = F.col("_code").isin(sm.MOVE, sm.TAKEN) & F.col("before").isin(sm.PENDING, sm.CONFIRMED)
+    day, time = F.coalesce("new_date", "day_before"), F.coalesce("new_time", "time_before")
+    own = ((day == F.col("day_before")) & (time == F.col("time_before"))).cast("int")
+    asked = placed.where(asks).select("caregiver_user_id", day.alias("day"), time.alias("time"), "request_seq", F.lit(0).alias("change"), own.alias("own"))
+    # one row per slot and moment, so that many holders of a slot are one row of its history
+    history = (changes.join(asked.select(*SLOT).distinct(), SLOT, "left_semi")
+               .groupBy(*SLOT, "request_seq").agg(F.sum("change").cast("int").alias("change")).withColumn("own", F.lit(None).cast("int")))
+    earlier = Window.partitionBy(*SLOT).orderBy("request_seq").rangeBetween(Window.unboundedPreceding, -1)
+    return (asked.unionByName(history).withColumn("_held", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+            .where(F.col("_held") > F.col("own")).select("request_seq", "caregiver_user_id"))
+
+
+def taken_moves(events: DataFrame, appointments: DataFrame) -> DataFrame:
+    """(request_seq, caregiver_user_id) of every move that fails because its slot is taken.
+
+    ``events`` are classified actions; ``appointments`` the stored table. The
+    table is read once: for the moving appointments, and for those of the same
+    caregivers on days that a move can reach.
+    """
+    moving = events.where(F.col("_code") == sm.MOVE).select("appointment_id").distinct()
+    columns = ["appointment_id", "caregiver_user_id", F.col("appointment_date").alias("day"), time_key("appointment_time").alias("time"),
+               live_status("status", null_is_live=False).alias("live"), "status"]
+    stored = settle(appointments.join(moving, "appointment_id", "left_semi").select(*columns))
+    goals = events.where((F.col("_code") == sm.MOVE) & F.col("new_date").isNotNull()).select("appointment_id", F.col("new_date").alias("day"))
+    days = (stored.select("appointment_id", "day").unionByName(goals).join(stored.select("appointment_id", "caregiver_user_id"), "appointment_id")
+            .select("caregiver_user_id", "day").distinct())
+    others = settle(appointments.join(moving, "appointment_id", "left_anti").select(*columns).where("live").join(days, ["caregiver_user_id", "day"], "left_semi"))
+    # appointments that never move have one history whatever the others do
+    still = sm.replay_classified(events.join(others.select("appointment_id").distinct(), "appointment_id", "left_semi"), others)
+    fixed = settle(_at_start(stored).unionByName(_at_start(others)).unionByName(_comings_and_goings(_whereabouts(still, others.drop("status")))))
+
+    active = settle(events.join(stored.select("appointment_id", "caregiver_user_id"), "appointment_id"))
+    longest = active.groupBy("appointment_id").count().agg(F.max("count")).first()[0] or 0
+    block = sm.DEFAULT_BLOCK if longest > sm.DEFAULT_BLOCK else None
+    taken = settled = events.sparkSession.createDataFrame([], "request_seq long, caregiver_user_id long")
+    while True:
+        results = sm.replay_classified(_assuming(active.drop("caregiver_user_id"), taken), stored, block)
+        placed = settle(_whereabouts(results, stored.drop("status")))
+        found = settle(_taken(placed, fixed.unionByName(_comings_and_goings(placed))))
+        wrong = settle(found.exceptAll(taken).unionByName(taken.exceptAll(found)).select("caregiver_user_id").distinct())
+        if wrong.isEmpty():
+            return settled.unionByName(found)
+        settled = settled.unionByName(found.join(wrong, "caregiver_user_id", "left_anti").select(*found.columns))
+        active = active.join(wrong, "caregiver_user_id", "left_semi")
+        taken = found.join(wrong, "caregiver_user_id", "left_semi").select(*found.columns)
 
 
 def apply_action_log(t: Tables, actions: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Apply every action of the log in order. Returns (per action: request_seq, appointment_id,
     outcome, status_after; the new appointments)."""
-    results = settle(sm.replay(distinct_requests(actions), t.appointments, as_of=as_of))
+    events = settle(sm.classify_actions(distinct_requests(actions), t.appointments, as_of))
+    results = settle(sm.replay_classified(_assuming(events, taken_moves(events, t.appointments)), t.appointments))
     stored = (t.appointments.join(results.select("appointment_id").distinct(), "appointment_id", "left_semi")
-              .groupBy("appointment_id")
-              .agg(F.min(F.struct("caregiver_user_id", "status", "appointment_date",
-                                  time_key("appointment_time").alias("slot_time"), "work_hours")).alias("_a"))
-              .select("appointment_id", "_a.*"))
-    moves = (results.where(F.col("_code") == sm.MOVE)
-             .join(stored.select("appointment_id", "caregiver_user_id", "appointment_date", "slot_time"),
-                   "appointment_id"))
-    dates = (moves.select("appointment_id", "caregiver_user_id", F.col("appointment_date").alias("d"))
-             .unionByName(moves.where(F.col("new_date").isNotNull())
-                          .select("appointment_id", "caregiver_user_id", F.col("new_date").alias("d")))
-             .distinct())
-    times = (moves.select("appointment_id", F.col("slot_time").alias("tm"))
-             .unionByName(moves.where(F.col("new_time").isNotNull())
-                          .select("appointment_id", F.col("new_time").alias("tm")))
-             .distinct())
-    reach = settle(dates.join(times, "appointment_id"))
-    moving = reach.select("appointment_id").distinct()
-    slots = reach.select("caregiver_user_id", "d", "tm").distinct()
-    holders = (t.appointments.join(moving, "appointment_id", "left_anti")
-               .select(F.col("appointment_id").alias("holder"), "caregiver_user_id",
-                       F.col("appointment_date").alias("d"), time_key("appointment_time").alias("tm"), "status")
-               .join(slots, ["caregiver_user_id", "d", "tm"], "left_semi"))
-    comps = slot_components(reach)
-    sizes = comps.groupBy("comp").agg(F.count(F.lit(1)).alias("_size"))
-    held = (reach.join(holders.select("caregiver_user_id", "d", "tm").distinct(), ["caregiver_user_id", "d", "tm"],
-                       "left_semi")
-            .join(comps.select("appointment_id", "comp"), "appointment_id").select("comp").distinct()
-            .withColumn("_held", F.lit(True)))
-    contended = settle(sizes.join(held, "comp", "left").where((F.col("_size") > 1) | F.col("_held").isNotNull())
-                       .select("comp"))
-    hard_apps = comps.join(contended, "comp", "left_semi").select("appointment_id", "comp")
-
-    events = (results.join(hard_apps, "appointment_id")
-              .join(stored, "appointment_id")
-              .select("comp", "request_seq", "appointment_id", F.col("_pre").alias("pre"),
-                      F.col("_action").alias("action"), (F.col("_code") == sm.PAST).alias("past"),
-                      "new_date", "new_time", "new_hours", "status", "appointment_date", "slot_time", "work_hours"))
-    holder_changes = (results.where(F.col("outcome") == "ok")
-                      .select(F.col("appointment_id").alias("holder"), F.col("request_seq").alias("seq"),
-                              F.col("after")))
-    comp_slots = reach.join(hard_apps, "appointment_id").select("comp", "caregiver_user_id", "d", "tm").distinct()
-    comp_holders = holders.join(comp_slots, ["caregiver_user_id", "d", "tm"])
-    initial = comp_holders.select("comp", F.col("d").alias("appointment_date"), F.col("tm").alias("slot_time"),
-                                  "holder", F.lit(-1).cast("long").alias("seq"),
-                                  live_status("status", null_is_live=False).alias("live"))
-    later = (comp_holders.join(holder_changes, "holder")
-             .select("comp", F.col("d").alias("appointment_date"), F.col("tm").alias("slot_time"), "holder", "seq",
-                     (F.col("after").isin(sm.PENDING, sm.CONFIRMED)).alias("live")))
-    folded = (events.groupBy("comp").cogroup(initial.unionByName(later).groupBy("comp"))
-              .applyInPandas(_fold_component, EVENT_SCHEMA))
-
-    easy = results.join(hard_apps.select("appointment_id"), "appointment_id", "left_anti")
-    stored_status = stored.select("appointment_id", F.col("status").alias("_stored"))
-    easy_out = (easy.join(stored_status, "appointment_id", "left")
-                .select("request_seq", "appointment_id", "outcome",
-                        F.when(F.col("outcome") == "not_found", F.lit(None))
-                        .otherwise(sm.status_name(F.col("after"), "_stored")).alias("status_after")))
-    per_action = easy_out.unionByName(folded.select("request_seq", "appointment_id", "outcome", "status_after"))
-
-    updated = sm.apply_replay(t.appointments, easy).drop("last_request_seq")
-    final = (folded.where(F.col("outcome") == "ok").groupBy("appointment_id")
-             .agg(F.max(F.struct("request_seq", "status_after", "date_after", "time_after", "hours_after"))
-                  .alias("_f"), F.max(F.col("moved").cast("int")).alias("_moved")))
-    j = updated.join(final, "appointment_id", "left")
-    hit = F.col("_f").isNotNull()
-    moved = hit & (F.col("_moved") == 1)
-    new = j.select(*[
-        F.when(hit, F.col("_f.status_after")).otherwise(F.col(c)).alias(c) if c == "status" else
-        F.when(moved, F.col("_f.date_after")).otherwise(F.col(c)).alias(c) if c == "appointment_date" else
-        F.when(moved & (F.col("_f.time_after") != time_key("appointment_time")), F.col("_f.time_after"))
-        .otherwise(F.col(c)).alias(c) if c == "appointment_time" else
-        F.when(hit, F.col("_f.hours_after")).otherwise(F.col(c)).alias(c) if c == "work_hours"
-        else F.col(c) for c in t.appointments.columns])
-    return per_action, new
+              .groupBy("appointment_id").agg(F.min("status").alias("_stored")))
+    per_action = (results.join(stored, "appointment_id", "left")
+                  .select("request_seq", "appointment_id", "outcome",
+                          F.when(F.col("outcome") == "not_found", F.lit(None))
+                          .otherwise(sm.status_name(F.col("after"), "_stored")).alias("status_after")))
+    return per_action, sm.apply_replay(t.appointments, results).drop("last_request_seq")
 
 
 def run_apply_action_log(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +150,7 @@ def _readable(spark: SparkSession, path: str, name: str) -> bool:
     """Whether rows of the table can be read; a missing and a damaged table both count as absent."""
     try:
         read_table(spark, path, name).limit(1).collect()
-    except PySparkException:
+    except (PySparkException, Py4JJavaError):  # the second from a file that breaks while it is read
         return False
     return True
 
@@ -175,8 +177,8 @@ def row_count_audit(spark: SparkSession, path: str, min_rows: int = 10) -> DataF
 
 def setup_check(spark: SparkSession, path: str, min_rows: int = 10) -> DataFrame:
     """Presence and row count of the seven required tables; passed when present and large enough."""
-    presence = table_presence(spark, path)
     present = [n for n in ENTITY_TABLES if _readable(spark, path, n)]
+    presence = spark.createDataFrame([(n, n in present) for n in ENTITY_TABLES], "table_name string, present boolean")
     counts = _counts(spark, path, present)
     return (presence.join(counts, "table_name", "left")
             .select("table_name", "present", "row_count",

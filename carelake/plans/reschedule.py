@@ -1,219 +1,32 @@
 """Guarded rescheduling, where one move can free or take a slot a later move needs.
 
-Every guard but the slot test is independent of other requests and is
-decided by joins: invalid_input, not_found, forbidden (only the member may
-move an appointment), bad_status (only pending or confirmed appointments
-move; a successful move keeps the status pending or confirmed, so this
-depends on the stored status alone) and past_date.
-
-The slot test depends on every earlier successful move that can reach the
-same slot. Moves are therefore split into connected components of
-appointments that can reach a common slot (min-label propagation in Spark).
-A component with a single appointment and no other live appointment on any
-slot it can reach cannot conflict and is settled in Spark; only contended
-components run the sequential fold, as a grouped-map Pandas function over
-their requests and the counts of other live appointments in their slots.
+Reschedules are actions of the appointment log, applied here on their own: only
+the member may move an appointment, only a pending or confirmed one moves, and
+only to a slot that no other live appointment of the caregiver holds at that
+moment. A new date or time sets the status back to pending.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.functions.text import norm
-from carelake.functions.values import hours_ok, time_key, time_ok
-from carelake.operators.batch import distinct_requests, first_failure, last_non_null
-from carelake.plans.appointments import DEFAULT_AS_OF, live_status
-from carelake.session import new_run_dir, shared_root
+from carelake.plans.action_log import apply_action_log
+from carelake.plans.appointments import DEFAULT_AS_OF
+from carelake.session import new_run_dir
 from carelake.sources.snapshots import materialize, write_table
 from carelake.tables import Tables, load_tables, read_table
 
-# The fold below runs in Python workers; ship this module's code with it so
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FOLD_SCHEMA = ("request_seq long, appointment_id long, outcome string, date_after date, time_after string, "
-               "hours_after decimal(4,2), moved boolean")
-
-
-def _judge(t: Tables, actions: DataFrame, as_of) -> DataFrame:
-    reqs = distinct_requests(actions).where(norm("action") == "reschedule")
-    stored = (t.appointments.join(reqs.select("appointment_id").distinct(), "appointment_id", "left_semi")
-              .groupBy("appointment_id")
-              .agg(F.min(F.struct("caregiver_user_id", "member_user_id", "status", "appointment_date",
-                                  "appointment_time", "work_hours")).alias("_a"))
-              .select("appointment_id", "_a.*", F.lit(True).alias("_known")))
-    j = reqs.join(stored, "appointment_id", "left")
-    invalid = (F.coalesce(~hours_ok("new_hours"), F.lit(False))
-               | F.coalesce(~time_ok("new_time"), F.lit(False)))
-    pre = first_failure([
-        ("invalid_input", invalid),
-        ("not_found", F.col("_known").isNull()),
-        ("forbidden", ~F.coalesce(F.col("actor_user_id") == F.col("member_user_id"), F.lit(False))),
-        ("bad_status", ~F.coalesce(norm("status").isin("pending", "confirmed"), F.lit(False))),
-        ("past_date", F.coalesce(F.col("new_date") < F.lit(str(as_of)).cast("date"), F.lit(False))),
-    ])
-    return j.withColumn("_pre", pre)
-
-
-def _fold_caregiver(key, requests: pd.DataFrame, holders: pd.DataFrame) -> pd.DataFrame:
-    """Apply one group's candidate moves in order; a slot is free when no other live appointment holds it."""
-    static = {(r.appointment_date, r.slot_time): int(r.holders) for r in holders.itertuples()}
-    requests = requests.sort_values("request_seq")
-    pos: dict[int, tuple] = {}
-    hours: dict[int, object] = {}
-    at: dict[tuple, set] = {}
-    for r in requests.itertuples():
-        if r.appointment_id not in pos:
-            slot = (r.appointment_date, r.slot_time)
-            pos[r.appointment_id] = slot
-            hours[r.appointment_id] = r.work_hours
-            at.setdefault(slot, set()).add(r.appointment_id)
-    out = []
-    for r in requests.itertuples():
-        a = r.appointment_id
-        date, time = pos[a]
-        supplied = not pd.isna(r.new_date) or not pd.isna(r.new_time)
-        if supplied:
-            target = (date if pd.isna(r.new_date) else r.new_date, time if pd.isna(r.new_time) else r.new_time)
-            others = static.get(target, 0) + len(at.get(target, set()) - {a})
-            if others > 0:
-                out.append((r.request_seq, a, "slot_conflict", None, None, None, False))
-                continue
-            at[pos[a]].discard(a)
-            at.setdefault(target, set()).add(a)
-            pos[a] = target
-        if not pd.isna(r.new_hours):
-            hours[a] = r.new_hours
-        out.append((r.request_seq, a, "ok", pos[a][0], pos[a][1], hours[a], bool(supplied)))
-    return pd.DataFrame(out, columns=["request_seq", "appointment_id", "outcome", "date_after", "time_after",
-                                      "hours_after", "moved"])
-
-
-def _reachable_slots(cands: DataFrame) -> DataFrame:
-    """Every (date, time) slot each moving appointment can occupy: its dates x its times."""
-    dates = (cands.select("appointment_id", "caregiver_user_id", F.col("appointment_date").alias("d"))
-             .unionByName(cands.where(F.col("new_date").isNotNull())
-                          .select("appointment_id", "caregiver_user_id", F.col("new_date").alias("d")))
-             .distinct())
-    times = (cands.select("appointment_id", F.col("slot_time").alias("tm"))
-             .unionByName(cands.where(F.col("new_time").isNotNull())
-                          .select("appointment_id", F.col("new_time").alias("tm")))
-             .distinct())
-    return dates.join(times, "appointment_id")
-
-
-def slot_components(reach: DataFrame, max_rounds: int = 30) -> DataFrame:
-    """Label each moving appointment with the smallest appointment id it can meet through shared slots.
-
-    Moves interact only through slots both can reach, so connected components
-    of the appointment-slot graph are independent. Labels spread by min-label
-    propagation; each round is checkpointed. If the labels have not settled
-    after ``max_rounds``, every appointment is labelled by its caregiver
-    instead (coarser groups, still exact).
-    """
-    slot = ["caregiver_user_id", "d", "tm"]
-    label = reach.select("appointment_id", "caregiver_user_id").distinct().withColumn("comp", F.col("appointment_id"))
-    shared_root(reach.sparkSession)
-    for _ in range(max_rounds):
-        slot_label = (reach.join(label.select("appointment_id", "comp"), "appointment_id")
-                      .groupBy(*slot).agg(F.min("comp").alias("comp")))
-        spread = (reach.join(slot_label, slot).groupBy("appointment_id", "caregiver_user_id")
-                  .agg(F.min("comp").alias("comp")))
-        moved = (spread.join(label.select("appointment_id", F.col("comp").alias("_old")), "appointment_id")
-                 .where(F.col("comp") != F.col("_old")).limit(1).count())
-        label = spread.checkpoint(eager=True)
-        if moved == 0:
-            return label
-    first = label.groupBy("caregiver_user_id").agg(F.min("appointment_id").alias("comp"))
-    return label.drop("comp").join(first, "caregiver_user_id")
-
 
 def reschedule_appointments(t: Tables, actions: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Apply reschedule actions in order. Returns (outcomes, new appointments).
-
-    Candidate moves (those passing every guard but the slot test) are split
-    into independent components of appointments that can reach a common
-    slot. A component with one appointment and no other live appointment on
-    any slot it can reach cannot conflict: all its moves succeed, decided in
-    Spark. Only contended components run the sequential fold.
-    """
-    judged = _judge(t, actions, as_of)
-    shared_root(actions.sparkSession)
-    cands = (judged.where(F.col("_pre") == "ok")
-             .select("request_seq", "appointment_id", "caregiver_user_id", "appointment_date",
-                     time_key("appointment_time").alias("slot_time"), "work_hours", "new_date", "new_time",
-                     "new_hours")
-             .checkpoint(eager=True))
-    reach = _reachable_slots(cands).checkpoint(eager=True)
-    moving = cands.select("appointment_id").distinct()
-    holders = (t.appointments.where(live_status("status", null_is_live=False))
-               .join(moving, "appointment_id", "left_anti")
-               .select("caregiver_user_id", F.col("appointment_date").alias("d"),
-                       time_key("appointment_time").alias("tm"))
-               .join(reach.select("caregiver_user_id", "d", "tm").distinct(), ["caregiver_user_id", "d", "tm"],
-                     "left_semi")
-               .groupBy("caregiver_user_id", "d", "tm").agg(F.count(F.lit(1)).alias("holders")))
-    comps = slot_components(reach)
-    sizes = comps.groupBy("comp").agg(F.count(F.lit(1)).alias("_size"))
-    held = (reach.join(holders, ["caregiver_user_id", "d", "tm"], "left_semi").select("appointment_id").distinct()
-            .join(comps, "appointment_id").select("comp").distinct().withColumn("_held", F.lit(True)))
-    contended = (sizes.join(held, "comp", "left")
-                 .where((F.col("_size") > 1) | F.col("_held").isNotNull()).select("comp"))
-    tagged = cands.join(comps.select("appointment_id", "comp"), "appointment_id")
-    hard = tagged.join(contended, "comp", "left_semi")
-    easy = tagged.join(contended, "comp", "left_anti")
-
-    comp_holders = (reach.join(comps.select("appointment_id", "comp"), "appointment_id")
-                    .join(contended, "comp", "left_semi")
-                    .join(holders, ["caregiver_user_id", "d", "tm"])
-                    .select("comp", F.col("d").alias("appointment_date"), F.col("tm").alias("slot_time"), "holders")
-                    .distinct())
-    folded = (hard.groupBy("comp").cogroup(comp_holders.groupBy("comp"))
-              .applyInPandas(_fold_caregiver, FOLD_SCHEMA))
-    easy_final = (last_non_null(easy, "appointment_id", ["new_date", "new_time", "new_hours"])
-                  .join(easy.groupBy("appointment_id").agg(
-                      F.first("appointment_date").alias("_d0"), F.first("slot_time").alias("_t0"),
-                      F.first("work_hours").alias("_h0"),
-                      F.max((F.col("new_date").isNotNull() | F.col("new_time").isNotNull()).cast("int"))
-                      .alias("_moved")), "appointment_id")
-                  .select("appointment_id",
-                          F.coalesce("new_date", "_d0").alias("date_after"),
-                          F.coalesce("new_time", "_t0").alias("time_after"),
-                          F.coalesce("new_hours", "_h0").alias("hours_after"), "_moved"))
-    hard_final = (folded.where(F.col("outcome") == "ok").groupBy("appointment_id")
-                  .agg(F.max(F.struct("request_seq", "date_after", "time_after", "hours_after")).alias("_f"),
-                       F.max(F.col("moved").cast("int")).alias("_moved"))
-                  .select("appointment_id", "_f.date_after", "_f.time_after", "_f.hours_after", "_moved"))
-    final = easy_final.unionByName(hard_final)
-
-    decided = judged.where(F.col("_pre") != "ok").select("request_seq", "appointment_id",
-                                                         F.col("_pre").alias("outcome"))
-    outcomes = (folded.select("request_seq", "appointment_id", "outcome")
-                .unionByName(easy.select("request_seq", "appointment_id", F.lit("ok").alias("outcome")))
-                .unionByName(decided))
-    j = t.appointments.join(final.withColumn("_hit", F.lit(True)), "appointment_id", "left")
-    changed = F.col("_hit").isNotNull()
-    moved = changed & (F.col("_moved") == 1)
-    new = j.select(*[
-        F.when(changed, F.col("date_after")).otherwise(F.col(c)).alias(c) if c == "appointment_date" else
-        F.when(moved & (F.col("time_after") != time_key("appointment_time")),
-               F.col("time_after")).otherwise(F.col(c)).alias(c) if c == "appointment_time" else
-        F.when(changed, F.col("hours_after")).otherwise(F.col(c)).alias(c) if c == "work_hours" else
-        F.when(moved, F.lit("pending")).otherwise(F.col(c)).alias(c) if c == "status"
-        else F.col(c) for c in t.appointments.columns])
-    return outcomes, new
+    """Apply the reschedule actions in order. Returns (request_seq, appointment_id, outcome; new appointments)."""
+    outcomes, new = apply_action_log(t, actions.where(norm("action") == "reschedule"), as_of)
+    return outcomes.select("request_seq", "appointment_id", "outcome"), new
 
 
 def run_reschedule_appointments(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    outcomes, new = reschedule_appointments(t, read_table(spark, path, "appointment_actions"),
-                                            dt.date.fromisoformat(str(DEFAULT_AS_OF)))
+    outcomes, new = reschedule_appointments(t, read_table(spark, path, "appointment_actions"))
     run = new_run_dir(spark, "reschedule_appointments")
     saved = materialize(outcomes, run, "outcomes")
     write_table(new, run, "appointments")

@@ -360,3 +360,35 @@ def test_action_log_matches_brute_force(spark, request, where):
     for k, a in final.items():
         assert (_norm(rows[k]["status"]), rows[k]["appointment_date"], _time_key(rows[k]["appointment_time"]),
                 rows[k]["work_hours"]) == (_norm(a["status"]), a["appointment_date"], a["slot_time"], a["work_hours"])
+
+
+def test_one_busy_caregiver_matches_brute_force(spark):
+    # Made-up log: one caregiver's appointments compete for a dozen slots, so most moves depend on earlier ones.
+    import random
+    from carelake.plans.action_log import apply_action_log
+
+    rng = random.Random(5)
+    days, times = [dt.date(2024, 3, d) for d in (1, 2, 3, 4)], ["09:00:00", "9:30", "14:00:00"]
+    statuses = ["pending", "confirmed", " Confirmed", None, "cancelled", "on hold"]
+    appts = [dict(appointment_id=k, caregiver_user_id=7, member_user_id=100 + k % 5, appointment_date=rng.choice(days),
+                  appointment_time=rng.choice(times), work_hours=Decimal("2.00"), status=rng.choice(statuses[:2] * 3 + statuses))
+             for k in range(40)]
+    log = []
+    for seq in range(250):
+        a, action = rng.choice(appts), rng.choice(["reschedule"] * 6 + ["cancel", "confirm", "decline", "complete"])
+        moves = action == "reschedule"
+        log.append(dict(request_seq=seq, appointment_id=a["appointment_id"], actor_user_id=a["member_user_id"] if moves else 7, action=action,
+                        new_date=rng.choice(days + [None]) if moves else None,
+                        new_time=rng.choice(["09:00:00", "09:30:00", "14:00:00", None]) if moves else None, new_hours=None))
+    empty = spark.createDataFrame([], "x long")
+    stored = spark.createDataFrame(appts, "appointment_id long, caregiver_user_id long, member_user_id long, appointment_date date, "
+                                          "appointment_time string, work_hours decimal(4,2), status string")
+    t = ap.Tables(users=empty, caregivers=empty, members=empty, addresses=empty, jobs=empty, applications=empty, appointments=stored)
+    actions = spark.createDataFrame(log, "request_seq long, appointment_id long, actor_user_id long, action string, new_date date, "
+                                         "new_time string, new_hours decimal(4,2)")
+    outcomes, new = apply_action_log(t, actions)
+    want, final = sequential_action_log(appts, log, dt.date(2024, 1, 1))
+    assert {r["request_seq"]: r["outcome"] for r in outcomes.collect()} == want
+    assert sum(o == "slot_conflict" for o in want.values()) > 25
+    assert {r["appointment_id"]: (r["appointment_date"], _time_key(r["appointment_time"])) for r in new.collect()} == \
+        {k: (a["appointment_date"], a["slot_time"]) for k, a in final.items()}
