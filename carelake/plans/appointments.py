@@ -20,6 +20,7 @@ from carelake.operators.ids import assign_ids, high_water_mark
 from carelake.operators import status_machine as sm
 from carelake.schema import CLOSED_APPOINTMENT_STATUSES, DEFAULTS, SCHEMAS
 from carelake.session import new_run_dir
+from carelake.sources.keyed import change_keyed, read_keyed
 from carelake.sources.snapshots import materialize, write_table
 from carelake.tables import Tables, load_tables, read_table
 
@@ -257,6 +258,21 @@ def replay_status_log(t: Tables, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return per_action, sm.apply_replay(t.appointments, results)
 
 
+def update_stored_appointments(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
+    """Apply an action log to a keyed appointments table (see :mod:`carelake.sources.keyed`).
+
+    Only the parts that hold appointments named in the log are read and
+    written, so a few actions cost the same however large the table is. The
+    new table is published as its next version. Returns the outcomes.
+    """
+    actions = settle(_actions(log))
+    stored = read_keyed(spark, table, keys=actions)
+    results = settle(sm.replay(actions, stored))
+    changed = results.where(F.col("outcome") == "ok").select("appointment_id").distinct()
+    change_keyed(spark, table, changed, lambda rows: sm.apply_replay(rows, results))
+    return results.select("request_seq", "appointment_id", "outcome")
+
+
 # Audit stamps -----------------------------------------------------------------
 
 def stamp_audit_columns(old: DataFrame, new: DataFrame, key: str, as_of: dt.datetime) -> DataFrame:
