@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 
 from carelake.plans import appointments as ap
 from carelake.session import new_run_dir
+from carelake.sources.keyed import versions
 from carelake.streaming.actions import action_outcomes, current_status, stream_appointment_actions
 from carelake.streaming.bookings import (appointments_after_bookings, run_appointments_after_bookings,
                                          start_booking_stream, stream_booking_requests)
+from carelake.streaming.totals import live_caregiver_totals, start_totals_stream
 from carelake.tables import load_tables, read_table, table_path
 from tests.compare import spark_rows
 
@@ -99,3 +101,28 @@ def test_table_after_bookings_does_not_depend_on_batches(spark, sf_tiny, tmp_pat
     whole = run_appointments_after_bookings(spark, sf_tiny)
     assert spark_rows(cut) == spark_rows(whole)
     assert whole.count() > read_table(spark, sf_tiny, "appointments").count()
+
+
+def test_live_totals_equal_fresh_sums_after_restarts_and_a_replayed_batch(spark, sf_tiny, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    source = table_path(sf_tiny, "appointment_actions")
+    files, schema, out = _stage(source, landing, [200, 450], repeat_into_last=9), pq.read_schema(source), str(tmp_path / "out")
+    _write(files, 2, schema)
+    start_totals_stream(spark, str(landing), sf_tiny, out, files_per_batch=1).awaitTermination()
+    # a stop before the last batch was committed makes the stream run it again
+    (tmp_path / "out" / "_checkpoint" / "commits" / "1").rename(tmp_path / "uncommitted")
+    (tmp_path / "out" / "_checkpoint" / "commits" / ".1.crc").rename(tmp_path / "uncommitted.crc")
+    _write(files, 3, schema)
+    start_totals_stream(spark, str(landing), sf_tiny, out, files_per_batch=1).awaitTermination()
+    totals = live_caregiver_totals(spark, out)
+    _, updated = ap.replay_status_log(load_tables(spark, sf_tiny), read_table(spark, sf_tiny, "appointment_actions"))
+    want = {}
+    for a in updated.collect():
+        n, hours, cost = want.get(a.caregiver_user_id, (0, 0, 0))
+        if (a.status or "").strip().lower() == "confirmed":
+            n, hours, cost = n + 1, hours + a.work_hours, cost + (a.total_cost or 0)
+        want[a.caregiver_user_id] = (n, hours, cost)
+    assert {r[0]: tuple(r)[1:] for r in totals.collect()} == want
+    assert [t for _, t in totals.dtypes] == ["bigint", "bigint", "decimal(14,2)", "decimal(20,2)"]
+    assert versions(spark, f"{out}/totals") == [1, 2, 3, 4]
