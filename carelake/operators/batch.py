@@ -9,6 +9,8 @@ requests that passed every other guard.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,39 @@ def distinct_requests(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["request_seq"])
 
 
+FILTER_WORDS = 1 << 15  # 256 kB; over 100,000 keys still leave it mostly empty
+
+
+def _filter_places(keys: list[str]) -> list[Column]:
+    h = F.xxhash64(*keys)
+    return [F.pmod(part, F.lit(64 * FILTER_WORDS)) for part in (h, F.shiftrightunsigned(h, 32))]
+
+
+def perhaps_in(batch: DataFrame, keys: list[str]) -> Column:
+    """False only where a row's ``keys`` are certainly not in ``batch``: a Bloom filter of its keys.
+
+    The filter is a scalar subquery, so it is applied while a stored table is
+    scanned. Its size is fixed; a batch of many keys lets more rows through.
+    """
+    marks = (batch.select(F.explode(F.array(*_filter_places(keys))).alias("p"))
+             .select(F.expr("p div 64").alias("word"), F.expr("shiftleft(1L, cast(p % 64 as int))").alias("bits")))
+    empty = batch.sparkSession.range(FILTER_WORDS).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = marks.unionByName(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    filled = words.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"])).scalar()
+    return reduce(lambda a, b: a & b, [F.getbit(F.get(filled, F.floor(p / 64).cast("int")), (p % 64).cast("int")) == 1
+                                       for p in _filter_places(keys)])
+
+
+def present_keys(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct ``keys`` of ``batch`` that ``stored`` has.
+
+    Rows of the stored table that can't match are dropped as they are read, so
+    a small batch never shuffles or deduplicates the table.
+    """
+    wanted = batch.select(*keys).distinct()
+    return stored.select(*keys).where(perhaps_in(batch, keys)).join(wanted, keys, "left_semi").distinct()
+
+
 def exists_in(df: DataFrame, other: DataFrame, left: str, right: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[left]`` occurs in ``other[right]``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import norm
-from carelake.operators.batch import exists_in, first_failure, first_per_key, settle
+from carelake.operators.batch import exists_in, first_failure, first_per_key, present_keys, settle
 from carelake.operators.fold import DEFAULT_BLOCK, prefix_states, transition_table
 from carelake.operators.ids import assign_ids, high_water_mark
 from carelake.plans.accounts import rows_for
@@ -30,7 +30,7 @@ def submit_applications(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) ->
     reqs = requests.where(norm("action") == "submit").dropDuplicates(["request_seq"])
     reqs = exists_in(reqs, t.jobs, "job_id", "job_id", "_job")
     reqs = exists_in(reqs, t.caregivers, "caregiver_user_id", "caregiver_user_id", "_carer")
-    existing = t.applications.select(*PAIR).distinct().withColumn("_applied", F.lit(True))
+    existing = present_keys(t.applications, reqs, PAIR).withColumn("_applied", F.lit(True))
     reqs = reqs.join(existing, PAIR, "left")
     judged = settle(reqs.withColumn("_pre", first_failure([
         ("job_not_found", ~F.col("_job")),
@@ -55,7 +55,7 @@ def withdraw_applications(t: Tables, requests: DataFrame) -> tuple[DataFrame, Da
     application of the pair; others get not_found. Returns (outcomes, new applications).
     """
     reqs = requests.where(norm("action") == "withdraw").dropDuplicates(["request_seq"])
-    existing = t.applications.select(*PAIR).distinct().withColumn("_applied", F.lit(True))
+    existing = present_keys(t.applications, reqs, PAIR).withColumn("_applied", F.lit(True))
     reqs = reqs.join(existing, PAIR, "left")
     ok = first_per_key(reqs.where(F.col("_applied").isNotNull()), PAIR, flag="_first")
     outcomes = (ok.withColumn("outcome", F.when(F.col("_first"), "ok").otherwise("not_found"))
@@ -120,7 +120,7 @@ def apply_application_requests(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_
     table = transition_table(PAIR_TRANSITIONS)
     items = events.select("_pair", F.col("request_seq").alias("pos"),
                           F.element_at(table, F.col("_code") + 1).alias("fn"))
-    initial = t.applications.select(F.struct(*PAIR).alias("_pair")).distinct().withColumn("state", F.lit(PRESENT))
+    initial = present_keys(t.applications, events, PAIR).select(F.struct(*PAIR).alias("_pair"), F.lit(PRESENT).alias("state"))
     befores = prefix_states(items, initial, "_pair", ABSENT, 2, block or DEFAULT_BLOCK)
     j = events.join(befores.select(F.col("pos").alias("request_seq"), "before"), "request_seq")
     outcome = (F.when(F.col("_pre") != "ok", F.col("_pre"))

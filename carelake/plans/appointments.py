@@ -250,7 +250,8 @@ def replay_status_log(t: Tables, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``last_request_seq`` of their last ok action).
     """
     results = sm.replay(_actions(log), t.appointments)
-    stored = (t.appointments.groupBy("appointment_id").agg(F.min("status").alias("_stored")))
+    stored = (t.appointments.join(results.select("appointment_id").distinct(), "appointment_id", "left_semi")
+              .groupBy("appointment_id").agg(F.min("status").alias("_stored")))
     per_action = (results.join(stored, "appointment_id", "left")
                   .select("request_seq", "appointment_id", "outcome",
                           F.when(F.col("outcome") == "not_found", F.lit(None))
@@ -361,10 +362,9 @@ def commit_overwrite_appointments(spark: SparkSession, path: str, requests: Data
     t = load_tables(spark, path)
     outcomes, updated = overwrite_appointments(t, requests)
     run = new_run_dir(spark, "overwrite_appointments")
-    materialize(outcomes, run, "outcomes")
-    written = write_table(updated, run, "appointments_with_flags")
-    write_table(written.drop("_changed"), run, "appointments")
-    return written.where("_changed").select("appointment_id", "appointment_date", "appointment_time", "work_hours",
+    applied = materialize(outcomes, run, "outcomes").where(F.col("outcome") == "ok").select("appointment_id").distinct()
+    written = write_table(updated.drop("_changed"), run, "appointments")
+    return written.join(applied, "appointment_id", "left_semi").select("appointment_id", "appointment_date", "appointment_time", "work_hours",
                                             "status", "total_cost")
 
 

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import canonical_enum, col, in_domain_ci, in_domain_exact
 from carelake.functions.values import email_ok, has_at_most_decimals, phone_ok
+from carelake.operators.batch import settle
 from carelake.schema import (CARE_TYPES, DEFAULTS, ENTITY_TABLES, ENUMS, FOREIGN_KEYS, GENDERS, MAX_LENGTHS,
                              NOT_NULL, PRIMARY_KEYS, SCHEMAS)
-from carelake.session import new_run_dir
+from carelake.session import new_run_dir, resumable_dir
 from carelake.sources.snapshots import complete_attempts, write_once
 from carelake.tables import Tables, load_tables, read_table, table_path
 
+
 def _violations(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
     """One row per (row, broken rule) from a map of rule name to 'is broken' Column.
 
@@ -123,9 +125,42 @@ def orphan_rows(t: Tables) -> DataFrame:
     return _union(frames).distinct()
 
 
+def _key_text(*columns: str) -> Column:
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns])
+
+
+def _named_keys(table: str) -> Column:
+    """The keys a row has or refers to: which kind of key, its value, and the rule that is broken if it is not one of a kind."""
+    own = PRIMARY_KEYS[table]
+    keys = [(table, F.col(own).cast("string"), "duplicate_key")]
+    if table == "users":
+        keys.append(("email", F.lower("email"), "duplicate_email"))
+    if table == "applications":
+        keys.append(("pair", _key_text("caregiver_user_id", "job_id"), "duplicate_application"))
+    keys += [(parent, F.col(column).cast("string"), f"orphan:{column}") for child, column, parent, _ in FOREIGN_KEYS if child == table]
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value"), F.lit(rule).alias("rule")) for kind, value, rule in keys])
+
+
 def integrity_audit(t: Tables) -> DataFrame:
-    """Every broken rule of every entity table, with no repeats."""
-    return _union([check_violations(t), column_violations(t), uniqueness_violations(t), orphan_rows(t)]).distinct()
+    """Every broken rule of every entity table, with no repeats.
+
+    Each table is scanned once. The scan notes the row's broken single-row
+    rules and the keys it has or refers to. One grouping of all keys then finds
+    those that several rows have and those that rows refer to but none has, and
+    only rows with such keys are looked at again.
+    """
+    def noted(table: str) -> DataFrame:
+        rules = {**column_rules(table), **check_rules(table)}
+        broken = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in rules.items()])) if rules else F.array().cast("array<string>")
+        return t.get(table).select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).cast("bigint").alias("row_key"),
+                                   broken.alias("rules"), _named_keys(table).alias("keys"))
+
+    notes = settle(_union([noted(table) for table in ENTITY_TABLES]))
+    keys = notes.select("table_name", "row_key", F.inline("keys")).where(F.col("value").isNotNull())
+    owned = F.col("rule").startswith("duplicate")
+    faulty = keys.groupBy("kind", "value").agg(F.sum(owned.cast("int")).alias("owners")).where("owners != 1")
+    spanning = keys.join(faulty, ["kind", "value"]).where(owned == (F.col("owners") > 1)).select("table_name", "row_key", "rule")
+    return notes.select("table_name", "row_key", F.explode("rules").alias("rule")).unionByName(spanning).distinct()
 
 
 # Request payload rules ---------------------------------------------------
@@ -213,13 +248,18 @@ def _first_per(df: DataFrame, group: list[Column], key: str) -> DataFrame:
     return tagged.join(winners, names + [key], "left_semi").drop(*names)
 
 
-def validate_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into rows passing every single-row rule and rejected (key, rule) rows."""
+def validate_table(df: DataFrame, table: str, keep=None) -> tuple[DataFrame, DataFrame]:
+    """Split raw rows into rows passing every single-row rule and rejected (key, rule) rows.
+
+    ``keep`` (name, DataFrame) -> DataFrame may write the rows with the rules they break, so that the
+    raw table is read once and both sides are split from what was written.
+    """
     rules = {**column_rules(table), **check_rules(table)}
     key = PRIMARY_KEYS[table]
     names = F.array_compact(F.array(*[F.when(b, F.lit(n)) for n, b in rules.items()])) if rules \
         else F.array().cast("array<string>")
     tagged = df.withColumn("_rules", names)
+    tagged = keep(table, tagged) if keep else tagged
     good = tagged.where(F.size("_rules") == 0).drop("_rules")
     bad = (tagged.where(F.size("_rules") > 0)
            .select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
@@ -260,7 +300,7 @@ def _lost(table: str, before: DataFrame, after: DataFrame, rule: str) -> DataFra
             .select(F.lit(table).alias("table_name"), "row_key", F.lit(rule).alias("rule")))
 
 
-def clean_tables(raw: Tables, persist=None) -> tuple[Tables, DataFrame]:
+def clean_tables(raw: Tables, persist=None, keep=None) -> tuple[Tables, DataFrame]:
     """Validated tables and the quarantine of rejected rows.
 
     The quarantine has an entry for every rejected row and rule it breaks, also
@@ -268,13 +308,14 @@ def clean_tables(raw: Tables, persist=None) -> tuple[Tables, DataFrame]:
     repeated key, email (any case) or application pair; then rows whose parent
     is missing or rejected are rejected, parents before children. ``persist``
     (name, DataFrame) -> DataFrame may write each clean table as soon as it is
-    known, so children join against written parents instead of re-deriving them.
+    known, so children join against written parents instead of re-deriving them;
+    ``keep`` may write the judged rows before (see :func:`validate_table`).
     """
     clean: dict[str, DataFrame] = {}
     rejected: list[DataFrame] = []
     for table in ENTITY_TABLES:
         key = PRIMARY_KEYS[table]
-        good, bad = validate_table(raw.get(table), table)
+        good, bad = validate_table(raw.get(table), table, keep)
         rejected.append(bad)
         unique = by_key = _one_per_key(good, key)
         rejected.append(_repeats(table, good))
@@ -299,7 +340,8 @@ def clean_tables(raw: Tables, persist=None) -> tuple[Tables, DataFrame]:
 def load_tables_validated(spark: SparkSession, raw_path: str, target: str) -> DataFrame:
     """Validate the raw tables under ``raw_path`` and load the clean rows under ``target``.
 
-    Each table and the ``quarantine`` of rejected rows (table, key, rule) are
+    Every raw table is read once, to write its rows with the rules they break
+    under ``target/_judged``. Each table and the ``quarantine`` of rejected rows (table, key, rule) are
     written once under ``target/<name>`` (see :func:`write_once`); a rerun
     after a stop reuses every table already complete and writes only the
     rest, so nothing loads twice and nothing is deleted. Returns per-table
@@ -312,9 +354,15 @@ def load_tables_validated(spark: SparkSession, raw_path: str, target: str) -> Da
         written[name] = write_once(df, f"{target.rstrip('/')}/{name}")
         return written[name]
 
-    _, rejected = clean_tables(raw, persist)
+    judged: dict[str, DataFrame] = {}
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        judged[name] = write_once(df, f"{target.rstrip('/')}/_judged/{name}")
+        return judged[name]
+
+    _, rejected = clean_tables(raw, persist, keep)
     write_once(rejected, f"{target.rstrip('/')}/quarantine")
-    read = _union([raw.get(n).agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"),
+    read = _union([judged[n].agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"),
                                                                                 "rows_read")
                    for n in ENTITY_TABLES])
     kept = _union([written[n].agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(n).alias("table_name"),
@@ -371,7 +419,7 @@ def run_setup_check(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_load_tables(spark: SparkSession, path: str) -> DataFrame:
-    return load_tables_validated(spark, path, new_run_dir(spark, "load_tables"))
+    return load_tables_validated(spark, path, resumable_dir(spark, "load_tables"))
 
 
 # Reference SQL (DuckDB dialect), used by the test suite.

@@ -108,7 +108,7 @@ def delete_jobs(t: Tables, requests: DataFrame) -> tuple[Tables, DataFrame]:
                             allowMissingColumns=True))
     gone = decided.where(F.col("outcome") == "ok").select("job_id")
     new, _ = cascade_delete(t, "jobs", gone)
-    apps = t.applications.groupBy("job_id").agg(F.count(F.lit(1)).alias("_apps"))
+    apps = t.applications.join(gone, "job_id", "left_semi").groupBy("job_id").agg(F.count(F.lit(1)).alias("_apps"))
     outcomes = (decided.join(apps, "job_id", "left")
                 .select("request_seq", "outcome", F.col("job_id").alias("row_id"),
                         F.when(F.col("outcome") == "ok", F.coalesce("_apps", F.lit(0))).otherwise(F.lit(0))

@@ -13,8 +13,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.text import blank_to_null, contains_ci, enum_eq, full_name, rtrim_lower
+from carelake.functions.text import blank_to_null, enum_eq, full_name, rtrim_lower
 from carelake.functions.values import time_key
+from carelake.operators.ids import dense_rank_by
+from carelake.operators.pieces import containing
 from carelake.plans.common import contact_block, restrict
 from carelake.schema import APPOINTMENT_STATUSES
 from carelake.tables import Tables, load_tables
@@ -37,19 +39,22 @@ def _caregiver_people(t: Tables) -> DataFrame:
 
 def search_caregivers(t: Tables, caregiving_type: str | None = None, city: str | None = None,
                       gender: str | None = None, min_rate: Decimal | str | None = None,
-                      max_rate: Decimal | str | None = None, sort_by: str = "hourly_rate") -> DataFrame:
+                      max_rate: Decimal | str | None = None, sort_by: str = "hourly_rate",
+                      city_pieces: DataFrame | None = None) -> DataFrame:
     """Caregivers by optional type, city substring, gender and inclusive rate range.
 
     Inactive caregivers are included; an empty string means the filter is absent.
+    ``city_pieces`` is an optional table of the users' cities by user_id (see
+    :mod:`carelake.operators.pieces`).
     """
-    df = _caregiver_people(t)
     caregiving_type, city, gender = map(blank_to_null, (caregiving_type, city, gender))
+    if city is not None:
+        t = t.with_tables(users=containing(t.users, "user_id", "city", city, city_pieces))
+    df = _caregiver_people(t)
     if caregiving_type is not None:
         df = df.where(enum_eq("caregiving_type", caregiving_type))
     if gender is not None:
         df = df.where(enum_eq("gender", gender))
-    if city is not None:
-        df = df.where(contains_ci("city", city))
     if min_rate is not None and min_rate != "":
         df = df.where(F.col("hourly_rate") >= F.lit(Decimal(str(min_rate))))
     if max_rate is not None and max_rate != "":
@@ -126,10 +131,15 @@ def caregiver_roster(t: Tables) -> DataFrame:
 
 def search_jobs(t: Tables, caregiving_type: str | None = None, city: str | None = None,
                 date_from: dt.date | str | None = None, date_to: dt.date | str | None = None,
-                limit: int = 100, offset: int = 0) -> DataFrame:
+                limit: int = 100, offset: int = 0, after: tuple[dt.date | str, int] | None = None,
+                city_pieces: DataFrame | None = None) -> DataFrame:
     """One page of jobs by optional type, poster city substring and inclusive dates, newest first.
 
     The page is a top-k (``offset + limit`` rows per partition, then merged), not a full sort.
+    To go on reading, pass the date and id of the last job seen as ``after``: each page then
+    costs the same, however far down it is, and jobs posted meanwhile move nothing.
+    :func:`job_listing_pages` names the places where pages begin. ``city_pieces`` is an
+    optional table of the users' cities by user_id (see :mod:`carelake.operators.pieces`).
     """
     jobs = t.jobs.select("job_id", "member_user_id", "required_caregiving_type", "other_requirements",
                          "date_posted")
@@ -140,9 +150,11 @@ def search_jobs(t: Tables, caregiving_type: str | None = None, city: str | None
         jobs = jobs.where(F.col("date_posted") >= F.lit(date_from).cast("date"))
     if date_to not in (None, ""):
         jobs = jobs.where(F.col("date_posted") <= F.lit(date_to).cast("date"))
-    poster = t.users.select(F.col("user_id").alias("member_user_id"), F.col("city").alias("member_city"))
-    if city is not None:
-        poster = poster.where(contains_ci("member_city", city))
+    if after is not None:
+        last = F.lit(str(after[0])).cast("date")
+        jobs = jobs.where((F.col("date_posted") <= last) & ((F.col("date_posted") < last) | (F.col("job_id") > after[1])))
+    people = t.users if city is None else containing(t.users, "user_id", "city", city, city_pieces)
+    poster = people.select(F.col("user_id").alias("member_user_id"), F.col("city").alias("member_city"))
     ordered = (jobs.join(t.members.select("member_user_id"), "member_user_id", "left_semi")
                .join(poster, "member_user_id")
                .select("job_id", "required_caregiving_type", "other_requirements", "date_posted", "member_city")
@@ -150,6 +162,23 @@ def search_jobs(t: Tables, caregiving_type: str | None = None, city: str | None
     return ordered.offset(offset).limit(limit) if offset else ordered.limit(limit)
 
 
+def job_listing_pages(t: Tables, size: int = 100) -> DataFrame:
+    """Where each page of the whole job listing (newest first, then by id) begins and ends.
+
+    Jobs are numbered by sampled ranges, so no task sorts the whole listing.
+    The last job of page n is the ``after`` with which :func:`search_jobs` gives page n + 1.
+    """
+    listed = (t.jobs.select("job_id", "date_posted", "member_user_id")
+              .join(t.members.select("member_user_id"), "member_user_id", "left_semi")
+              .join(t.users.select(F.col("user_id").alias("member_user_id")), "member_user_id", "left_semi"))
+    placed = dense_rank_by(listed.select("date_posted", "job_id"), F.desc("date_posted"), F.asc("job_id"))
+    job = F.struct("_rank", "date_posted", "job_id")
+    return (placed.groupBy(F.expr(f"(_rank - 1) div {size} + 1").alias("page"))
+            .agg(F.count(F.lit(1)).alias("jobs"), F.min(job).alias("a"), F.max(job).alias("z"))
+            .select("page", "jobs", F.col("a.date_posted").alias("first_date"), F.col("a.job_id").alias("first_job_id"),
+                    F.col("z.date_posted").alias("last_date"), F.col("z.job_id").alias("last_job_id")))
+
+
 def _job_details(t: Tables, jobs: DataFrame) -> DataFrame:
     return (jobs.select("job_id", "member_user_id", "required_caregiving_type", "other_requirements",
                         "date_posted")
@@ -413,6 +442,10 @@ def run_search_jobs(spark: SparkSession, path: str) -> DataFrame:
     return search_jobs(load_tables(spark, path), caregiving_type="babysitter", date_from="2024-01-01")
 
 
+def run_job_listing_pages(spark: SparkSession, path: str) -> DataFrame:
+    return job_listing_pages(load_tables(spark, path))
+
+
 def run_job_details(spark: SparkSession, path: str) -> DataFrame:
     return job_details(load_tables(spark, path))
 
@@ -673,3 +706,15 @@ SELECT u.user_id, u.given_name, u.surname FROM members m JOIN users u ON u.user_
 DISTINCT_CITIES_SQL = """
 SELECT lower(rtrim(city)) AS city_key, min(city) AS city FROM users GROUP BY 1
 """
+
+JOB_LISTING_PAGES_SQL = """
+WITH listed AS (
+  SELECT job_id, date_posted, row_number() OVER (ORDER BY date_posted DESC, job_id) - 1 AS place
+  FROM jobs
+  WHERE member_user_id IN (SELECT member_user_id FROM members) AND member_user_id IN (SELECT user_id FROM users)
+)
+SELECT place // 100 + 1 AS page, count(*) AS jobs, arg_min(date_posted, place) AS first_date,
+       arg_min(job_id, place) AS first_job_id, arg_max(date_posted, place) AS last_date,
+       arg_max(job_id, place) AS last_job_id
+FROM listed GROUP BY 1
+"""

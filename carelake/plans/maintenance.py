@@ -96,7 +96,7 @@ def delete_jobs_by_poster(t: Tables, given_name: str | None = None, surname: str
     g = F.lower(F.lit(given_name)) if given_name is not None else dg
     s = F.lower(F.lit(surname)) if surname is not None else ds
     hit = posters.where((F.lower("given_name") == g) & (F.lower("surname") == s)).select("job_id").distinct()
-    apps = t.applications.groupBy("job_id").agg(F.count(F.lit(1)).alias("applications_deleted"))
+    apps = t.applications.join(hit, "job_id", "left_semi").groupBy("job_id").agg(F.count(F.lit(1)).alias("applications_deleted"))
     per_job = (hit.join(apps, "job_id", "left")
                .select("job_id", F.coalesce("applications_deleted", F.lit(0)).cast("bigint")
                        .alias("applications_deleted")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import contains_ci, enum_eq, norm
+from carelake.operators.pieces import containing
 from carelake.plans.common import most_common_normalized, name_block
 from carelake.session import shared_root
 from carelake.tables import Tables, load_tables
@@ -31,9 +32,12 @@ def confirmed_appointment_parties(t: Tables, status: str = "confirmed") -> DataF
                     "member_given_name", "member_surname", "appointment_date", "appointment_time"))
 
 
-def jobs_mentioning(t: Tables, phrase: str = "soft-spoken") -> DataFrame:
-    """Jobs whose requirements contain ``phrase`` as a case-insensitive literal substring."""
-    return t.jobs.where(contains_ci("other_requirements", phrase)).select("job_id", "other_requirements")
+def jobs_mentioning(t: Tables, phrase: str = "soft-spoken", pieces: DataFrame | None = None) -> DataFrame:
+    """Jobs whose requirements contain ``phrase`` as a case-insensitive literal substring.
+
+    ``pieces`` is an optional table of the requirements' pieces by job_id (see :mod:`carelake.operators.pieces`).
+    """
+    return containing(t.jobs.select("job_id", "other_requirements"), "job_id", "other_requirements", phrase, pieces)
 
 
 def work_hours_by_type(t: Tables, caregiving_type: str = "babysitter") -> DataFrame:

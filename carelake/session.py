@@ -49,3 +49,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-reused folder for one run of ``job``."""
     return f"{shared_root(spark)}/carelake/{job}/{uuid.uuid4().hex}"
+
+
+def resumable_dir(spark: SparkSession, job: str) -> str:
+    """Where a job that can be stopped and continued keeps its work.
+
+    With ``carelake.resume.dir`` set, a rerun finds what an earlier run of the
+    same job finished there; without it, each run starts afresh.
+    """
+    root = spark.conf.get("carelake.resume.dir", None)
+    return f"{root.rstrip('/')}/{job}" if root else new_run_dir(spark, job)

@@ -38,6 +38,11 @@ def write_snapshot(tables: Tables, path: str, names: tuple[str, ...] | None = No
     return tables.with_tables(**written)
 
 
+def changed_tables(old: Tables, new: Tables) -> tuple[str, ...]:
+    """Names of the tables that ``new`` replaces; the others are the same scans as in ``old``."""
+    return tuple(name for name, df in new.items() if df is not old.get(name))
+
+
 def create_tables(spark: SparkSession, path: str) -> Tables:
     """Create the seven typed, empty tables under a new snapshot folder and return them.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import status_machine as sm
 from carelake.operators.batch import distinct_requests, settle
-from carelake.session import new_run_dir
+from carelake.session import resumable_dir
 from carelake.sources.keyed import create_keyed, read_keyed, upsert_keyed, versions
 from carelake.sources.snapshots import write_once
 from carelake.streaming.common import all_batches, earlier_batches, read_stream, write_batch
@@ -114,4 +114,4 @@ def stream_appointment_actions(spark: SparkSession, source: str, tables_path: st
 
 def run_stream_appointment_actions(spark: SparkSession, path: str) -> DataFrame:
     return stream_appointment_actions(spark, table_path(path, "appointment_actions"), path,
-                                      new_run_dir(spark, "stream_appointment_actions"))
+                                      resumable_dir(spark, "stream_appointment_actions"))

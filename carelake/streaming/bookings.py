@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans.appointments import DEFAULT_AS_OF, appointment_rows, book_appointments
 from carelake.schema import SCHEMAS
-from carelake.session import new_run_dir
+from carelake.session import new_run_dir, resumable_dir
 from carelake.sources.snapshots import write_once, write_table
 from carelake.streaming.common import all_batches, earlier_batches, read_stream, write_batch
 from carelake.tables import load_tables, table_path
@@ -63,8 +63,11 @@ def stream_booking_requests(spark: SparkSession, source: str, tables_path: str,
 
 
 def run_stream_booking_requests(spark: SparkSession, path: str) -> DataFrame:
-    return stream_booking_requests(spark, table_path(path, "booking_requests"), path,
-                                   new_run_dir(spark, "stream_booking_requests"))
+    """Run the booking stream, publish the appointments table with the accepted bookings, and return the outcomes."""
+    out_dir = resumable_dir(spark, "stream_booking_requests")
+    outcomes = stream_booking_requests(spark, table_path(path, "booking_requests"), path, out_dir)
+    write_table(appointments_after_bookings(spark, path, out_dir), new_run_dir(spark, "stream_booking_requests"), "appointments")
+    return outcomes
 
 
 def appointments_after_bookings(spark: SparkSession, tables_path: str, out_dir: str) -> DataFrame:
@@ -75,6 +78,6 @@ def appointments_after_bookings(spark: SparkSession, tables_path: str, out_dir:
 
 def run_appointments_after_bookings(spark: SparkSession, path: str) -> DataFrame:
     """Run the booking stream, then publish the whole appointments table."""
-    out_dir = new_run_dir(spark, "appointments_after_bookings")
+    out_dir = resumable_dir(spark, "appointments_after_bookings")
     start_booking_stream(spark, table_path(path, "booking_requests"), path, out_dir).awaitTermination()
-    return write_table(appointments_after_bookings(spark, path, out_dir), out_dir, "appointments")
+    return write_table(appointments_after_bookings(spark, path, out_dir), new_run_dir(spark, "appointments_after_bookings"), "appointments")

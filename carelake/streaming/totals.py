@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import enum_eq
-from carelake.session import new_run_dir
+from carelake.session import resumable_dir
 from carelake.sources.keyed import change_keyed, create_keyed, read_keyed, versions
 from carelake.streaming.actions import start_action_stream
 from carelake.tables import load_tables, table_path
@@ -57,6 +57,6 @@ def live_caregiver_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_live_caregiver_totals(spark: SparkSession, path: str) -> DataFrame:
     """Stream the whole action log and return the totals it leaves."""
-    out_dir = new_run_dir(spark, "live_caregiver_totals")
+    out_dir = resumable_dir(spark, "live_caregiver_totals")
     start_totals_stream(spark, table_path(path, "appointment_actions"), path, out_dir).awaitTermination()
     return live_caregiver_totals(spark, out_dir)
