@@ -32,7 +32,7 @@ def distinct_requests(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["request_seq"])
 
 
-FILTER_WORDS = 1 << 15  # 256 kB; over 100,000 keys still leave it mostly empty
+FILTER_WORDS = 1 << 14  # 128 kB; 100,000 keys fill a sixth of it
 
 
 def _filter_places(keys: list[str]) -> list[Column]:

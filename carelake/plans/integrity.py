@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import canonical_enum, col, in_domain_ci, in_domain_exact
 from carelake.functions.values import email_ok, has_at_most_decimals, phone_ok
-from carelake.operators.batch import settle
 from carelake.schema import (CARE_TYPES, DEFAULTS, ENTITY_TABLES, ENUMS, FOREIGN_KEYS, GENDERS, MAX_LENGTHS,
                              NOT_NULL, PRIMARY_KEYS, SCHEMAS)
 from carelake.session import new_run_dir, resumable_dir
-from carelake.sources.snapshots import complete_attempts, write_once
+from carelake.sources.snapshots import complete_attempts, materialize, write_once
 from carelake.tables import Tables, load_tables, read_table, table_path
 
 
@@ -155,7 +154,8 @@ def integrity_audit(t: Tables) -> DataFrame:
         return t.get(table).select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).cast("bigint").alias("row_key"),
                                    broken.alias("rules"), _named_keys(table).alias("keys"))
 
-    notes = settle(_union([noted(table) for table in ENTITY_TABLES]))
+    spark = t.users.sparkSession
+    notes = materialize(_union([noted(table) for table in ENTITY_TABLES]), new_run_dir(spark, "integrity_audit"), "notes")
     keys = notes.select("table_name", "row_key", F.inline("keys")).where(F.col("value").isNotNull())
     owned = F.col("rule").startswith("duplicate")
     faulty = keys.groupBy("kind", "value").agg(F.sum(owned.cast("int")).alias("owners")).where("owners != 1")

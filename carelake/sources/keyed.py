@@ -67,8 +67,9 @@ def _write_parts(rows: DataFrame, table: str, of: Version) -> dict[str, str]:
     return {n.split("=")[1]: f"{folder}/{n}" for n in names if n.startswith(f"{PART}=")}
 
 
-def create_keyed(rows: DataFrame, table: str, key: str, parts: int = 256) -> Version:
-    """Write ``rows`` as the first version of a new table."""
+def create_keyed(rows: DataFrame, table: str, key: str, parts: int | None = None) -> Version:
+    """Write ``rows`` as the first version of a new table, by default in as many parts as a shuffle has."""
+    parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first = Version(1, key, parts, json.loads(rows.schema.json()), {})
     return _publish(rows.sparkSession, table, Version(1, key, parts, first.schema, _write_parts(rows, table, first)))
 

@@ -32,7 +32,6 @@ from carelake.tables import load_tables, table_path
 OUTCOME_SCHEMA = "request_seq bigint, appointment_id bigint, outcome string, status_after string"
 STATUS_SCHEMA = ("appointment_id bigint, status string, appointment_date date, appointment_time string, "
                  "work_hours decimal(4,2), last_request_seq bigint")
-STATE_PARTS = 64
 STATE_COLUMNS = ["status", "appointment_date", "appointment_time", "work_hours"]
 
 
@@ -65,7 +64,7 @@ def start_action_stream(spark: SparkSession, source: str, tables_path: str, out_
     stored = load_tables(spark, tables_path).appointments
     state = f"{out_dir}/state"
     if not versions(spark, state):
-        create_keyed(spark.createDataFrame([], STATUS_SCHEMA), state, "appointment_id", STATE_PARTS)
+        create_keyed(spark.createDataFrame([], STATUS_SCHEMA), state, "appointment_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if versions(spark, state)[-1] >= batch_id + 2:

@@ -20,7 +20,6 @@ from carelake.streaming.actions import start_action_stream
 from carelake.tables import load_tables, table_path
 
 TOTALS = {"confirmed_appointments": "bigint", "confirmed_hours": "decimal(14,2)", "confirmed_cost": "decimal(20,2)"}
-TOTAL_PARTS = 64
 
 
 def confirmed_totals(appointments: DataFrame, sign: int = 1) -> DataFrame:
@@ -40,7 +39,7 @@ def start_totals_stream(spark: SparkSession, source: str, tables_path: str, out_
     """Start keeping the totals under ``out_dir`` current; returns the running query."""
     totals = f"{out_dir}/totals"
     if not versions(spark, totals):
-        create_keyed(confirmed_totals(load_tables(spark, tables_path).appointments), totals, "caregiver_user_id", TOTAL_PARTS)
+        create_keyed(confirmed_totals(load_tables(spark, tables_path).appointments), totals, "caregiver_user_id")
 
     def add(batch_id: int, before: DataFrame, after: DataFrame) -> None:
         if versions(spark, totals)[-1] < batch_id + 2:
