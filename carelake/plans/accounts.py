@@ -148,6 +148,11 @@ def run_register_caregivers(spark: SparkSession, path: str) -> DataFrame:
     return commit_registrations(spark, path, requests, "caregiver")
 
 
+def run_register_members(spark: SparkSession, path: str) -> DataFrame:
+    requests = read_table(spark, path, "sign_up_requests").where(F.col("role") == "member")
+    return commit_registrations(spark, path, requests, "member")
+
+
 # Patches and overwrites --------------------------------------------------------
 
 def caregiver_patch_outcomes(t: Tables, updates: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def withdraw_applications(t: Tables, requests: DataFrame) -> tuple[DataFrame, Da
                              allowMissingColumns=True)
                 .select("request_seq", "outcome", F.lit(None).cast("bigint").alias("row_id"), *PAIR))
     gone = outcomes.where(F.col("outcome") == "ok").select(*PAIR).distinct()
-    return outcomes.drop(*PAIR), t.applications.join(gone, PAIR, "left_anti")
+    return outcomes.drop(*PAIR), t.applications.join(gone, PAIR, "left_anti").select(*t.applications.columns)
 
 
 def run_submit_applications(spark: SparkSession, path: str) -> DataFrame:

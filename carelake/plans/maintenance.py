@@ -107,12 +107,11 @@ def delete_jobs_by_poster(t: Tables, given_name: str | None = None, surname: str
 def delete_users_by_street(t: Tables, street: str | None = None) -> tuple[Tables, DataFrame]:
     """Delete the users behind any address on the street, with every dependent row.
 
-    Streets match ignoring case and trailing spaces. Without a street, the most
-    common street (trimmed, any case) is used. Returns the new snapshot and
-    rows deleted per table.
+    Streets match ignoring case and spaces at both ends. Without a street, the
+    most common one is used. Returns the new snapshot and rows deleted per table.
     """
-    key = F.lit(street.rstrip().lower()) if street is not None else most_common(t.addresses, norm("street"))[0]
-    owners = (t.addresses.where(rtrim_lower("street") == key).select(F.col("member_user_id").alias("user_id"))
+    key = norm(F.lit(street)) if street is not None else most_common(t.addresses, norm("street"))[0]
+    owners = (t.addresses.where(norm("street") == key).select(F.col("member_user_id").alias("user_id"))
               .join(t.members.select(F.col("member_user_id").alias("user_id")), "user_id", "left_semi")
               .distinct())
     return delete_users_everywhere(t, owners)
