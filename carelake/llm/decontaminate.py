@@ -10,9 +10,12 @@ bit-parallel algorithm measures the edit distance of the whole passage. An item
 counts as leaked if one of its passages is found.
 
 Texts are compared by their lower-cased words; ASCII punctuation and white
-space only part them. Null documents are empty. Null items and items of under 20 bytes
-name nothing that could be told from chance and are left out. Repeated items
-are found once.
+space only part them. Items of under 20 bytes are too short for edits and must
+stand in a document as they are, as whole words. Null documents are empty; null
+items and items without words are in no document. Repeated items are found once.
+
+A large benchmark is searched in blocks of items, each in a pass of its own, so
+a worker holds the automaton of one block.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.session import new_run_dir
 from carelake.tables import read_table
 
 EDITS_PER_CHAR = 0.08
@@ -84,8 +88,11 @@ class PassageIndex:
     def __init__(self, items: list[tuple[int, str]], edits_per_char: float = EDITS_PER_CHAR):
         self.passages: list[tuple[int, int, int, dict[str, int]]] = []
         pieces: dict[str, list[tuple[int, int, str, bool]]] = {}
+        short: dict[str, list[int]] = {}
         for item, text in items:
             whole = folded((text or "").encode())
+            if 0 < len(whole) < SHORTEST_ITEM:
+                short.setdefault(f" {whole} ", []).append(item)
             for part in passages(whole) if len(whole) >= SHORTEST_ITEM else []:
                 edits = int(edits_per_char * len(part))
                 bits: dict[str, int] = {}
@@ -101,10 +108,16 @@ class PassageIndex:
             self.automaton.add_word(piece, (len(piece), places))
         if pieces:
             self.automaton.make_automaton()
+        self.short = ahocorasick.Automaton()
+        for words, places in short.items():
+            self.short.add_word(words, places)
+        if short:
+            self.short.make_automaton()
 
     def find(self, text: str) -> dict[int, int]:
         """Item ids with the smallest edit distance of a passage of theirs in the text."""
         near: dict[int, set[int]] = {}
+        found = {item: 0 for _, items in (self.short.iter(f" {text} ") if len(self.short) else ()) for item in items}
         if self.passages:
             for last, (length, places) in self.automaton.iter(text):
                 end, start = last + 1, last + 1 - length
@@ -113,7 +126,6 @@ class PassageIndex:
                     beside = text[end:end + reach] if ahead else text[max(0, start - reach):start][::-1]
                     if follows(partner, beside):
                         near.setdefault(passage, set()).add(start - offset)
-        found: dict[int, int] = {}
         for passage, starts in near.items():
             item, length, edits, bits = self.passages[passage]
             spans: list[list[int]] = []
@@ -153,17 +165,26 @@ def leaks_column(spark: SparkSession, items: list[tuple[int, str]], text: str =
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, distance) for every benchmark item found in a document."""
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, distance int")
+    spark, parts = docs.sparkSession, []
     for items in _blocks(benchmark):
-        leaks = docs.select("doc_id", F.explode(leaks_column(docs.sparkSession, items)).alias("leak"))
-        found = found.unionByName(leaks.select("doc_id", "leak.*"))
-    return found
+        leaks = docs.select("doc_id", F.explode(leaks_column(spark, items)).alias("leak")).select("doc_id", "leak.*")
+        if parts or len(items) == BLOCK_ITEMS:  # written, as another block may follow
+            parts.append(new_run_dir(spark, "benchmark-leaks"))
+            leaks.write.parquet(parts[-1])
+        else:
+            return leaks
+    return spark.read.schema("doc_id long, item_id long, distance int").parquet(*parts) if parts else spark.createDataFrame([], "doc_id long, item_id long, distance int")
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows in which no benchmark item is found."""
+    spark = docs.sparkSession
     for items in _blocks(benchmark):
-        docs = docs.where(F.size(leaks_column(docs.sparkSession, items)) == 0)
+        docs = docs.where(F.size(leaks_column(spark, items)) == 0)
+        if len(items) == BLOCK_ITEMS:
+            path = new_run_dir(spark, "without-leaks")
+            docs.write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
 
 

@@ -29,6 +29,7 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 300  # whose labelled spans train the network
 WINDOW, STRIDE, HIDDEN, BATCH, UPDATES = 64, 32, 16, 32, 450
 ADDED_PHONE_DIGITS = 9  # fewer may be a date
+PART, GROUP = 1024, 1 << 17  # characters of a long stretch read at once, and of all parts decoded together
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # starting at a run's first digit only keeps long runs of digits from being read again and again
@@ -178,24 +179,38 @@ class SpanTagger:
                     value -= (rate * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-6)).astype(np.float32)
         return self
 
-    def decode(self, scores: np.ndarray) -> np.ndarray:
-        """The best path of tags over one stretch."""
-        best, come = scores[0], np.empty(scores.shape, np.int64)
-        for t in range(1, len(scores)):
-            ways = best[:, None] + self.w["next"]
-            come[t] = ways.argmax(0)
-            best = ways.max(0) + scores[t]
-        path = np.empty(len(scores), np.int64)
-        path[-1] = best.argmax()
-        for t in range(len(scores) - 1, 0, -1):
-            path[t - 1] = come[t, path[t]]
-        return path
-
-
-def stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of the text within half a window of a digit or at sign."""
+    def decode(self, stretches: list[np.ndarray]) -> list[np.ndarray]:
+        """The best path of tags over each stretch of scores, all stretches together."""
+        length = np.array([len(s) for s in stretches])
+        scores = np.zeros((len(stretches), length.max(), N_TAGS), np.float32)
+        for k, own in enumerate(stretches):
+            scores[k, :len(own)] = own
+        best, come = scores[:, 0], np.empty(scores.shape, np.int8)
+        for t in range(1, scores.shape[1]):
+            ways, goes_on = best[:, :, None] + self.w["next"], (t < length)[:, None]
+            come[:, t] = np.where(goes_on, ways.argmax(1), np.arange(N_TAGS))
+            best = np.where(goes_on, ways.max(1) + scores[:, t], best)
+        path, rows = np.empty(scores.shape[:2], np.int64), np.arange(len(stretches))
+        path[:, -1] = best.argmax(1)
+        for t in range(scores.shape[1] - 1, 0, -1):
+            path[:, t - 1] = come[rows, t, path[:, t]]
+        return [path[k, :n] for k, n in enumerate(length)]
+
+
+def covered(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
+    """One byte for each character: whether a span holds it."""
+    mask = bytearray(len(text))
+    for _, start, end in spans:
+        mask[start:end] = b"\1" * (end - start)
+    return mask
+
+
+def stretches(text: str, known: bytearray | None = None) -> list[tuple[int, int]]:
+    """Parts of the text within half a window of a digit or at sign that no known span holds."""
     found: list[list[int]] = []
     for m in re.finditer("[0-9@]+", text):
+        if known is not None and known.find(0, m.start(), m.end()) < 0:
+            continue
         low, high = max(0, m.start() - STRIDE), min(len(text), m.end() + STRIDE)
         if found and low <= found[-1][1]:
             found[-1][1] = high
@@ -211,36 +226,40 @@ def _spans_of(path: np.ndarray, start: int) -> list[tuple[str, int, int]]:
 
 
 def added_spans(tagger: SpanTagger, texts: list[tuple[str, list]]) -> list[list[tuple[str, int, int]]]:
-    """What the network adds to each text's pattern spans, which are given with it."""
-    places = [(k, a, b) for k, (text, _) in enumerate(texts) for a, b in stretches(text)]
+    """What the network adds to each text's pattern spans, which are given with it.
+
+    A long stretch is read in parts with a window's margin at both sides; a
+    span counts in the part where it begins.
+    """
+    masks = [covered(text, known) for text, known in texts]
+    places = [(k, max(a, c - WINDOW), c, min(c + PART, b), min(c + PART + WINDOW, b))
+              for k, (text, _) in enumerate(texts) for a, b in stretches(text, masks[k]) for c in range(a, b, PART)]
+    places.sort(key=lambda p: p[4] - p[1])  # parts of like length are decoded together
     added: list[list[tuple[str, int, int]]] = [[] for _ in texts]
     middle = 1 + np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]).astype(np.float32)[:, None]
-    group: list[tuple[int, int, int]] = []
-    size = 0
-    for n, place in enumerate(places):
-        group.append(place)
-        size += place[2] - place[1]
-        if size < 1 << 17 and n + 1 < len(places):
-            continue
+    while places:
+        size = max(1, GROUP // (places[-1][4] - places[-1][1]))
+        group, places = places[-size:], places[:-size]
         windows, starts = [], []
-        for k, a, b in group:
+        for k, a, _, _, b in group:
             read = np.pad(symbols(texts[k][0][a:b]), (0, WINDOW))
             starts.append(range(0, max(1, b - a - STRIDE), STRIDE))
             windows += [read[s:s + WINDOW] for s in starts[-1]]
-        scores, at = tagger.emissions(np.stack(windows)), 0
-        for (k, a, b), own in zip(group, starts):
-            text, known = texts[k]
+        scores, at, joined = tagger.emissions(np.stack(windows)), 0, []
+        for (k, a, _, _, b), own in zip(group, starts):
             total, weight = np.zeros((b - a + WINDOW, N_TAGS), np.float32), np.zeros((b - a + WINDOW, 1), np.float32)
             for s in own:
                 total[s:s + WINDOW] += scores[at] * middle
                 weight[s:s + WINDOW] += middle
                 at += 1
-            for kind, start, end in _spans_of(tagger.decode(total[:b - a] / weight[:b - a]), a):
+            joined.append(total[:b - a] / weight[:b - a])
+        for (k, a, first, last, _), path in zip(group, tagger.decode(joined)):
+            text = texts[k][0]
+            for kind, start, end in _spans_of(path, a):
                 alone = not text[start - 1:start].isalnum() and not text[end:end + 1].isalnum()
                 enough = kind != "phone" or len(_digits(text[start:end])) >= ADDED_PHONE_DIGITS
-                if alone and enough and CHECKS[kind](text[start:end]) and not any(s < end and start < e for _, s, e in known):
+                if first <= start < last and alone and enough and CHECKS[kind](text[start:end]) and masks[k].find(1, start, end) < 0:
                     added[k].append((kind, start, end))
-        group, size = [], 0
     return added
 
 
@@ -275,7 +294,12 @@ def training_windows(sample: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for text in sample:
         # numbers that read as a longer one are labelled as that; the checks come later
         spans = sorted(shaped_spans(text), key=lambda s: (s[1] - s[2], KINDS.index(s[0])))
-        spans = [s for k, s in enumerate(spans) if not any(a < s[2] and s[1] < b for _, a, b in spans[:k]) and (s[0] == "email" or len(_digits(text[s[1]:s[2]])) > 7 or s[0] == "ip")]
+        taken, free = bytearray(len(text)), []
+        for kind, a, b in spans:
+            if taken.find(1, a, b) < 0 and (kind in ("email", "ip") or len(_digits(text[a:b])) > 7):
+                free.append((kind, a, b))
+            taken[a:b] = b"\1" * (b - a)
+        spans = free
         for version, own in ((text, spans), other_spellings(text, spans, zlib.crc32(text.encode()))):
             label = tags(len(version), own)
             for a, b in stretches(version)[:20]:
@@ -287,9 +311,13 @@ def training_windows(sample: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_tagger(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> SpanTagger:
-    """Fit on ``size`` documents with digits or at signs, chosen by hash (of each up to 20 stretches)."""
+    """Fit on ``size`` different texts with digits or at signs, chosen by hash (of each up to 20 stretches).
+
+    Only these texts reach the driver: the hash up to which they are taken is found first.
+    """
     marked = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h"), "text")
-    sample = marked.orderBy("h").limit(size).toPandas()["text"].tolist()
+    edge = marked.select("h").distinct().orderBy("h").limit(size).agg(F.max("h")).first()[0]
+    sample = marked.where(F.col("h") <= F.lit(edge)).groupBy("h").agg(F.first("text").alias("text")).toPandas().sort_values("h")["text"].tolist()
     return SpanTagger().fit(*training_windows(sample))
 
 

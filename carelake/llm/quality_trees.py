@@ -124,7 +124,11 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     docs.select("doc_id", features_column().alias("features")).write.parquet(path)
     measured = spark.read.parquet(path)
     known = labels.where("quality is not null").where(~held_out()).select("doc_id", "quality")
-    sample = (measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS).select("features", "quality").toPandas())
+    # the hash up to which rows teach is found from the labels alone, so only those rows reach the driver
+    known = known.dropDuplicates(["doc_id"]).withColumn("h", F.xxhash64("doc_id"))
+    edge = known.select("h").orderBy("h").limit(TRAIN_ROWS).agg(F.max("h")).first()[0]
+    chosen = measured.join(known.where(F.col("h") <= F.lit(edge)), "doc_id").dropDuplicates(["doc_id"])
+    sample = chosen.select("h", "features", "quality").toPandas().sort_values("h", kind="stable")
     rows = np.stack(sample["features"]) if len(sample) else np.zeros((0, 9 + len(_CLASSES)), np.float32)
     trees = spark.sparkContext.broadcast(fit_trees(rows, sample["quality"].to_numpy(float)))
 

@@ -307,7 +307,8 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERMS)
     p = _exact("1 + (UNIT * cast(n + 1 as decimal(19,0))) div own").alias("p")
     q = _exact("1 + (UNIT * cast(total + 1 as decimal(19,0))) div whole").alias("q")
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    apart = (each.drop("lang").join(sizes, "group").select("lang", "source", F.col("term").alias("item"), p, q).where("p > q")
+    # the driver holds the list of groups already, so it is small enough to broadcast
+    apart = (each.drop("lang").join(F.broadcast(sizes), "group").select("lang", "source", F.col("term").alias("item"), p, q).where("p > q")
              .select("lang", "source", F.lit("term").alias("part"), "item", F.expr("((p - q) * (p - q)) div q").alias("value"))
              .withColumn("rank", rank).where(F.col("rank") <= top))
 

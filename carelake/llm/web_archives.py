@@ -4,8 +4,9 @@ An ARC file begins with a ``filedesc:`` record that names its version; each
 record is a header line, whose fields depend on the version, and as many bytes
 as the line declares. Spark reads all archives once for an index of records
 with payload digests, finds for each digest its first record in archive order,
-and then writes WARC files: the first record of equal payloads as a response,
-the others as revisits of it. Small payloads are always responses.
+and then writes WARC files: the first record of equal payloads as a response (or
+as a resource, if it has no HTTP headers), the others as revisits of it. Small
+payloads are never revisits.
 
 Record ids are derived from an archive's name and the record's place, so a
 repeated task writes the same records; each attempt writes files of its own
@@ -25,10 +26,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.session import new_run_dir
+
 SMALLEST_REVISIT = 100
+TASK_BYTES = 32 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELDS = {b"1": ("url", "ip", "date", "type", "length"),
           b"2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length")}
@@ -106,7 +110,7 @@ def warc_record(archive: str, record: ArcRecord, first: str | None) -> bytes:
     """The gzipped WARC record; ``first``: id of the record that this one repeats."""
     headers, payload = record.split()
     block = headers if first else record.block
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if first else 'response'}", f"WARC-Record-ID: {_record_id(archive, record.member, record.inner)}",
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if first else 'response' if headers else 'resource'}", f"WARC-Record-ID: {_record_id(archive, record.member, record.inner)}",
              f"WARC-Date: {_warc_date(record.fields.get('date', ''))}", f"WARC-Target-URI: {record.fields.get('url', '')}", f"WARC-IP-Address: {record.fields.get('ip', '')}",
              f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}", f"WARC-Payload-Length: {len(payload)}",
              f"Content-Type: {'application/http;msgtype=response' if headers else record.fields.get('type', '')}", f"Content-Length: {len(block)}"]
@@ -166,7 +170,10 @@ def convert_archives(archives: DataFrame, folder: str, smallest_revisit: int = S
             source.close()
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"])], ["path"])
 
-    ordered = decided.select("path", "member", "inner", "version", "first").repartitionByRange("path", "member").sortWithinPartitions("path", "member", "inner")
+    # the rows are small but stand for whole payloads, so their number of tasks follows the payloads
+    archived, payload = index.agg(F.count_distinct("path"), F.sum("size")).first()
+    tasks = max(1, archived, (payload or 0) // TASK_BYTES)
+    ordered = decided.select("path", "member", "inner", "version", "first").repartitionByRange(tasks, "path", "member").sortWithinPartitions("path", "member", "inner")
     ordered.mapInArrow(convert, "path string").write.parquet(f"{folder}/files")
     return spark.read.parquet(f"{folder}/files")
 
@@ -187,10 +194,25 @@ def read_warc(files: DataFrame) -> DataFrame:
                         kind, block = named["WARC-Type"], block[:int(named["Content-Length"])]
                         http, payload = ArcRecord(0, 0, {}, block).split()
                         digest, size = named["WARC-Payload-Digest"].removeprefix("sha256:"), int(named["WARC-Payload-Length"])
-                        if kind == "response" and (hashlib.sha256(payload).hexdigest(), len(payload)) != (digest, size):
+                        if kind != "revisit" and (hashlib.sha256(payload).hexdigest(), len(payload)) != (digest, size):
                             raise ValueError(f"{path}: the payload of {named['WARC-Record-ID']} isn't what its header says")
                         rows.append((named["WARC-Record-ID"], kind, named["WARC-Target-URI"], named["WARC-Date"], http.decode("utf-8", "replace"), size, digest, named.get("WARC-Refers-To")))
                 kinds = [pa.int64() if k == 5 else pa.string() for k in range(8)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 8, kinds)], [c.split(" ")[0] for c in RECORD.split(", ")])
 
     return files.repartition(max(1, files.count())).mapInArrow(read, RECORD)
+
+
+def payloads_by_key(records: DataFrame, key: F.Column) -> DataFrame:
+    """Payload size and digest, record type and the key a revisit refers to, for records of :func:`read_warc`.
+
+    ``key`` takes each record's own key from its columns; records without one (null) are left out.
+    """
+    folder = new_run_dir(records.sparkSession, "archived-payloads")
+    records.select(key.alias("key"), "record_id", "record_type", "payload_bytes", "payload_digest", "refers_to").write.parquet(folder)
+    found = records.sparkSession.read.parquet(folder).where("key is not null")
+    columns = ["key", "payload_bytes", "payload_digest", "record_type"]
+    named = found.where("refers_to is null").select(F.col("record_id").alias("refers_to"), F.col("key").alias("first"))
+    repeated = found.where("refers_to is not null").join(named, "refers_to", "left")
+    return (found.where("refers_to is null").select(*columns, F.lit(None).cast(found.schema["key"].dataType).alias("refers_to"))
+            .unionByName(repeated.select(*columns, F.col("first").alias("refers_to"))))

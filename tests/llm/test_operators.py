@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from carelake.llm import (decontaminate, licenses, mixing, perplexity, personal_data, quality_trees, simhash, token_files,
@@ -138,10 +139,59 @@ def test_edited_benchmark_passages_are_found(spark):
     rng = random.Random(6)
     items = [(k, sentence(rng, 40)) for k in range(8)] + [(90, None), (91, "short"), (0, None)]
     edited = items[3][1].replace("river", "rivre").upper()
-    data = [(1, f"before {items[2][1]} after"), (2, f"x, {edited}!"), (3, sentence(rng, 300)), (4, None), (5, "short")]
+    data = [(1, f"before {items[2][1]} after"), (2, f"x, {edited}!"), (3, sentence(rng, 300)), (4, None), (5, "short"), (6, "a Short, one"), (7, "shorter ashort")]
     docs, benchmark = spark.createDataFrame(data, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(1, 2), (2, 3)}
-    assert sorted(r["doc_id"] for r in decontaminate.drop_leaking_documents(docs, benchmark).collect()) == [3, 4, 5]
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(1, 2), (2, 3), (5, 91), (6, 91)}
+    assert sorted(r["doc_id"] for r in decontaminate.drop_leaking_documents(docs, benchmark).collect()) == [3, 4, 7]
+
+
+def test_blocks_of_a_benchmark_find_what_one_search_finds(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(k, sentence(rng, 12)) for k in range(7)]
+    docs = spark.createDataFrame([(k, f"so {items[k % 9][1]} and" if k % 9 < 7 else "nothing") for k in range(40)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    search = lambda: (sorted(map(tuple, decontaminate.find_leaks(docs, benchmark).collect())), sorted(r["doc_id"] for r in decontaminate.drop_leaking_documents(docs, benchmark).collect()))
+    whole = search()
+    assert len(whole[0]) == 32 and whole[1] == [k for k in range(40) if k % 9 > 6]
+    for size in (7, 3):
+        monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", size)
+        assert search() == whole
+
+
+def nearest(part, text):
+    """Fewest edits between ``part`` and any part of ``text``, by the full table."""
+    row = [0] * (len(text) + 1)
+    for k, a in enumerate(part):
+        new = [k + 1]
+        for j, b in enumerate(text):
+            new.append(min(row[j] + (a != b), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row)
+
+
+def test_search_equals_measuring_every_passage():
+    """Made-up items with more and fewer edits than allowed; what the search finds is what the full table finds."""
+    rng = random.Random(12)
+    items = [(k, sentence(rng, rng.randrange(3, 30))) for k in range(12)] + [(50, "two hills"), (51, "a")]
+    index, found = decontaminate.PassageIndex(items), 0
+    for _ in range(60):
+        text = list(sentence(rng, 4) + " " + rng.choice(items)[1] + " " + sentence(rng, 4))
+        for _ in range(rng.randrange(12)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randrange(2)] = rng.choice(["", "x", "yz", " "])
+        text, want = decontaminate.folded("".join(text).encode()), {}
+        for item, own in items:
+            own = decontaminate.folded(own.encode())
+            if len(own) < decontaminate.SHORTEST_ITEM:
+                if f" {own} " in f" {text} ":
+                    want[item] = 0
+                continue
+            near = [d for part in decontaminate.passages(own) if (d := nearest(part, text)) <= int(decontaminate.EDITS_PER_CHAR * len(part))]
+            if near:
+                want[item] = min(near)
+        assert index.find(text) == want
+        found += len(want)
+    assert found > 20
 
 
 def test_edit_distance_equals_the_full_table():
@@ -222,6 +272,35 @@ def test_patterns_and_network_find_personal_data(spark):
     assert got[3] == [("phone", 6, 18, False)] and not got[2] and not got[4] and not got[5]
 
 
+def test_network_finds_most_numbers_in_spellings_without_a_pattern():
+    rng = random.Random(10)
+    tagger = personal_data.SpanTagger().fit(*personal_data.training_windows([private_text(rng) for _ in range(250)]))
+    planted, caught = collections.Counter(), collections.Counter()
+    for k in range(150):  # texts that taught nothing
+        text = private_text(rng)
+        text, spans = personal_data.other_spellings(text, personal_data.base_spans(text), k)
+        known = personal_data.base_spans(text)
+        added = personal_data.added_spans(tagger, [(text, known)])[0]
+        planted.update(kind for kind, *_ in spans)
+        caught.update(s[0] for s in spans if s in known or s in added)
+        assert not any(a < end and start < b for _, start, end in added for _, a, b in known)
+    share = {kind: caught[kind] / planted[kind] for kind in planted}
+    assert min(share.values()) > 0.8, share
+
+
+def test_long_lists_of_numbers_are_read_in_parts():
+    """A made-up list without personal data, but for one phone number on the border of two parts."""
+    rng = random.Random(11)
+    tagger = personal_data.SpanTagger().fit(*personal_data.training_windows([private_text(rng) for _ in range(250)]))
+    numbers = "".join(f"{rng.randrange(10, 99)}.{rng.randrange(10, 99)} " for _ in range(40_000))
+    at = 50 * personal_data.PART - 5
+    text = f"{numbers[:at - 16]} river stone at 017-555-2213 over {numbers[at:]}"
+    start = text.index("017-555-2213")
+    assert ("phone", start, start + 12) in personal_data.added_spans(tagger, [(text, [])])[0]
+    addresses = "192.0.2.17 " * 100_000
+    assert personal_data.stretches(addresses, personal_data.covered(addresses, personal_data.base_spans(addresses))) == []
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + b"payload " * 20
     version1 = [(b"http://a/", page), (b"http://b c/", page), (b"http://d/", b"tiny"), (b"http://e/", b"tiny")]
@@ -233,11 +312,28 @@ def test_archives_round_trip(spark, tmp_path):
     (tmp_path / "2.arc.gz").write_bytes(pack.compress(second) + pack.flush())
     files = spark.createDataFrame([(str(tmp_path / n),) for n in ("1.arc", "2.arc.gz")], "path string")
     got = {r["target_uri"]: r for r in web_archives.read_warc(web_archives.convert_archives(files, str(tmp_path / "out"))).collect()}
-    assert {u: r["record_type"] for u, r in got.items()} == {"http://a/": "response", "http://b c/": "revisit", "http://d/": "response", "http://e/": "response", "http://f/": "revisit"}
+    assert {u: r["record_type"] for u, r in got.items()} == {"http://a/": "response", "http://b c/": "revisit", "http://d/": "resource", "http://e/": "resource", "http://f/": "revisit"}
     assert got["http://f/"]["refers_to"] == got["http://a/"]["record_id"] and got["http://a/"]["date"] == "2020-01-02T03:04:05Z"
     assert got["http://f/"]["payload_digest"] == hashlib.sha256(b"payload " * 20).hexdigest()
 
 
+def test_archived_payloads_by_page(spark, tmp_path):
+    """Made-up pages in two archives, some with equal payloads; the first of equal long ones is kept, the others refer to it."""
+    rng = random.Random(13)
+    pages = {k: rng.choice([b"x" * 99, b"y" * 100, b"", "é".encode() * 60, str(k).encode() * 80]) for k in range(60)}
+    for name, keys in (("1.arc", range(30)), ("2.arc", range(30, 60))):
+        blocks = {k: b"HTTP/1.1 200 OK\r\nX-Page: %d\r\n\r\n" % k + pages[k] for k in keys}
+        (tmp_path / name).write_bytes(b"filedesc://x 0 0 text/plain 2\n1\n\n" + b"".join(b"http://p/%d 192.0.2.1 20200102030405 text/html %d\n%s\n" % (k, len(b), b) for k, b in blocks.items()))
+    files = spark.createDataFrame([(str(tmp_path / n),) for n in ("1.arc", "2.arc")], "path string")
+    records = web_archives.read_warc(web_archives.convert_archives(files, str(tmp_path / "out")))
+    got = web_archives.payloads_by_key(records, F.regexp_extract("http_headers", r"X-Page: (\d+)", 1).cast("long"))
+    first = {page: k for k, page in reversed(pages.items())}
+    want = {(k, len(p), hashlib.sha256(p).hexdigest(), *(("revisit", first[p]) if len(p) >= 100 and first[p] != k else ("response", None))) for k, p in pages.items()}
+    assert {tuple(r) for r in got.collect()} == want
+    none = web_archives.read_warc(web_archives.convert_archives(files.limit(0), str(tmp_path / "none")))
+    assert web_archives.payloads_by_key(none, F.lit(1)).count() == 0
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_every_stage_takes_odd_and_empty_tables(spark, docs, tmp_path, empty):
     spark.createDataFrame([(1, "river stone light under green house walks slowly")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
