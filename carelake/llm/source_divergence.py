@@ -37,7 +37,7 @@ from carelake.tables import read_table
 
 TERM = byte_class(bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100)))
 MIN_DOCS, TOP_TERMS, UNIT = 3, 200, 1_000_000_000
-BLOCK, PIECE, WINDOW = 1 << 20, 1 << 13, 1 << 18  # postings in a block, words in a piece, postings merged at once
+BLOCK, PIECE, WINDOW = 1 << 19, 1 << 13, 1 << 18  # postings in a block, words in a piece, postings merged at once
 RUN = "shard int, first binary, terms array<binary>, sizes array<int>, groups array<int>, counts array<long>, docs array<long>"
 MERGED = "lang int, term string, groups array<int>, counts array<long>"
 
