@@ -82,13 +82,9 @@ def apply_defaults(table: str, rows: DataFrame) -> DataFrame:
     return out
 
 
-def number_new_appointments(t: Tables, requests: DataFrame, start_after: Column | None = None) -> DataFrame:
-    """Give requests new appointment ids above every existing id, increasing with request_seq.
-
-    ``start_after`` overrides the high-water mark (for callers that track it).
-    """
-    hwm = start_after if start_after is not None else high_water_mark(t.appointments, "appointment_id")
-    return assign_ids(requests, "request_seq", "appointment_id", hwm)
+def number_new_appointments(t: Tables, requests: DataFrame) -> DataFrame:
+    """Give requests new appointment ids above every existing id, increasing with request_seq."""
+    return assign_ids(requests, "request_seq", "appointment_id", high_water_mark(t.appointments, "appointment_id"))
 
 
 def create_priced_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -139,53 +135,66 @@ def live_slots(appointments: DataFrame, wanted: DataFrame | None = None) -> Data
     return live.distinct()
 
 
-def judge_bookings(t: Tables, requests: DataFrame, earliest: Column) -> DataFrame:
-    """Decide booking requests: one row per distinct request with its ``outcome``.
+def guard_bookings(t: Tables, requests: DataFrame, earliest: Column) -> DataFrame:
+    """Each distinct request with the ``outcome`` it has apart from other requests.
 
     Guards, first failure wins: invalid_input, member_not_found,
-    caregiver_not_found, past_date (a date before ``earliest``),
-    slot_conflict. A slot is taken by a live stored appointment (same
-    caregiver, date and time of day) or by the first request for it that
-    passes every other guard.
+    caregiver_not_found, past_date (a date before ``earliest``) and
+    slot_conflict (a live stored appointment of the caregiver has the same date
+    and time of day).
     """
     reqs = distinct_requests(requests).withColumn("_time", F.col("appointment_time"))
     reqs = exists_in(reqs, t.members, "member_user_id", "member_user_id", "_member")
     reqs = exists_in(reqs, t.caregivers, "caregiver_user_id", "caregiver_user_id", "_carer")
     taken = live_slots(t.appointments, reqs.select(*SLOT).distinct()).withColumn("_taken", F.lit(True))
-    reqs = reqs.join(taken, SLOT, "left")
-    judged = settle(reqs.withColumn("outcome", first_failure([
+    return reqs.join(taken, SLOT, "left").withColumn("outcome", first_failure([
         ("invalid_input", ~F.coalesce(hours_ok("work_hours"), F.lit(False)) | ~F.coalesce(time_ok("_time"),
                                                                                           F.lit(False))),
         ("member_not_found", ~F.col("_member")),
         ("caregiver_not_found", ~F.col("_carer")),
         ("past_date", F.col("appointment_date") < earliest),
         ("slot_conflict", F.coalesce(F.col("_taken"), F.lit(False))),
-    ])))
-    contenders = first_per_key(judged.where(F.col("outcome") == "ok"), SLOT, flag="_first")
-    decided = contenders.withColumn("outcome", F.when(F.col("_first"), "ok").otherwise("slot_conflict"))
-    return (decided.unionByName(judged.where(F.col("outcome") != "ok"), allowMissingColumns=True)
-            .drop("_member", "_carer", "_taken", "_first"))
+    ])).drop("_member", "_carer", "_taken")
 
 
-def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF,
-                      start_after: Column | None = None) -> DataFrame:
-    """Guarded booking: validate, check parties and slot, then price and number accepted requests.
+def first_come(guarded: DataFrame) -> DataFrame:
+    """Of the requests for a slot that pass every guard, the first gets it; the others become slot_conflict."""
+    contenders = first_per_key(guarded.where(F.col("outcome") == "ok"), SLOT, flag="_first")
+    decided = contenders.withColumn("outcome", F.when(F.col("_first"), "ok").otherwise("slot_conflict")).drop("_first")
+    return decided.unionByName(guarded.where(F.col("outcome") != "ok"))
+
+
+def judge_bookings(t: Tables, requests: DataFrame, earliest: Column) -> DataFrame:
+    """Decide booking requests: one row per distinct request with its ``outcome``.
 
-    The guards are those of :func:`judge_bookings`, with ``as_of`` as the
-    earliest date. Returns one row per distinct request with ``outcome`` and
-    the new ``appointment_id`` (NULL unless ok), plus the appointment columns
-    of accepted requests. ``start_after`` replaces the computed high-water
-    mark of appointment ids.
+    A slot is taken by a live stored appointment or by the first request for it
+    that passes every other guard (see :func:`guard_bookings`).
+    """
+    return first_come(settle(guard_bookings(t, requests, earliest)))
+
+
+def enter_bookings(t: Tables, judged: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Price and number accepted requests.
+
+    Returns every judged request with the new ``appointment_id`` (NULL unless
+    ok), plus the appointment columns of accepted requests.
     """
-    judged = judge_bookings(t, requests, F.lit(as_of).cast("date"))
     priced = (judged.where(F.col("outcome") == "ok").join(_rates(t.caregivers), "caregiver_user_id")
               .withColumn("total_cost", price("_rate", "work_hours")).drop("_rate"))
-    accepted = (number_new_appointments(t, priced, start_after).withColumn("status", F.lit("pending"))
+    accepted = (number_new_appointments(t, priced).withColumn("status", F.lit("pending"))
                 .withColumn("created_at", _stamp(as_of)).withColumn("updated_at", _stamp(as_of)))
     rejected = judged.where(F.col("outcome") != "ok").withColumn("appointment_id", F.lit(None).cast("bigint"))
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def book_appointments(t: Tables, requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Guarded booking: validate, check parties and slot, then price and number accepted requests.
+
+    The guards are those of :func:`judge_bookings`, with ``as_of`` as the earliest date.
+    """
+    return enter_bookings(t, judge_bookings(t, requests, F.lit(as_of).cast("date")), as_of)
+
+
 # Whole-row changes and deletes -------------------------------------------------
 
 OVERWRITTEN = ["caregiver_user_id", "member_user_id", "appointment_date", "appointment_time", "work_hours",

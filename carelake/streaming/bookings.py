@@ -1,12 +1,13 @@
 """Booking requests as a stream, with the same guards and ids as the batch booking job.
 
-Each micro-batch is booked against the stored appointments plus every
-appointment accepted by earlier batches, so a slot taken earlier blocks later
-requests and new ids keep increasing. The stored table's largest id is read
-once when the stream starts; each batch only adds the largest id accepted
-so far. Request sequence numbers already decided
-are skipped, so a redelivered request counts once. Outcomes and accepted
-appointments are written per batch id (see :mod:`carelake.streaming.common`).
+What a request may do apart from other requests (its own fields, its parties,
+slots that stored appointments hold) is decided in the micro-batch in which it
+arrives and written under the batch's number. That needs no earlier batch, so
+every batch costs what its own requests cost. Who of several requests gets a
+slot, and the new ids, depend on the order of request numbers and are settled
+when the outcomes or the table are read: one grouping by slot over all guarded
+requests. A request that arrives after higher numbers therefore counts as if it
+had come in time, and neither restarts nor redelivered requests change anything.
 """
 
 from __future__ import annotations
@@ -14,35 +15,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans.appointments import DEFAULT_AS_OF, appointment_rows, book_appointments
-from carelake.schema import SCHEMAS
+from carelake.operators.batch import settle
+from carelake.plans.appointments import DEFAULT_AS_OF, appointment_rows, enter_bookings, first_come, guard_bookings
 from carelake.session import new_run_dir, resumable_dir
-from carelake.sources.snapshots import write_once, write_table
-from carelake.streaming.common import all_batches, earlier_batches, read_stream, write_batch
+from carelake.sources.snapshots import write_table
+from carelake.streaming.common import all_batches, read_stream, write_batch
 from carelake.tables import load_tables, table_path
 
-OUTCOME_SCHEMA = "request_seq bigint, outcome string, row_id bigint"
+GUARDED_SCHEMA = ("caregiver_user_id bigint, appointment_date date, _time string, member_user_id bigint, request_seq bigint, "
+                  "appointment_time string, work_hours decimal(4,2), notes string, outcome string")
 
 
 def start_booking_stream(spark: SparkSession, source: str, tables_path: str, out_dir: str, as_of=DEFAULT_AS_OF,
                          files_per_batch: int | None = None):
     """Start the stream; returns the running query (trigger: all available data, then stop)."""
     base = load_tables(spark, tables_path)
-    appt_schema = SCHEMAS["appointments"]
-    base_top = base.appointments.agg(F.max("appointment_id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decided = earlier_batches(spark, out_dir, "outcomes", batch_id, OUTCOME_SCHEMA).select("request_seq")
-        added = earlier_batches(spark, out_dir, "appointments_added", batch_id, appt_schema)
-        current = base.with_tables(appointments=appointment_rows(base.appointments).unionByName(
-            appointment_rows(added)))
-        fresh = batch.join(decided, "request_seq", "left_anti")
-        top = added.agg(F.max("appointment_id")).first()[0] or 0
-        decisions = book_appointments(current, fresh, as_of, start_after=F.lit(max(base_top, top)).cast("bigint"))
-        saved = write_once(decisions, f"{out_dir}/_work/batch={batch_id}")
-        write_batch(appointment_rows(saved.where(F.col("outcome") == "ok")), out_dir, "appointments_added", batch_id)
-        write_batch(saved.select("request_seq", "outcome", F.col("appointment_id").alias("row_id")), out_dir,
-                    "outcomes", batch_id)
+        write_batch(guard_bookings(base, batch, F.lit(as_of).cast("date")), out_dir, "guarded", batch_id)
 
     return (read_stream(spark, source, files_per_batch).writeStream
             .foreachBatch(process)
@@ -51,29 +41,33 @@ def start_booking_stream(spark: SparkSession, source: str, tables_path: str, out
             .start())
 
 
-def booking_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return all_batches(spark, out_dir, "outcomes", OUTCOME_SCHEMA).select("request_seq", "outcome", "row_id")
+def decided_bookings(spark: SparkSession, tables_path: str, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every request that has arrived, decided in order of request numbers; accepted ones with their appointment columns."""
+    guarded = all_batches(spark, out_dir, "guarded", GUARDED_SCHEMA + ", batch int").drop("batch").dropDuplicates(["request_seq"])
+    return enter_bookings(load_tables(spark, tables_path), first_come(settle(guarded)), as_of)
 
 
 def stream_booking_requests(spark: SparkSession, source: str, tables_path: str, out_dir: str,
                             as_of=DEFAULT_AS_OF, files_per_batch: int | None = None) -> DataFrame:
     """Run the booking stream over everything available and return the outcome per request."""
     start_booking_stream(spark, source, tables_path, out_dir, as_of, files_per_batch).awaitTermination()
-    return booking_outcomes(spark, out_dir)
+    return decided_bookings(spark, tables_path, out_dir, as_of).select("request_seq", "outcome", F.col("appointment_id").alias("row_id"))
 
 
-def run_stream_booking_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Run the booking stream, publish the appointments table with the accepted bookings, and return the outcomes."""
-    out_dir = resumable_dir(spark, "stream_booking_requests")
-    outcomes = stream_booking_requests(spark, table_path(path, "booking_requests"), path, out_dir)
-    write_table(appointments_after_bookings(spark, path, out_dir), new_run_dir(spark, "stream_booking_requests"), "appointments")
-    return outcomes
+def appointments_after_bookings(spark: SparkSession, tables_path: str, out_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The stored appointments plus every booking that the stream writing to ``out_dir`` has accepted."""
+    accepted = decided_bookings(spark, tables_path, out_dir, as_of).where(F.col("outcome") == "ok")
+    return appointment_rows(load_tables(spark, tables_path).appointments).unionByName(appointment_rows(accepted))
 
 
-def appointments_after_bookings(spark: SparkSession, tables_path: str, out_dir: str) -> DataFrame:
-    """The stored appointments plus every booking that the stream writing to ``out_dir`` has accepted."""
-    added = all_batches(spark, out_dir, "appointments_added", SCHEMAS["appointments"])
-    return appointment_rows(load_tables(spark, tables_path).appointments).unionByName(appointment_rows(added))
+def run_stream_booking_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Run the booking stream, publish the appointments table with the accepted bookings, and return the outcomes."""
+    out_dir, run = resumable_dir(spark, "stream_booking_requests"), new_run_dir(spark, "stream_booking_requests")
+    start_booking_stream(spark, table_path(path, "booking_requests"), path, out_dir).awaitTermination()
+    decided = write_table(decided_bookings(spark, path, out_dir), run, "decisions")
+    write_table(appointment_rows(load_tables(spark, path).appointments)
+                .unionByName(appointment_rows(decided.where(F.col("outcome") == "ok"))), run, "appointments")
+    return decided.select("request_seq", "outcome", F.col("appointment_id").alias("row_id"))
 
 
 def run_appointments_after_bookings(spark: SparkSession, path: str) -> DataFrame:

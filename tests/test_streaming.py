@@ -89,12 +89,13 @@ def test_action_stream_restarts_and_equals_replay(spark, sf_tiny, tmp_path):
 
 
 def test_table_after_bookings_does_not_depend_on_batches(spark, sf_tiny, tmp_path):
-    """Cut into several files, read one per batch, the requests give the same table as in one batch."""
+    """Cut into several files, read one per batch and not in order, the requests give the same table as in one batch."""
     requests = pq.read_table(table_path(sf_tiny, "booking_requests")).sort_by("request_seq")
     step = len(requests) // 3 + 1
     for i in range(3):
         pq.write_table(requests.slice(i * step, step), tmp_path / f"{i}.parquet")
-        os.utime(tmp_path / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+        arrival = 1_700_000_000 + (i + 1) % 3  # the last third comes first
+        os.utime(tmp_path / f"{i}.parquet", (arrival, arrival))
     out_dir = new_run_dir(spark, "cut_bookings")
     start_booking_stream(spark, str(tmp_path), sf_tiny, out_dir, files_per_batch=1).awaitTermination()
     cut = appointments_after_bookings(spark, sf_tiny, out_dir)
