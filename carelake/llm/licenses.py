@@ -1,13 +1,16 @@
 """Licence scans with a positional index of rare words.
 
-The words of all licence templates form a small vocabulary, and Spark counts
-how many files hold each of them. Each template whose mandatory phrases stand in a
-file is looked up by those of its own words in the file that are rarest in the
-corpus: each of their places votes for the position at which the template would
-have to begin. Where enough of them agree on one position, the mandatory phrases
-must stand there too. Fixed phrases name a licence wherever they stand.
-
-Null texts count as empty. Words are ASCII letters and digits in lower case and all other
+The words of all licence templates form a small vocabulary with one list of
+postings: the templates and positions at which each word stands. Spark counts how
+many files hold each word. A file's licence words are looked up from the rarest
+on, and their postings name the templates that may stand in it. Each place of a
+template's rarest words votes for the position at which the template would have
+to begin. Where enough of them agree on one position, the mandatory phrases must
+stand there too. Fixed phrases name a licence wherever they stand.
+
+A notice counts wherever and however often it stands in a file; of templates with
+equal labels the best match gives the score. Repeated rows are scanned alike, and
+texts of any length as a whole. Null texts count as empty. Words are ASCII letters and digits in lower case and all other
 characters beyond ASCII.
 """
 
@@ -90,14 +93,17 @@ class LicenseIndex:
         ids = {by_hash[int(h)]: k for k, h in enumerate(self.hashes)}
         self.phrases = [([ids[w] for w in p.split()], label) for p, label in phrases.items()]
         self.required = [[[ids[w] for w in p.split()] for p in t.phrases] for t in templates]
-        self.postings: list[dict[int, list[int]]] = [defaultdict(list) for _ in templates]
-        for postings, words in zip(self.postings, self.words):
+        self.postings: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for template, words in enumerate(self.words):
             for at, w in enumerate(words):
-                postings[ids[w]].append(at)
+                self.postings[ids[w]][template].append(at)
+        self.postings = {word: dict(places) for word, places in self.postings.items()}
         self.weight = np.ones(len(self.hashes))
 
     def weigh(self, n_files: int, holding: dict[int, int]) -> None:
         self.weight = np.array([np.log((1 + n_files) / (1 + holding.get(k, 0))) + 0.01 for k in range(len(self.hashes))])
+        own = [sorted((self.weight[w] for w, places in self.postings.items() if t in places), reverse=True) for t in range(len(self.templates))]
+        self.rarest = [np.concatenate(([0], np.cumsum(weights))) for weights in own]  # weight of each template's k rarest words
 
     def known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of template words among a file's words, and which words they are."""
@@ -115,30 +121,36 @@ class LicenseIndex:
         here: dict[int, list[int]] = defaultdict(list)
         for place, word in zip(places.tolist(), words.tolist()):
             here[word].append(place)
+        named: dict[int, list[int]] = defaultdict(list)
+        for word in sorted(here, key=lambda w: -self.weight[w]):
+            for template in self.postings.get(word, ()):
+                if len(named[template]) < RAREST_WORDS:
+                    named[template].append(word)
         at_place = dict(zip(places.tolist(), words.tolist()))
         found: dict[str, float] = {}
-        for template, postings in enumerate(self.postings):
-            phrases = [[p for p in here.get(phrase[0], ()) if all(at_place.get(p + k) == w for k, w in enumerate(phrase))]
-                       for phrase in self.required[template]]
-            if not all(phrases):
-                continue
-            own = sorted(postings, key=lambda w: -self.weight[w])
-            looked_up = [w for w in own if w in here][:RAREST_WORDS]
-            whole = sum(self.weight[w] for w in own[:max(len(looked_up), 3)])
+        for template, rare in named.items():
+            whole = self.rarest[template][min(max(len(rare), 3), len(self.rarest[template]) - 1)]
+            if sum(self.weight[w] for w in rare) < AGREEING_SHARE * whole:
+                continue  # the template's rarest words are missing
             starts: dict[int, set[int]] = defaultdict(set)
-            for word in looked_up:
+            for word in rare:
                 for place in here[word]:
-                    for at in postings[word]:
+                    for at in self.postings[word][template]:
                         starts[place - at].add(word)
             label = self.templates[template].label
             for start in starts:
                 near = {w for d in range(-DRIFT, DRIFT + 1) for w in starts.get(start + d, ())}
                 share = sum(self.weight[w] for w in near) / whole
-                if share >= AGREEING_SHARE and share > found.get(label, 0) and all(
-                        any(start - DRIFT <= p < start + len(self.words[template]) + DRIFT for p in phrase) for phrase in phrases):
+                if share >= AGREEING_SHARE and share > found.get(label, 0) and self._has_phrases(template, start, here, at_place):
                     found[label] = min(1.0, float(share))
         return found
 
+    def _has_phrases(self, template: int, start: int, here: dict[int, list[int]], at_place: dict[int, int]) -> bool:
+        """Whether every mandatory phrase stands where the template would."""
+        low, high = start - DRIFT, start + len(self.words[template]) + DRIFT
+        return all(any(low <= p < high and all(at_place.get(p + k) == w for k, w in enumerate(phrase)) for p in here.get(phrase[0], ()))
+                   for phrase in self.required[template])
+
 
 def count_files(docs: DataFrame, index: LicenseIndex) -> tuple[int, dict[int, int]]:
     """How many files there are, and how many hold each template word."""

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carelake.llm import (decontaminate, licenses, mixing, perplexity, personal_data, quality_trees, simhash, token_files,
+from carelake.llm import (decontaminate, licenses, mixing, perplexity, personal_data, quality_trees, simhash, texts, token_files,
                           url_rules, web_archives)
 
 WORDS = "the of and river stone light under green house walks slowly before winter morning over seven quiet hills".split()
@@ -352,3 +352,34 @@ def test_operators_take_empty_tables(docs):
     for result in (perplexity.judge_documents(none), simhash.cluster_documents(none), mixing.mix_sizes(none), licenses.scan_licenses(none),
                    personal_data.report_personal_data(none), quality_trees.score_documents(none, labels), url_rules.judge_urls(pages, url_rules.SITE_RULES)):
         assert result.count() == 0
+
+
+def test_license_index_equals_trying_every_template():
+    """Made-up files from pieces of notices and other words: the postings name the same licences as a try of each template."""
+    rng = random.Random(14)
+    index = licenses.LicenseIndex(licenses.TEMPLATES, licenses.BASE_PHRASES)
+    index.weigh(1000, {k: rng.randrange(1000) for k in range(len(index.hashes))})
+    labels = set()
+    for _ in range(300):
+        parts = [sentence(rng, rng.randrange(9)) for _ in range(4)]
+        for t in rng.sample(licenses.TEMPLATES, 3):
+            words = t.text.split()
+            parts.insert(rng.randrange(4), " ".join(w for w in words[rng.randrange(3) * (rng.random() < 0.5):] if rng.random() > 0.04))
+        words = licenses.split_words("\n".join(parts))
+        hashes = np.array([texts.text_hash(w) for w in words], np.uint64)
+        want = {}
+        for t, own in enumerate(index.words):
+            weight = {w: index.weight[int(np.searchsorted(index.hashes, texts.text_hash(w)))] for w in own}
+            rarest = sorted(weight, key=lambda w: -weight[w])
+            used = [w for w in rarest if w in words][:licenses.RAREST_WORDS]
+            whole = sum(weight[w] for w in rarest[:max(len(used), 3)])
+            for start in {p - at for p, v in enumerate(words) if v in used for at, o in enumerate(own) if o == v}:
+                near = [w for w in used if any(start - licenses.DRIFT <= p - at <= start + licenses.DRIFT for p, v in enumerate(words) if v == w for at, o in enumerate(own) if o == w)]
+                share, part = sum(weight[w] for w in near) / whole, range(max(0, start - licenses.DRIFT), start + len(own) + licenses.DRIFT)
+                if share >= licenses.AGREEING_SHARE and all(any(words[p:p + len(x.split())] == x.split() for p in part) for x in licenses.TEMPLATES[t].phrases):
+                    label = licenses.TEMPLATES[t].label
+                    want[label] = max(want.get(label, 0), min(1.0, share))
+        got = index.match(*index.known(hashes))
+        assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want)
+        labels |= got.keys()
+    assert len(labels) > 8
