@@ -28,6 +28,7 @@ from carelake.tables import read_table
 SHINGLE_WORDS, RADIUS, SEED = 3, 3, 42
 PARTS = (21, 21, 22)
 TILE = 4096
+TILES_MET = 8  # under one key
 
 
 def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
@@ -102,8 +103,12 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     tiles = fingerprints.sparkSession.read.parquet(path)
     steps = F.array(*[F.lit(a * 10_000 + b * 100 + c) for a, b, c in _offsets(radius)])
     left = tiles.select(F.col("cell").alias("own"), F.col("tile").alias("own_tile"), F.col("fps").alias("left"), F.explode(steps).alias("step"))
-    left = left.withColumn("cell", F.col("own") + F.col("step"))
-    pairs = left.join(tiles, "cell").where((F.col("step") != 0) | (F.col("own_tile") <= F.col("tile"))).select("left", F.col("fps").alias("right"))
+    # a full cell's tiles are met in groups, each with a key of its own, so its pairs spread over many tasks
+    left = (left.withColumn("cell", F.col("own") + F.col("step")).join(F.broadcast(sizes), "cell")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_tiles") - 1) / TILES_MET)))))
+    right = tiles.withColumn("part", F.floor(F.col("tile") / TILES_MET))
+    pairs = (left.join(right, ["cell", "part"]).where((F.col("step") != 0) | (F.col("own_tile") <= F.col("tile")))
+             .select("left", F.col("fps").alias("right")))
 
     def compare(batches):
         for batch in batches:

@@ -96,6 +96,28 @@ def test_simhash_components_equal_brute_force(docs, rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_full_cells_are_compared_in_parts(spark, monkeypatch):
+    """Made-up fingerprints that crowd into few cells, with tiles so small that every cell has many."""
+    rng = random.Random(16)
+    base = [rng.getrandbits(63) for _ in range(12)]
+    values = sorted({b ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for b in base for _ in range(25)})
+    monkeypatch.setattr(simhash, "TILE", 3)
+    monkeypatch.setattr(simhash, "TILES_MET", 2)
+    links = [tuple(r) for r in simhash.near_links(spark.createDataFrame([(v,) for v in values], "fp long")).collect()]
+    groups = lambda pairs: {v: frozenset(g) for g in _joined(values, pairs) for v in g}
+    assert groups(links) == groups([(a, b) for a in values for b in values if (a ^ b).bit_count() <= 3])
+
+
+def _joined(values, pairs):
+    group = {v: {v} for v in values}
+    for a, b in pairs:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for v in group[b]:
+                group[v] = group[a]
+    return list(group.values())
+
+
 def test_spanning_links_keep_components():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 6, dtype=np.uint64)
@@ -226,9 +248,51 @@ def test_a_file_with_every_licence_gets_every_label(spark):
     assert set(got[2]) == {"mit", "bsd", "mpl", "agpl"} and got[10] == ["mit"]
 
 
+def rule_table(spark, more=()):
+    return spark.createDataFrame([*url_rules.SITE_RULES, *url_rules.PATTERN_RULES, *more], url_rules.RULE_COLUMNS)
+
+
+def test_url_index_equals_trying_every_rule(spark):
+    """Made-up rules and URLs from few words, so that wildcards, anchors and cut-off tokens all match now and then."""
+    rng = random.Random(15)
+    part = lambda: rng.choice(["ab", "abc", "b", "c1", "Shop", "x"])
+    rules = [(f"r{k}", rng.choice(["block", "allow"]), rng.choice(["", "|", "^", "*"]) + part() + rng.choice(["/", "^", "*", ".", "-", ""]) + part()
+              + rng.choice(["", "|", "^", "*"]), False) for k in range(120)]
+    rules += [(f"{part()}.{part()}/{part()}".lower(), "block", f"{part()}.org/{part()}", True) for _ in range(10)]
+    rules += [("none", "block", None, None), ("one bar", "allow", "|zz", None), rules[0]]
+    urls = [f"http://{part()}.{part()}.org/" + rng.choice(["/", "-", "", "."]).join(part() for _ in range(rng.randrange(4))) for _ in range(400)]
+    urls += ["http://" + part() for _ in range(20)]
+    table = rule_table(spark, rules)
+    made = url_rules.read_rules(table)
+    assert len(made) == len({*rules, *url_rules.SITE_RULES, *url_rules.PATTERN_RULES}) - 1
+    seen = set()
+    for r in url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), table).collect():
+        place = r["host"] + r["path"]
+        want = url_rules.decide([m for m in made if re.search(m.expression, place if m.site else place.lower(), re.S)])
+        assert {k: r[k] for k in want} == want, place
+        seen.add(r["pattern"] or r["rule"])
+    assert len(seen) > 15
+
+
+def test_tokens_of_patterns_are_whole():
+    tokens = lambda pattern: url_rules.make_rule("r", "block", pattern, False).tokens
+    assert tokens("^Free^porn^") == ("free", "porn") and tokens("/wp-login.php|") == ("wp", "login", "php")
+    assert tokens("shop/a*b/c1/d") == ("c1",) and tokens("|ads.") == ("ads",) and tokens("ads") == tokens("*") == ()
+
+
+def test_many_url_rules(spark):
+    """A made-up list of 100,000 rules; each URL still meets only the few that share its rarest words."""
+    more = [(f"list {k}", "block", f"^tracker{k}^shop^", False) for k in range(100_000)]
+    urls = [f"http://tracker{k}.shop.org/" for k in range(99_000, 101_000)]
+    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rule_table(spark, more)).collect()
+    assert all(r["pattern"] == (f"list {99_000 + r['page_id']}" if r["page_id"] < 1000 else None) for r in got)
+    index = url_rules.index_rules([url_rules.make_rule(*r) for r in more], {"shop": 2000})
+    assert max(map(len, index.values())) == 1
+
+
 def test_pattern_rules_ignore_case_and_site_rules_keep_paths(spark):
     urls = ["http://x.example.org/Casino/", "http://x.org/a/WP-Login.php", "http://a.example.com/EN/1", "http://x.org/CGI-bin/a"]
-    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_rules.SITE_RULES + url_rules.PATTERN_RULES)
+    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rule_table(spark))
     assert [(r["rule"], r["pattern"], r["path"]) for r in got.orderBy("page_id").collect()] == [
         (None, "gambling", "/Casino/"), (None, "login page", "/a/WP-Login.php"), ("com/", None, "/EN/1"), (None, "script folder", "/CGI-bin/a")]
 
@@ -236,8 +300,7 @@ def test_pattern_rules_ignore_case_and_site_rules_keep_paths(spark):
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/1", "https://a.example.com/en/", "http://x.com/", "http://x.com", "http://x.net/es/2?q", None, "no url",
             "http://casino.example.org/", "http://notexample.com/en/", "http://x.org/cgi-bin/a"]
-    rules = url_rules.SITE_RULES + url_rules.PATTERN_RULES
-    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).orderBy("page_id").collect()
+    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rule_table(spark)).orderBy("page_id").collect()
     assert [r["rule"] for r in got] == ["www.example.com/en/", "example.com/en/", "com/", None, "net/es/", None, None, None, "com/", None]
     assert [r["verdict"] for r in got] == ["allow", "block", "allow", "allow", "block", "allow", "allow", "block", "allow", "block"]
 
@@ -350,7 +413,7 @@ def test_operators_take_empty_tables(docs):
     none = docs.limit(0)
     labels, pages = none.selectExpr("doc_id", "1 AS quality"), none.selectExpr("doc_id AS page_id", "text AS url")
     for result in (perplexity.judge_documents(none), simhash.cluster_documents(none), mixing.mix_sizes(none), licenses.scan_licenses(none),
-                   personal_data.report_personal_data(none), quality_trees.score_documents(none, labels), url_rules.judge_urls(pages, url_rules.SITE_RULES)):
+                   personal_data.report_personal_data(none), quality_trees.score_documents(none, labels), url_rules.judge_urls(pages, rule_table(pages.sparkSession))):
         assert result.count() == 0
 
 
