@@ -116,8 +116,8 @@ def caregiver_appointments(t: Tables, ids: DataFrame | None = None, status: str
             .join(contact_block(t.users, "member_user_id", "member"), "member_user_id")
             .select("appointment_id", "caregiver_user_id", "appointment_date", "appointment_time", "work_hours",
                     "status", "member_name", "member_email", "member_phone", "member_city")
-            .orderBy("caregiver_user_id", F.desc("appointment_date"), F.desc(time_key("appointment_time")),
-                     "appointment_id"))
+            .withColumn("_time", time_key("appointment_time"))
+            .orderBy("caregiver_user_id", F.desc("appointment_date"), F.desc("_time"), "appointment_id").drop("_time"))
 
 
 def caregiver_roster(t: Tables) -> DataFrame:
@@ -310,8 +310,8 @@ def member_appointments(t: Tables, ids: DataFrame | None = None, status: str | N
     if status is not None:
         appts = appts.where(F.col("status") == status)
     return (_appointment_details(t, appts)
-            .orderBy("member_user_id", F.desc("appointment_date"), F.desc(time_key("appointment_time")),
-                     "appointment_id"))
+            .withColumn("_time", time_key("appointment_time"))
+            .orderBy("member_user_id", F.desc("appointment_date"), F.desc("_time"), "appointment_id").drop("_time"))
 
 
 def member_schedule(t: Tables, ids: DataFrame | None = None) -> DataFrame:
@@ -324,11 +324,15 @@ def member_schedule(t: Tables, ids: DataFrame | None = None) -> DataFrame:
             .select("appointment_id", "member_user_id", "appointment_date", "appointment_time",
                     F.coalesce("work_hours", F.lit(0).cast("decimal(4,2)")).alias("work_hours"), "status",
                     "total_cost", "caregiver_user_id", "caregiver_given_name", "caregiver_surname")
-            .orderBy("member_user_id", "appointment_date", time_key("appointment_time"), "appointment_id"))
+            .withColumn("_time", time_key("appointment_time"))
+            .orderBy("member_user_id", "appointment_date", "_time", "appointment_id").drop("_time"))
 
 
 def list_appointments(t: Tables) -> DataFrame:
-    """All appointments with both parties' full names, latest first."""
+    """All appointments with both parties' full names, latest first.
+
+    The time of day is worked out once per row; a sort by the expression itself would repeat it in every comparison.
+    """
     cn = t.users.select(F.col("user_id").alias("caregiver_user_id"),
                         full_name("given_name", "surname").alias("caregiver_name"))
     mn = t.users.select(F.col("user_id").alias("member_user_id"),
@@ -336,7 +340,8 @@ def list_appointments(t: Tables) -> DataFrame:
     return (t.appointments.join(cn, "caregiver_user_id").join(mn, "member_user_id")
             .select("appointment_id", "appointment_date", "appointment_time", "work_hours", "status",
                     "caregiver_name", "member_name")
-            .orderBy(F.desc("appointment_date"), F.desc(time_key("appointment_time")), "appointment_id"))
+            .withColumn("_time", time_key("appointment_time"))
+            .orderBy(F.desc("appointment_date"), F.desc("_time"), "appointment_id").drop("_time"))
 
 
 def appointment_records(t: Tables, ids: DataFrame | None = None) -> DataFrame:

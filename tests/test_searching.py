@@ -64,3 +64,10 @@ def test_few_applications_do_not_shuffle_the_stored_ones(spark, sf_tiny):
     plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
     join = next(k for k, line in enumerate(plan) if "Join" in line)
     assert any("Filter" in line and "getbit" in line for line in plan[join:])  # the filter stands below the join
+
+
+@pytest.mark.parametrize("listing", [lookups.list_appointments, lookups.caregiver_appointments, lookups.member_appointments, lookups.member_schedule])
+def test_sorted_listings_work_out_the_time_once_per_row(spark, sf_tiny, listing):
+    plan = listing(load_tables(spark, sf_tiny))._jdf.queryExecution().optimizedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert sorts and not any("split(" in line or "CASE" in line for line in sorts)
