@@ -50,13 +50,13 @@ def open_jobs_with_counts(t: Tables) -> DataFrame:
 
 
 def applications_with_applicants(t: Tables) -> DataFrame:
-    """Applications with job, caregiver and poster details (inner joins throughout)."""
+    """Applications with job, caregiver and poster details (inner joins throughout).
+
+    Each side is put together first, so that the applications with their
+    letters are shuffled twice only: by caregiver and by job.
+    """
     apps = t.applications.select("application_id", "job_id", "caregiver_user_id", "date_applied",
                                  "application_status", "cover_letter")
-    jobs = t.jobs.select("job_id", "member_user_id", "required_caregiving_type", "other_requirements",
-                         "date_posted")
-    members = t.members.select("member_user_id")
-    carers = t.caregivers.select("caregiver_user_id", "caregiving_type", "hourly_rate", "rating")
     cu = t.users.select(F.col("user_id").alias("caregiver_user_id"),
                         F.col("given_name").alias("caregiver_given_name"),
                         F.col("surname").alias("caregiver_surname"),
@@ -66,11 +66,11 @@ def applications_with_applicants(t: Tables) -> DataFrame:
                         F.col("given_name").alias("member_given_name"),
                         F.col("surname").alias("member_surname"),
                         F.col("email").alias("member_email"))
-    return (apps.join(jobs, "job_id")
-            .join(members, "member_user_id", "left_semi")
-            .join(carers, "caregiver_user_id")
-            .join(cu, "caregiver_user_id")
-            .join(mu, "member_user_id")
+    carers = t.caregivers.select("caregiver_user_id", "caregiving_type", "hourly_rate", "rating").join(cu, "caregiver_user_id")
+    jobs = (t.jobs.select("job_id", "member_user_id", "required_caregiving_type", "other_requirements", "date_posted")
+            .join(t.members.select("member_user_id"), "member_user_id", "left_semi")
+            .join(mu, "member_user_id"))
+    return (apps.join(carers, "caregiver_user_id").join(jobs, "job_id")
             .select("application_id", "job_id", "date_applied", "application_status", "cover_letter",
                     "required_caregiving_type", "other_requirements", "date_posted", "caregiver_given_name",
                     "caregiver_surname", "caregiver_email", "caregiver_phone", "caregiving_type", "hourly_rate",

@@ -79,3 +79,29 @@ def test_order_dependent_jobs_use_equi_joins_and_only_the_grouped_fold(spark, sf
         for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
             assert node not in plan, (name, node)
     assert "FlatMapCoGroupsInPandas" not in plans["book"] + plans["replay"]
+
+
+def _shuffles_above_scan(plan: str, column: str) -> int:
+    """How often the rows of the scan that reads ``column`` are shuffled."""
+    lines = plan.splitlines()
+    at = next(k for k, line in enumerate(lines) if "FileScan" in line and column in line)
+    depth, shuffles = lines[at].index("- "), 0
+    for line in reversed(lines[:at]):
+        if "- " in line and line.index("- ") < depth:
+            depth = line.index("- ")
+            shuffles += "Exchange hashpartitioning" in line
+    return shuffles
+
+
+@pytest.fixture
+def broadcast_limit(spark):
+    """Sets the size up to which a table is broadcast, so that small test tables are joined as large ones are."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    yield lambda size: spark.conf.set(name, size)
+    spark.conf.set(name, before)
+
+
+def test_applications_are_shuffled_once_for_each_side(spark, sf_tiny, broadcast_limit):
+    broadcast_limit("-1")
+    assert _shuffles_above_scan(_plan(views.applications_with_applicants(load_tables(spark, sf_tiny))), "cover_letter") == 2
