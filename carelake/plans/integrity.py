@@ -239,15 +239,6 @@ def _canonical(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
-def _first_per(df: DataFrame, group: list[Column], key: str) -> DataFrame:
-    """Keep, per group value, only the row with the lowest key (a grouped min, then a semi-join)."""
-    g = [e.alias(f"_g{i}") for i, e in enumerate(group)]
-    names = [f"_g{i}" for i in range(len(group))]
-    tagged = df.select("*", *g)
-    winners = tagged.groupBy(*names).agg(F.min(key).alias(key))
-    return tagged.join(winners, names + [key], "left_semi").drop(*names)
-
-
 def validate_table(df: DataFrame, table: str, keep=None) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into rows passing every single-row rule and rejected (key, rule) rows.
 
@@ -267,15 +258,9 @@ def validate_table(df: DataFrame, table: str, keep=None) -> tuple[DataFrame, Dat
     return good, bad
 
 
-def _one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key; among rows repeating a key the smallest row wins, deterministically.
-
-    Repeated keys are found from the key column alone (partial aggregation);
-    rows with a unique key pass through an anti-join against that usually tiny
-    set, so whole rows are regrouped only for keys that actually repeat.
-    """
+def _one_per_key(df: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """One row per key; among rows with one of the ``repeated`` keys the smallest row wins, deterministically."""
     others = [c for c in df.columns if c != key]
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
     single = df.join(repeated, key, "left_anti")
     doubled = df.join(repeated, key, "left_semi")
     if not others:
@@ -285,21 +270,6 @@ def _one_per_key(df: DataFrame, key: str) -> DataFrame:
     return single.unionByName(smallest)
 
 
-def _repeats(table: str, df: DataFrame) -> DataFrame:
-    """One 'duplicate' entry for every row beyond the one that survives of its key."""
-    key = F.col(PRIMARY_KEYS[table]).cast("bigint").alias("row_key")
-    return (df.groupBy(key).count().where(F.col("count") > 1)
-            .select(F.lit(table).alias("table_name"), "row_key",
-                    F.explode(F.array_repeat(F.lit("duplicate"), (F.col("count") - 1).cast("int"))).alias("rule")))
-
-
-def _lost(table: str, before: DataFrame, after: DataFrame, rule: str) -> DataFrame:
-    key = PRIMARY_KEYS[table]
-    return (before.select(F.col(key).cast("bigint").alias("row_key"))
-            .join(after.select(F.col(key).cast("bigint").alias("row_key")), "row_key", "left_anti")
-            .select(F.lit(table).alias("table_name"), "row_key", F.lit(rule).alias("rule")))
-
-
 def clean_tables(raw: Tables, persist=None, keep=None) -> tuple[Tables, DataFrame]:
     """Validated tables and the quarantine of rejected rows.
 
@@ -310,29 +280,40 @@ def clean_tables(raw: Tables, persist=None, keep=None) -> tuple[Tables, DataFram
     (name, DataFrame) -> DataFrame may write each clean table as soon as it is
     known, so children join against written parents instead of re-deriving them;
     ``keep`` may write the judged rows before (see :func:`validate_table`).
+
+    Only key columns are compared with each other. That finds the repeated keys
+    and the missing parents, which ``keep`` may write too; a list of them is
+    usually small enough to be broadcast, so that whole rows aren't shuffled.
     """
     clean: dict[str, DataFrame] = {}
     rejected: list[DataFrame] = []
+    listed = keep or (lambda name, df: df)
     for table in ENTITY_TABLES:
         key = PRIMARY_KEYS[table]
         good, bad = validate_table(raw.get(table), table, keep)
         rejected.append(bad)
-        unique = by_key = _one_per_key(good, key)
-        rejected.append(_repeats(table, good))
-        if table == "users":
-            unique = _first_per(unique, [F.lower("email")], key)
-        if table == "applications":
-            unique = _first_per(unique, [F.col("caregiver_user_id"), F.col("job_id")], key)
-        if unique is not by_key:
-            rejected.append(_lost(table, by_key, unique, "duplicate"))
-        kept = unique
+        repeated = listed(f"{table}_repeated", good.groupBy(key).count().where("count > 1"))
+        rejected.append(repeated.select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
+                                        F.explode(F.array_repeat(F.lit("duplicate"), (F.col("count") - 1).cast("int"))).alias("rule")))
+        rows, broken = _one_per_key(good, key, repeated.select(key)), F.lit(None).cast("string")
+        own = {"users": [F.lower("email")], "applications": [F.col("caregiver_user_id"), F.col("job_id")]}.get(table)
+        if own:
+            names = [f"_g{k}" for k in range(len(own))]
+            rows = rows.select("*", *[g.alias(n) for g, n in zip(own, names)])
+            shared = listed(f"{table}_shared", rows.groupBy(*names).agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("n"))
+                            .where("n > 1").drop("n"))
+            rows = rows.join(shared, names, "left").drop(*names)
+            broken = F.when(F.col(key).isNull() | (F.col(key) != F.col("_first")), F.lit("duplicate"))
         for child, column, parent, parent_key in FOREIGN_KEYS:
             if child == table:
-                parents = clean[parent].select(F.col(parent_key).alias(column))
-                linked = kept.join(parents, column, "left_semi")
-                rejected.append(_lost(table, kept, linked, f"orphan:{column}"))
-                kept = linked
-        loaded = _canonical(_with_defaults(kept, table), table)
+                missing = listed(f"{table}_{column}_missing", rows.select(column).distinct()
+                                 .join(clean[parent].select(F.col(parent_key).alias(column)), column, "left_anti"))
+                rows = rows.join(missing.withColumn(f"_no_{column}", F.lit(True)), column, "left")
+                broken = F.coalesce(broken, F.when(F.col(column).isNull() | F.col(f"_no_{column}"), F.lit(f"orphan:{column}")))
+        rows = rows.withColumn("_broken", broken)
+        rejected.append(rows.where("_broken IS NOT NULL")
+                        .select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("row_key"), F.col("_broken").alias("rule")))
+        loaded = _canonical(_with_defaults(rows.where("_broken IS NULL"), table), table)
         clean[table] = persist(table, loaded) if persist else loaded
     return Tables(**clean), _union(rejected)
 
@@ -341,7 +322,7 @@ def load_tables_validated(spark: SparkSession, raw_path: str, target: str) -> Da
     """Validate the raw tables under ``raw_path`` and load the clean rows under ``target``.
 
     Every raw table is read once, to write its rows with the rules they break
-    under ``target/_judged``. Each table and the ``quarantine`` of rejected rows (table, key, rule) are
+    under ``target/_judged``, beside the lists of repeated keys and missing parents. Each table and the ``quarantine`` of rejected rows (table, key, rule) are
     written once under ``target/<name>`` (see :func:`write_once`); a rerun
     after a stop reuses every table already complete and writes only the
     rest, so nothing loads twice and nothing is deleted. Returns per-table

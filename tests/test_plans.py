@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from carelake.plans import integrity, lookups, reports, sketches, views
+from carelake.sources.snapshots import write_table
 from carelake.tables import load_tables
 
 READ_QUERIES = [(m, n) for m, names in (
@@ -105,3 +106,16 @@ def broadcast_limit(spark):
 def test_applications_are_shuffled_once_for_each_side(spark, sf_tiny, broadcast_limit):
     broadcast_limit("-1")
     assert _shuffles_above_scan(_plan(views.applications_with_applicants(load_tables(spark, sf_tiny))), "cover_letter") == 2
+
+
+def test_loading_shuffles_no_whole_rows(spark, sf_small, tmp_path, broadcast_limit):
+    broadcast_limit("20000")  # more than the lists of faulty keys, less than the tables
+    plans = {}
+
+    def persist(name, df):
+        plans[name] = _plan(df)
+        return write_table(df, str(tmp_path / "clean"), name)
+
+    integrity.clean_tables(load_tables(spark, sf_small), persist, lambda name, df: write_table(df, str(tmp_path / "judged"), name))
+    assert [_shuffles_above_scan(plans[name], column) for name, column in
+            (("users", "profile_description"), ("applications", "cover_letter"), ("appointments", "notes"))] == [0, 0, 0]
