@@ -89,26 +89,27 @@ def column_violations(t: Tables) -> DataFrame:
     return _union(frames).distinct()
 
 
-def _duplicates(df: DataFrame, table: str, group: Column, rule: str) -> DataFrame:
-    """Every row whose ``group`` value occurs more than once.
+def uniqueness_violations(t: Tables) -> DataFrame:
+    """Rows sharing a primary key, an email (any case) or a (caregiver, job) pair with another row.
 
-    Repeated values are found with a grouped count (partial aggregation keeps a
-    hot value cheap), then the rows are picked out with a semi-join.
+    All values are first counted by their hash, which takes little memory
+    however long they are. Only rows whose hash occurs twice are then grouped by the value itself.
     """
-    key = PRIMARY_KEYS[table]
-    keyed = df.select(F.col(key).cast("bigint").alias("row_key"), group.alias("_g")).where(F.col("_g").isNotNull())
-    repeated = keyed.groupBy("_g").count().where(F.col("count") > 1).select("_g")
-    return (keyed.join(repeated, "_g", "left_semi")
-            .select(F.lit(table).alias("table_name"), "row_key", F.lit(rule).alias("rule")))
-
-
-def uniqueness_violations(t: Tables) -> DataFrame:
-    """Rows sharing a primary key, an email (any case) or a (caregiver, job) pair with another row."""
-    frames = [_duplicates(t.get(name), name, F.col(PRIMARY_KEYS[name]), "duplicate_key") for name in ENTITY_TABLES]
-    frames.append(_duplicates(t.users, "users", F.lower("email"), "duplicate_email"))
-    frames.append(_duplicates(t.applications, "applications",
-                              F.struct(F.col("caregiver_user_id"), F.col("job_id")), "duplicate_application"))
-    return _union(frames).distinct()
+    def valued(table: str, rule: str, *value: Column) -> DataFrame:
+        text = F.to_json(F.array(*[v.cast("string") for v in value])) if len(value) > 1 else value[0].cast("string")
+        return (t.get(table).select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).cast("bigint").alias("row_key"),
+                                    F.lit(rule).alias("rule"), text.alias("value")).where("value IS NOT NULL"))
+
+    rows = _union([*[valued(name, "duplicate_key", F.col(PRIMARY_KEYS[name])) for name in ENTITY_TABLES],
+                   valued("users", "duplicate_email", F.lower("email")),
+                   valued("applications", "duplicate_application", F.col("caregiver_user_id"), F.col("job_id"))])
+    rows = rows.withColumn("hash", F.xxhash64("table_name", "rule", "value"))
+    repeated = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"),
+                           new_run_dir(t.users.sparkSession, "uniqueness_violations"), "repeated")
+    suspects = rows.join(repeated, "hash", "left_semi")
+    keys = ["table_name", "rule", "value"]
+    shared = suspects.groupBy(*keys).count().where("count > 1").select(*keys)
+    return suspects.join(shared, keys, "left_semi").select("table_name", "row_key", "rule").distinct()
 
 
 def orphan_rows(t: Tables) -> DataFrame:

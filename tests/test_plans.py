@@ -119,3 +119,7 @@ def test_loading_shuffles_no_whole_rows(spark, sf_small, tmp_path, broadcast_lim
     integrity.clean_tables(load_tables(spark, sf_small), persist, lambda name, df: write_table(df, str(tmp_path / "judged"), name))
     assert [_shuffles_above_scan(plans[name], column) for name, column in
             (("users", "profile_description"), ("applications", "cover_letter"), ("appointments", "notes"))] == [0, 0, 0]
+
+
+def test_uniqueness_compares_only_rows_whose_hash_is_repeated(spark, sf_small):
+    assert "BroadcastHashJoin [hash" in _plan(integrity.uniqueness_violations(load_tables(spark, sf_small)))
