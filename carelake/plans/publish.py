@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans.reports import REPORTS
+from carelake.plans.reports import REPORTS, application_feed
 from carelake.plans.views import VIEWS
 from carelake.session import new_run_dir
 from carelake.sources.files import to_json_records, write_json
@@ -32,11 +32,13 @@ def publish_views(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     Returns one row per published name: name, kind, row_count, location.
     """
     rows = []
+    written = {}
     for kind, items in (("view", VIEWS), ("report", REPORTS)):
         for name, fn in items:
             location = table_path(target, name)
-            fn(t).write.mode("errorifexists").parquet(location)
-            published = spark.read.parquet(location)
+            found = fn(t, written["applications_with_applicants"]) if fn is application_feed else fn(t)
+            found.write.mode("errorifexists").parquet(location)
+            written[name] = published = spark.read.parquet(location)
             published.createOrReplaceTempView(name)
             rows.append((name, kind, location))
     listing = spark.createDataFrame(rows, "name string, kind string, location string")

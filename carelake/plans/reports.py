@@ -152,11 +152,14 @@ def caregiver_total_cost(t: Tables, status: str = "confirmed") -> DataFrame:
             .orderBy(F.desc_nulls_last("total_cost_to_pay"), *keys))
 
 
-def application_feed(t: Tables) -> DataFrame:
-    """Applications with caregiver and poster names, newest first."""
+def application_feed(t: Tables, view: DataFrame | None = None) -> DataFrame:
+    """Applications with caregiver and poster names, newest first.
+
+    ``view`` is the view of applications with their applicants, if it is written already.
+    """
     from carelake.plans.views import applications_with_applicants
 
-    return (applications_with_applicants(t)
+    return ((applications_with_applicants(t) if view is None else view)
             .select("application_id", "job_id", "caregiver_given_name", "caregiver_surname", "caregiving_type",
                     "hourly_rate", "rating", "member_given_name", "member_surname", "application_status",
                     "date_applied")

@@ -123,3 +123,9 @@ def test_loading_shuffles_no_whole_rows(spark, sf_small, tmp_path, broadcast_lim
 
 def test_uniqueness_compares_only_rows_whose_hash_is_repeated(spark, sf_small):
     assert "BroadcastHashJoin [hash" in _plan(integrity.uniqueness_violations(load_tables(spark, sf_small)))
+
+
+def test_feed_from_a_written_view_joins_nothing(spark, sf_tiny, tmp_path):
+    t = load_tables(spark, sf_tiny)
+    feed = reports.application_feed(t, write_table(views.applications_with_applicants(t), str(tmp_path), "view"))
+    assert "Join" not in _plan(feed) and feed.collect() == reports.application_feed(t).collect()
