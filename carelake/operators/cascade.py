@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.schema import ENTITY_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
-from carelake.session import shared_root
+from carelake.session import new_run_dir
+from carelake.sources.snapshots import materialize
 from carelake.tables import Tables
 
 
@@ -24,13 +25,13 @@ def deleted_keys(t: Tables, table: str, ids: DataFrame, id_col: str | None = Non
     """Primary keys removed from each table when the ``ids`` rows of ``table`` are deleted.
 
     Each table's key set feeds its children's sets and that table's own
-    delete and count, so by default each set is checkpointed once to the
-    shared checkpoint folder; later plans then read the keys instead of
-    re-deriving the whole chain from the root.
+    delete and count, so by default each set is written once to the shared
+    folder; later plans then read the keys instead of re-deriving the whole
+    chain from the root. As the size of a written set is known, a small one is
+    broadcast and the tables that lose rows aren't shuffled.
     """
     gone: dict[str, DataFrame] = {}
-    if cut_lineage:
-        shared_root(ids.sparkSession)
+    run = new_run_dir(ids.sparkSession, "deleted_keys") if cut_lineage else None
     for name in ENTITY_TABLES:
         pk = PRIMARY_KEYS[name]
         sources = []
@@ -44,7 +45,7 @@ def deleted_keys(t: Tables, table: str, ids: DataFrame, id_col: str | None = Non
         if sources:
             keys = reduce(lambda a, b: a.unionByName(b), sources)
             found = t.get(name).select(pk).join(keys.distinct(), pk, "left_semi").distinct()
-            gone[name] = found.checkpoint(eager=True) if cut_lineage else found
+            gone[name] = materialize(found, run, name) if cut_lineage else found
     return gone
 
 
@@ -81,5 +82,5 @@ def delete_users_everywhere(t: Tables, ids: DataFrame, id_col: str = "user_id")
                                   "left_semi").select("appointment_id")
               .unionByName(t.appointments.join(users.select(F.col("user_id").alias("member_user_id")),
                                                "member_user_id", "left_semi").select("appointment_id")))
-    gone["appointments"] = gone["appointments"].unionByName(naming).distinct().checkpoint(eager=True)
+    gone["appointments"] = materialize(gone["appointments"].unionByName(naming).distinct(), new_run_dir(ids.sparkSession, "deleted_keys"), "appointments")
     return apply_deletions(t, gone)

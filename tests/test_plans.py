@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from carelake.operators import cascade
 from carelake.plans import integrity, lookups, reports, sketches, views
 from carelake.sources.snapshots import write_table
 from carelake.tables import load_tables
@@ -129,3 +130,10 @@ def test_feed_from_a_written_view_joins_nothing(spark, sf_tiny, tmp_path):
     t = load_tables(spark, sf_tiny)
     feed = reports.application_feed(t, write_table(views.applications_with_applicants(t), str(tmp_path), "view"))
     assert "Join" not in _plan(feed) and feed.collect() == reports.application_feed(t).collect()
+
+
+def test_deleting_a_few_users_shuffles_no_whole_tables(spark, sf_small, broadcast_limit):
+    broadcast_limit("20000")
+    t = load_tables(spark, sf_small)
+    new, _ = cascade.delete_users_everywhere(t, t.users.where("user_id < 5").select("user_id"))
+    assert _shuffles_above_scan(_plan(new.appointments), "notes") == 0
