@@ -155,11 +155,12 @@ def integrity_audit(t: Tables) -> DataFrame:
         return t.get(table).select(F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).cast("bigint").alias("row_key"),
                                    broken.alias("rules"), _named_keys(table).alias("keys"))
 
-    spark = t.users.sparkSession
-    notes = materialize(_union([noted(table) for table in ENTITY_TABLES]), new_run_dir(spark, "integrity_audit"), "notes")
+    run = new_run_dir(t.users.sparkSession, "integrity_audit")
+    notes = materialize(_union([noted(table) for table in ENTITY_TABLES]), run, "notes")
     keys = notes.select("table_name", "row_key", F.inline("keys")).where(F.col("value").isNotNull())
     owned = F.col("rule").startswith("duplicate")
-    faulty = keys.groupBy("kind", "value").agg(F.sum(owned.cast("int")).alias("owners")).where("owners != 1")
+    # written, so that its size is known and a short list is broadcast instead of shuffling all keys again
+    faulty = materialize(keys.groupBy("kind", "value").agg(F.sum(owned.cast("int")).alias("owners")).where("owners != 1"), run, "faulty")
     spanning = keys.join(faulty, ["kind", "value"]).where(owned == (F.col("owners") > 1)).select("table_name", "row_key", "rule")
     return notes.select("table_name", "row_key", F.explode("rules").alias("rule")).unionByName(spanning).distinct()
 

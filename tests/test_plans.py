@@ -137,3 +137,8 @@ def test_deleting_a_few_users_shuffles_no_whole_tables(spark, sf_small, broadcas
     t = load_tables(spark, sf_small)
     new, _ = cascade.delete_users_everywhere(t, t.users.where("user_id < 5").select("user_id"))
     assert _shuffles_above_scan(_plan(new.appointments), "notes") == 0
+
+
+def test_audit_broadcasts_the_faulty_keys(spark, sf_small, broadcast_limit):
+    broadcast_limit("100000")
+    assert "BroadcastHashJoin" in _plan(integrity.integrity_audit(load_tables(spark, sf_small)))
