@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +34,8 @@ from carelake.tables import read_table
 
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 NO_ID = -(1 << 63)
-CACHE_PIECES = 1_000_000  # known to a Python worker at a time, some 250 bytes each; fewer only cost time
+CACHE_PIECES = 3_000_000  # known to a Python worker at a time, some 40 bytes each; fewer only cost time
+SLICE_BYTES = 8 << 20     # of text encoded at a time, which takes about ten times as much memory
 IDLE_SECONDS = 3          # after which a worker forgets them, as later jobs may need its memory
 
 
@@ -42,7 +44,7 @@ class PieceEncoder:
 
     A byte-level pre-tokenizer always cuts before a single space between two other characters, so the
     ids of a text are those of its pieces, put together. Texts with other white space beside a space go
-    to the library whole.
+    to the library whole. Pieces and ids are Arrow arrays, so that a column of texts is looked up at once.
     """
 
     def __init__(self, path: str):
@@ -53,48 +55,84 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)  # which ids begin with a space, written \u0120
         self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-        self.pieces: dict[str, bytes | None] = {}  # between spaces, with the space before; None: not to be cut
         self.uses = 0
+        self.forget()
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode new pieces as one text, and cut its ids where tokens begin with a space."""
-        whole = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        self.pieces.update(dict.fromkeys(set(new).difference(whole)))
+    def _learn(self, new: list[str]) -> pa.Array:
+        """Encode new pieces as one text, and cut its ids where tokens begin with a space. Null: not to be cut."""
+        can_cut = np.array([bool(p) and not p[0].isspace() and not p[-1].isspace() for p in new])
+        whole = [p for p, can in zip(new, can_cut) if can]
+        data, sizes = [], [np.zeros(0, np.int64)]
         for at in range(0, len(whole), 1000):
             some = whole[at:at + 1000]
             ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids)
             starts = np.flatnonzero(self.after_space[ids])
             if len(starts) == len(some):
-                data, edges = ids.astype(self.dtype).tobytes(), [*(starts * self.dtype.itemsize).tolist(), None]
-                self.pieces.update((p, data[i:j]) for p, i, j in zip(some, edges, edges[1:]))
+                data.append(ids.astype(self.dtype).tobytes())
+                sizes.append(np.diff(starts, append=len(ids)) * self.dtype.itemsize)
             else:  # a token of its own, such as an end mark, took a space with it
-                self.pieces.update(zip(some, self._whole([f" {p}" for p in some])))
+                encoded = self._whole([f" {p}" for p in some])
+                data.append(b"".join(encoded))
+                sizes.append(np.array([len(e) for e in encoded]))
+        ends = np.zeros(len(new) + 1, np.int64)
+        ends[1:][can_cut] = np.concatenate(sizes)
+        found = pa.Array.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(np.cumsum(ends)), pa.py_buffer(b"".join(data))])
+        return pc.if_else(pa.array(can_cut), found, pa.scalar(None, pa.large_binary()))
 
     def forget(self, uses: int | None = None) -> None:
         """Empty the cache, unless a task began since ``uses`` was read."""
         if uses in (None, self.uses):
-            self.pieces.clear()
+            self.known = pa.array([], pa.large_string()), pa.array([], pa.large_binary())  # pieces with a space before, their ids
+            pa.default_memory_pool().release_unused()
 
     def forget_when_idle(self) -> None:
         timer = threading.Timer(IDLE_SECONDS, self.forget, [self.uses])
         timer.daemon = True
         timer.start()
 
-    def encode(self, texts: list[str], cache_pieces: int = CACHE_PIECES) -> Iterator[bytes]:
-        if len(self.pieces) > cache_pieces:
+    def _look_up(self, pieces: pa.Array, cache_pieces: int) -> tuple[np.ndarray, pa.Array]:
+        """Where the ids of each of the different ``pieces`` stand in an array, and the array."""
+        if len(self.known[0]) > cache_pieces:
             self.forget()
-        cut = [t.split(" ") for t in texts]
-        self._learn(list(set().union(*cut) - self.pieces.keys()))
-        starts = self._whole([c[0] for c in cut])
-        for text, parts, start in zip(texts, cut, starts):
-            ids = [self.pieces[p] for p in parts]
-            if len(parts) > 1 and None in ids:
-                yield self._whole([text])[0]
-            else:
-                yield start + b"".join(ids[1:])
+        known, ids = self.known
+        found = pc.index_in(pieces, known)
+        places, is_new = found.fill_null(0).to_numpy().copy(), found.is_null()
+        new = pieces.filter(is_new)
+        if len(new):
+            places[is_new.to_numpy(zero_copy_only=False)] = np.arange(len(known), len(known) + len(new))
+            self.known = known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, self._learn(new.to_pylist())])
+        return places, ids
+
+    def encode(self, texts: pa.Array, end_id: int, cache_pieces: int = CACHE_PIECES) -> tuple[pa.Buffer, np.ndarray]:
+        """The ids of all texts, ``end_id`` after each, and how many each text has. A null text is empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        cut = pc.split_pattern(texts, " ")
+        counts = pc.list_value_length(cut).to_numpy().astype(np.int64)
+        firsts = np.cumsum(counts) - counts
+        words = cut.flatten().dictionary_encode()
+        places, ids = self._look_up(words.dictionary, cache_pieces)
+        places = places[words.indices.to_numpy()]
+        # a text's first piece has no space before it; where a piece can't be cut off, the whole text takes its place
+        uncut = np.logical_or.reduceat(ids.is_null().to_numpy(zero_copy_only=False)[places], firsts) & (counts > 1)
+        opening = self._whole(pc.if_else(pa.array(uncut), texts, pc.list_element(cut, 0)).to_pylist())
+        places[firsts] = len(ids) + np.arange(len(texts))
+        keep = np.repeat(~uncut, counts)
+        keep[firsts] = True
+        ends = np.cumsum(np.where(uncut, 1, counts))
+        ids = pa.concat_arrays([ids, pa.array([*opening, np.array([end_id], self.dtype).tobytes()], pa.large_binary())])
+        taken = ids.take(pa.array(np.insert(places[keep], ends, len(ids) - 1)))
+        edges = np.frombuffer(taken.buffers()[1], np.int64)[np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])]
+        return taken.buffers()[2].slice(0, int(edges[-1])), np.diff(edges) // self.dtype.itemsize
+
+
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of some SLICE_BYTES."""
+    run = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)) // SLICE_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
 
 @lru_cache(maxsize=1)
@@ -113,18 +151,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     def write(batches):
         encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
         encoder.uses += 1
-        end = np.array([end_id], encoder.dtype).tobytes()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
         sizes, ids = [np.zeros(1, np.int64)], []
         with store.open_output_stream(f"{root}/{name}.tokens") as out:
             for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    texts = [t or "" for t in batch.column(1).slice(at, 256).to_pylist()]
-                    encoded = [e + end for e in encoder.encode(texts, cache_pieces)]
-                    out.write(b"".join(encoded))
-                    sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)) // encoder.dtype.itemsize)
+                for texts in _slices(batch.column(1)):
+                    data, n_ids = encoder.encode(texts, end_id, cache_pieces)
+                    out.write(data)
+                    sizes.append(n_ids)
                 ids.append(batch.column(0).fill_null(NO_ID).to_numpy())
         encoder.forget_when_idle()
         offsets = np.cumsum(np.concatenate(sizes))

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,6 +158,18 @@ def test_token_files_hold_what_the_library_encodes(docs, rows):
         start += len(ids)
 
 
+@pytest.mark.parametrize("cache_pieces", [0, 1000])
+def test_a_column_of_texts_is_encoded_at_once(cache_pieces):
+    """Made-up texts of odd white space, end marks and other scripts, encoded as the library does one by one."""
+    encoder, rng = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)), random.Random(8)
+    parts = ["a", "be", " ", " ", " ", "  ", "\n", "\t", ".", "é", "漢字", "'s", "12", "<|endoftext|>", "\u00a0", "\x1c", "\u0120", "\u3000"]
+    for _ in range(20):
+        texts = [None, ""] + ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(50)]
+        data, sizes = encoder.encode(pa.array(texts), 0, cache_pieces)
+        found = np.split(np.frombuffer(data, encoder.dtype), np.cumsum(sizes)[:-1])
+        assert [f.tolist() for f in found] == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+
+
 def test_edited_benchmark_passages_are_found(spark):
     rng = random.Random(6)
     items = [(k, sentence(rng, 40)) for k in range(8)] + [(90, None), (91, "short"), (0, None)]
