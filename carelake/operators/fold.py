@@ -53,41 +53,42 @@ def _explode_befores(grouped: DataFrame, key: str, start: Column) -> DataFrame:
     return folded.select(key, F.inline(pairs))
 
 
-def prefix_states(items: DataFrame, initial: DataFrame, key: str, default_state: int, n_states: int,
+def prefix_states(items: DataFrame, initial: DataFrame | None, key: str, default_state: int, n_states: int,
                   block: int | None = DEFAULT_BLOCK) -> DataFrame:
     """State before each item when a key's items are applied in ``pos`` order.
 
     ``items`` has ``key``, ``pos`` (unique within a key) and ``fn``
     (``array<int>`` of length ``n_states``); ``initial`` has ``key`` and
-    ``state``; keys absent from it start at ``default_state``. Returns
+    ``state``; keys absent from it start at ``default_state``. Without
+    ``initial`` the items carry their key's ``state`` themselves. Returns
     ``key``, ``pos`` and ``before``. Without a ``block`` no key is split; for
     callers that know that all keys are short.
     """
-    items = items.select(key, "pos", "fn")
+    if initial is not None:
+        items = items.select(key, "pos", "fn").join(initial.select(key, "state"), key, "left")
+    items = items.select(key, "pos", "fn", "state")
     start = F.coalesce(F.col("state"), F.lit(default_state))
+    steps = [F.array_sort(F.collect_list(F.struct("pos", "fn"))).alias("seq"), F.min("state").alias("state")]
 
     def fold_whole(short: DataFrame) -> DataFrame:
-        grouped = (short.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "fn"))).alias("seq"))
-                   .join(initial.select(key, "state"), key, "left"))
-        return _explode_befores(grouped, key, start)
+        return _explode_befores(short.groupBy(key).agg(*steps), key, start)
 
     if block is None:
         return fold_whole(items)
-    sizes = items.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= block).select(key)
-    big = sizes.where(F.col("_n") > block).select(key)
-    result = fold_whole(items.join(small, key, "left_semi"))
-    if big.isEmpty():
-        return result
-
     shared_root(items.sparkSession)
-    chunks = (items.join(big, key, "left_semi")
+    items = items.where(F.col(key).isNotNull())
+    # one row per ``block`` items at most, so the long keys can be sent to every task
+    big = items.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block).select(key).checkpoint()
+    if big.isEmpty():
+        return fold_whole(items)
+    result = fold_whole(items.join(F.broadcast(big), key, "left_anti"))
+    chunks = (items.join(F.broadcast(big), key, "left_semi")
               .withColumn("_chunk", F.floor(F.col("pos") / block).cast("bigint"))
               .groupBy(key, "_chunk")
-              .agg(F.array_sort(F.collect_list(F.struct("pos", "fn"))).alias("seq"))
+              .agg(*steps)
               .checkpoint())
-    chunk_maps = chunks.select(key, F.col("_chunk").alias("pos"), _compose(F.col("seq"), n_states).alias("fn"))
-    chunk_starts = prefix_states(chunk_maps, initial, key, default_state, n_states, block)
-    inner = chunks.join(chunk_starts.select(key, F.col("pos").alias("_chunk"), F.col("before").alias("state")),
+    chunk_maps = chunks.select(key, F.col("_chunk").alias("pos"), _compose(F.col("seq"), n_states).alias("fn"), "state")
+    chunk_starts = prefix_states(chunk_maps, None, key, default_state, n_states, block)
+    inner = chunks.drop("state").join(chunk_starts.select(key, F.col("pos").alias("_chunk"), F.col("before").alias("state")),
                         [key, "_chunk"])
     return result.unionByName(_explode_befores(inner, key, F.col("state")))

@@ -80,7 +80,7 @@ def status_name(index_col, stored_col):
 
 
 def classify_actions(actions: DataFrame, appointments: DataFrame, as_of=None) -> DataFrame:
-    """Attach parties and decide ``not_found`` / ``forbidden`` and the event code of each action.
+    """Attach parties and stored status, and decide ``not_found`` / ``forbidden`` and the event code of each action.
 
     ``actions`` must already hold one row per ``request_seq``. With ``as_of``
     a reschedule is also checked like a guarded reschedule: impossible hours
@@ -90,9 +90,9 @@ def classify_actions(actions: DataFrame, appointments: DataFrame, as_of=None) ->
     touched = actions.select("appointment_id").distinct()
     parties = (appointments.join(touched, "appointment_id", "left_semi").groupBy("appointment_id")
                .agg(F.min(F.struct(F.col("caregiver_user_id").alias("c"), F.col("member_user_id").alias("m")))
-                    .alias("_p"))
+                    .alias("_p"), F.min(status_index("status")).alias("_state"), F.min("status").alias("_stored"))
                .select("appointment_id", F.col("_p.c").alias("_carer"), F.col("_p.m").alias("_member"),
-                       F.lit(True).alias("_known")))
+                       "_state", "_stored", F.lit(True).alias("_known")))
     a = actions.withColumn("_action", norm("action")).join(parties, "appointment_id", "left")
     actor = F.col("actor_user_id")
     is_carer = F.coalesce(actor == F.col("_carer"), F.lit(False))
@@ -134,17 +134,19 @@ def replay(actions: DataFrame, appointments: DataFrame, block: int = DEFAULT_BLO
     ``as_of`` adds the guarded-reschedule input and date checks (see
     :func:`classify_actions`); slot conflicts are never checked here.
     """
-    return replay_classified(settle(classify_actions(actions, appointments, as_of)), appointments, block)
+    return replay_classified(settle(classify_actions(actions, appointments, as_of)), block)
 
 
-def replay_classified(events: DataFrame, appointments: DataFrame, block: int | None = DEFAULT_BLOCK) -> DataFrame:
-    """:func:`replay` for actions that :func:`classify_actions` has judged, moves to taken slots marked by their code."""
+def replay_classified(events: DataFrame, block: int | None = DEFAULT_BLOCK) -> DataFrame:
+    """:func:`replay` for actions that :func:`classify_actions` has judged, moves to taken slots marked by their code.
+
+    The actions bring the stored status along, so the appointments are not joined and sorted again.
+    """
     table = transition_table(TRANSITIONS)
     items = events.where(F.col("_known").isNotNull()).select(
-        "appointment_id", F.col("request_seq").alias("pos"), F.element_at(table, F.col("_code") + 1).alias("fn"))
-    initial = (appointments.join(items.select("appointment_id").distinct(), "appointment_id", "left_semi")
-               .groupBy("appointment_id").agg(F.min(status_index("status")).alias("state")))
-    befores = prefix_states(items, initial, "appointment_id", OTHER, N_STATES, block)
+        "appointment_id", F.col("request_seq").alias("pos"), F.element_at(table, F.col("_code") + 1).alias("fn"),
+        F.col("_state").alias("state"))
+    befores = prefix_states(items, None, "appointment_id", OTHER, N_STATES, block)
     joined = events.join(befores.select(F.col("pos").alias("request_seq"), "before"), "request_seq", "left")
     allowed = F.lit(False)
     for code, states in ALLOWED_FROM.items():

@@ -90,23 +90,23 @@ def taken_moves(events: DataFrame, appointments: DataFrame) -> DataFrame:
     """
     moving = events.where(F.col("_code") == sm.MOVE).select("appointment_id").distinct()
     columns = ["appointment_id", "caregiver_user_id", F.col("appointment_date").alias("day"), time_key("appointment_time").alias("time"),
-               live_status("status", null_is_live=False).alias("live"), "status"]
+               live_status("status", null_is_live=False).alias("live")]
     stored = settle(appointments.join(moving, "appointment_id", "left_semi").select(*columns))
     goals = events.where((F.col("_code") == sm.MOVE) & F.col("new_date").isNotNull()).select("appointment_id", F.col("new_date").alias("day"))
     days = (stored.select("appointment_id", "day").unionByName(goals).join(stored.select("appointment_id", "caregiver_user_id"), "appointment_id")
             .select("caregiver_user_id", "day").distinct())
-    others = settle(appointments.join(moving, "appointment_id", "left_anti").select(*columns).where("live").join(days, ["caregiver_user_id", "day"], "left_semi"))
+    others = settle(appointments.select(*columns).where("live").join(days, ["caregiver_user_id", "day"], "left_semi").join(moving, "appointment_id", "left_anti"))
     # appointments that never move have one history whatever the others do
-    still = sm.replay_classified(events.join(others.select("appointment_id").distinct(), "appointment_id", "left_semi"), others)
-    fixed = settle(_at_start(stored).unionByName(_at_start(others)).unionByName(_comings_and_goings(_whereabouts(still, others.drop("status")))))
+    still = sm.replay_classified(events.join(others.select("appointment_id").distinct(), "appointment_id", "left_semi"))
+    fixed = settle(_at_start(stored).unionByName(_at_start(others)).unionByName(_comings_and_goings(_whereabouts(still, others))))
 
     active = settle(events.join(stored.select("appointment_id", "caregiver_user_id"), "appointment_id"))
     longest = active.groupBy("appointment_id").count().agg(F.max("count")).first()[0] or 0
     block = sm.DEFAULT_BLOCK if longest > sm.DEFAULT_BLOCK else None
     taken = settled = events.sparkSession.createDataFrame([], "request_seq long, caregiver_user_id long")
     while True:
-        results = sm.replay_classified(_assuming(active.drop("caregiver_user_id"), taken), stored, block)
-        placed = settle(_whereabouts(results, stored.drop("status")))
+        results = sm.replay_classified(_assuming(active.drop("caregiver_user_id"), taken), block)
+        placed = settle(_whereabouts(results, stored))
         found = settle(_taken(placed, fixed.unionByName(_comings_and_goings(placed))))
         wrong = settle(found.exceptAll(taken).unionByName(taken.exceptAll(found)).select("caregiver_user_id").distinct())
         if wrong.isEmpty():
@@ -120,13 +120,10 @@ def apply_action_log(t: Tables, actions: DataFrame, as_of=DEFAULT_AS_OF) -> tupl
     """Apply every action of the log in order. Returns (per action: request_seq, appointment_id,
     outcome, status_after; the new appointments)."""
     events = settle(sm.classify_actions(distinct_requests(actions), t.appointments, as_of))
-    results = settle(sm.replay_classified(_assuming(events, taken_moves(events, t.appointments)), t.appointments))
-    stored = (t.appointments.join(results.select("appointment_id").distinct(), "appointment_id", "left_semi")
-              .groupBy("appointment_id").agg(F.min("status").alias("_stored")))
-    per_action = (results.join(stored, "appointment_id", "left")
-                  .select("request_seq", "appointment_id", "outcome",
-                          F.when(F.col("outcome") == "not_found", F.lit(None))
-                          .otherwise(sm.status_name(F.col("after"), "_stored")).alias("status_after")))
+    results = settle(sm.replay_classified(_assuming(events, taken_moves(events, t.appointments))))
+    per_action = results.select("request_seq", "appointment_id", "outcome",
+                                F.when(F.col("outcome") == "not_found", F.lit(None))
+                                .otherwise(sm.status_name(F.col("after"), "_stored")).alias("status_after"))
     return per_action, sm.apply_replay(t.appointments, results).drop("last_request_seq")
 
 

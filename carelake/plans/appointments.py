@@ -259,12 +259,9 @@ def replay_status_log(t: Tables, log: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``last_request_seq`` of their last ok action).
     """
     results = sm.replay(_actions(log), t.appointments)
-    stored = (t.appointments.join(results.select("appointment_id").distinct(), "appointment_id", "left_semi")
-              .groupBy("appointment_id").agg(F.min("status").alias("_stored")))
-    per_action = (results.join(stored, "appointment_id", "left")
-                  .select("request_seq", "appointment_id", "outcome",
-                          F.when(F.col("outcome") == "not_found", F.lit(None))
-                          .otherwise(sm.status_name(F.col("after"), "_stored")).alias("status_after")))
+    per_action = results.select("request_seq", "appointment_id", "outcome",
+                                F.when(F.col("outcome") == "not_found", F.lit(None))
+                                .otherwise(sm.status_name(F.col("after"), "_stored")).alias("status_after"))
     return per_action, sm.apply_replay(t.appointments, results)
 
 

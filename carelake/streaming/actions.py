@@ -76,7 +76,7 @@ def start_action_stream(spark: SparkSession, source: str, tables_path: str, out_
         before = current.drop("last_request_seq")
         results = settle(sm.replay(actions, before))
         stored_status = current.select("appointment_id", F.col("status").alias("_stored"))
-        outcomes = (results.join(stored_status, "appointment_id", "left")
+        outcomes = (results.drop("_stored").join(stored_status, "appointment_id", "left")
                     .select("request_seq", "appointment_id", "outcome",
                             F.when(F.col("outcome") == "not_found", F.lit(None))
                             .otherwise(sm.status_name(F.col("after"), "_stored")).alias("status_after")))

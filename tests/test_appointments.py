@@ -101,6 +101,20 @@ def test_hot_key_chunks_match_single_group(spark):
         state[k] = [[0, 1, 2], [1, 2, 0], [2, 0, 1]][code][state[k]]
 
 
+def test_fold_of_items_with_their_state_joins_no_other_table(spark):
+    table = transition_table([[0, 1, 2], [1, 2, 0], [2, 0, 1]])
+    rows = [("long", p, p % 3, 2) for p in range(40)] + [("short", p, 1, 1) for p in range(3)] + [("new", 7, 2, None)]
+    items = spark.createDataFrame(rows, "k string, pos long, code int, state int").select("k", "pos", F.element_at(table, F.col("code") + 1).alias("fn"), "state")
+    want, state = {}, {}
+    for k, pos, code, start in rows:
+        want[k, pos] = state.setdefault(k, start or 0)
+        state[k] = (state[k] + code) % 3
+    whole = prefix_states(items, None, "k", 0, 3, block=None)
+    assert "Join" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    for got in (whole, prefix_states(items, None, "k", 0, 3, block=4)):
+        assert {(r.k, r.pos): r.before for r in got.collect()} == want
+
+
 def test_assign_ids_dense_and_ordered(spark):
     df = spark.range(0, 5000, 7).withColumnRenamed("id", "request_seq").repartition(13)
     out = assign_ids(df, "request_seq", "new_id", F.lit(100)).collect()
